@@ -16,10 +16,12 @@ from flightdeck.functions.flight import (
 )
 from flightdeck.functions.timekeys import (
     PARIS,
+    epoch_micros,
     local_date,
     local_hour,
     local_time,
     partition_keys,
+    utc_instant,
     utc_time,
 )
 
@@ -28,6 +30,7 @@ __all__ = [
     "MANUFACTURERS",
     "PARIS",
     "duration_hours",
+    "epoch_micros",
     "effective_airline_code",
     "effective_arrival",
     "flight_phase",
@@ -38,5 +41,6 @@ __all__ = [
     "manufacturer_of_model",
     "non_empty",
     "partition_keys",
+    "utc_instant",
     "utc_time",
 ]

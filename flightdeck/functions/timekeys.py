@@ -50,3 +50,13 @@ def partition_keys(epoch_seconds: Column, zone: str = PARIS) -> dict[str, Column
             F.translate(F.substring(text, 12, 8), ":", ""),
         ),
     }
+
+
+def epoch_micros(wall_clock_utc: Column) -> Column:
+    """Microseconds since 1970-01-01 of a UTC wall-clock TIMESTAMP_NTZ (no zone consulted)."""
+    return F.timestamp_diff("MICROSECOND", F.lit(_EPOCH0).cast("timestamp_ntz"), wall_clock_utc)
+
+
+def utc_instant(wall_clock_utc: Column) -> Column:
+    """A UTC wall-clock TIMESTAMP_NTZ as an instant (TIMESTAMP), independent of the session zone."""
+    return F.timestamp_micros(epoch_micros(wall_clock_utc))

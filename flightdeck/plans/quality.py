@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flightdeck import schemas
-from flightdeck.functions import duration_hours, utc_time
+from flightdeck.functions import duration_hours, epoch_micros, utc_time
 from flightdeck.operators import quality as q
 from flightdeck.operators.dimensions import bounded_broadcast
 from flightdeck.operators.polls import newest_poll
@@ -67,7 +67,7 @@ def late_poll_report(positions: DataFrame) -> DataFrame:
     polls = positions.groupBy("snapshot_epoch").agg(
         F.min("ingested_at").alias("landed_at"), F.count(F.lit(1)).alias("n_rows")
     )
-    landed_us = F.unix_micros(F.col("landed_at").cast("timestamp"))
+    landed_us = epoch_micros(F.col("landed_at"))
     w = Window.orderBy("_landed_us").rangeBetween(Window.unboundedPreceding, -1)
     with_prior = polls.withColumn("_landed_us", landed_us).withColumn(
         "_earlier", F.collect_list("snapshot_epoch").over(w)

@@ -117,8 +117,12 @@ def read_snapshot_csv(spark: SparkSession, root: str) -> DataFrame:
     bigint; an empty field is NULL. Partition columns are discovered from the folder names.
     """
     raw = (
-        spark.read.schema(_CSV_TEXT_SCHEMA.add("tech_year", T.IntegerType()).add("tech_month", T.StringType()).add(
-            "tech_day", T.DateType()))
+        spark.read.schema(
+            T.StructType(
+                list(_CSV_TEXT_SCHEMA.fields)
+                + [f for f in RAW_ZONE_SCHEMA.fields if f.name in PARTITION_COLUMNS]
+            )
+        )
         .option("header", "true")
         .option("mode", "PERMISSIVE")
         .csv(root)
