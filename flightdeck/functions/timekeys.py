@@ -8,20 +8,22 @@ applied by the zone rules.
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Time zone whose calendar names the raw-zone folders and the daily reports.
 PARIS = "Europe/Paris"
 
-_EPOCH0 = _dt.datetime(1970, 1, 1)
+
+
+def _epoch0() -> Column:
+    """1970-01-01 00:00:00 as TIMESTAMP_NTZ; built from text so no zone is consulted."""
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def utc_time(epoch_seconds: Column) -> Column:
     """Epoch seconds as a UTC wall-clock TIMESTAMP_NTZ."""
-    return F.timestamp_add("SECOND", epoch_seconds, F.lit(_EPOCH0).cast("timestamp_ntz"))
+    return F.timestamp_add("SECOND", epoch_seconds, _epoch0())
 
 
 def local_time(epoch_seconds: Column, zone: str = PARIS) -> Column:
@@ -54,7 +56,7 @@ def partition_keys(epoch_seconds: Column, zone: str = PARIS) -> dict[str, Column
 
 def epoch_micros(wall_clock_utc: Column) -> Column:
     """Microseconds since 1970-01-01 of a UTC wall-clock TIMESTAMP_NTZ (no zone consulted)."""
-    return F.timestamp_diff("MICROSECOND", F.lit(_EPOCH0).cast("timestamp_ntz"), wall_clock_utc)
+    return F.timestamp_diff("MICROSECOND", _epoch0(), wall_clock_utc)
 
 
 def utc_instant(wall_clock_utc: Column) -> Column:

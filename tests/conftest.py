@@ -28,7 +28,7 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.sql.session.timeZone", "Asia/Kolkata")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
