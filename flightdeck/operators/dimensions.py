@@ -15,10 +15,14 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
+def fits_broadcast(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> bool:
+    """Whether ``df`` holds at most ``row_limit`` rows (reads at most ``row_limit + 1``)."""
+    return df.limit(row_limit + 1).count() <= row_limit
+
+
 def bounded_broadcast(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """``broadcast(df)`` when ``df`` holds at most ``row_limit`` rows, else ``df`` unchanged."""
-    n = df.limit(row_limit + 1).count()
-    return F.broadcast(df) if n <= row_limit else df
+    return F.broadcast(df) if fits_broadcast(df, row_limit) else df
 
 
 def airline_names(airlines: DataFrame) -> DataFrame:
@@ -63,9 +67,9 @@ def with_route(flights: DataFrame, dimension: DataFrame, how: str = "left", ends
     Codes match exactly; a code listed by two airports yields one row per listing. ``how`` is
     applied to each end ('left' keeps unmatched ends as NULLs, 'inner' drops them).
     """
+    small = fits_broadcast(dimension)
     out = flights
     for role in ends:
-        side = bounded_broadcast(airport_role(dimension, role))
-        key = f"{role}_airport_iata"
-        out = out.join(side, key, how)
+        side = airport_role(dimension, role)
+        out = out.join(F.broadcast(side) if small else side, f"{role}_airport_iata", how)
     return out

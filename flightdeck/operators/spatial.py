@@ -7,8 +7,8 @@ any point outside that 3x3 block can be: R * (latitude gap to the block's north
 or R * asin(cos(lat) * sin(longitude gap to its east or west edge)), the great-circle distance
 to the nearest meridian outside the block. Points whose best candidate is not certified (or
 that found none) go on to the next, coarser size. The coarsest size covers the whole globe, so
-every point ends with its exact nearest airport; with airports as dense as they are, almost all
-points are settled at the finest size.
+every point ends with its exact nearest airport. Each level's best candidates are persisted, so
+the whole search runs as one job in which every level is computed once.
 """
 
 from __future__ import annotations
@@ -21,10 +21,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightdeck.functions import EARTH_RADIUS_KM, haversine_km
-from flightdeck.operators.dimensions import bounded_broadcast
+from flightdeck.operators.dimensions import fits_broadcast
 
 # Cell sizes in degrees, finest first; the last one makes the 3x3 block cover the globe.
-CELL_SIZES_DEG = (0.5, 2.0, 8.0, 32.0, 180.0)
+CELL_SIZES_DEG = (1.0, 4.0, 16.0, 180.0)
 
 
 def _lat_cell(lat: Column, size: float) -> Column:
@@ -83,10 +83,11 @@ def nearest_airports(
     country, distance_km); ties go to the smallest iata, then latitude, then longitude.
     """
     pending = points.select(key, "latitude", "longitude")
+    small = fits_broadcast(airports)
     settled = []
     for level, size in enumerate(sizes):
         last = level == len(sizes) - 1
-        grid = bounded_broadcast(
+        grid = (
             airports.select(
                 _lat_cell(F.col("latitude"), size).alias("ci"),
                 _lon_cell(F.col("longitude"), size).alias("cj"),
@@ -96,6 +97,7 @@ def nearest_airports(
                 F.col("country").alias("a_country"),
             )
         )
+        grid = F.broadcast(grid) if small else grid
         probes = pending.select(
             key,
             "latitude",
@@ -113,9 +115,7 @@ def nearest_airports(
         settled.append(best.where(ok).select(key, "b"))
         if last:
             break
-        pending = pending.join(best.where(ok).select(key), key, "left_anti").persist(StorageLevel.MEMORY_AND_DISK)
-        if pending.isEmpty():
-            break
+        pending = pending.join(best.where(ok).select(key), key, "left_anti")
     out = settled[0]
     for df in settled[1:]:
         out = out.unionByName(df)

@@ -175,12 +175,14 @@ def flight_sessions(positions: DataFrame) -> DataFrame:
     """One summary row per flight id across all polls that saw it.
 
     The route and airline come from the row of the greatest snapshot_epoch, then the greatest
-    ingested_at. Stage one reduces each (id, poll) to one row, stage two each id.
+    ingested_at. Stage one reduces each (id, poll) to one row, stage two each id; rows are
+    shuffled once, by id, and both stages run on that partitioning.
     """
     latest_of_poll = F.max_by(
         F.struct("airline_iata", "origin_airport_iata", "destination_airport_iata"), F.col("ingested_at")
     )
-    per_poll = positions.groupBy("id", "snapshot_epoch").agg(
+    # One shuffle on id serves both stages: (id, poll) groups are then already co-located.
+    per_poll = positions.repartition("id").groupBy("id", "snapshot_epoch").agg(
         F.count(F.lit(1)).alias("rows"),
         F.max("altitude").alias("alt"),
         F.max(_airborne()).alias("airborne"),

@@ -97,25 +97,40 @@ def duplicate_rows_report(positions: DataFrame) -> DataFrame:
     """Per poll with a repeated (snapshot_epoch, id): repeated keys, extra rows, exact copies and
     distinct landings.
 
-    Whole rows are grouped once, giving each distinct row its multiplicity; every figure is then
-    derived from that grouping (Spark reuses its shuffle for both branches).
+    Only keys seen twice or more need whole rows compared, and they are a small share of the
+    table: keys are counted first (two columns, combined before the shuffle), the rows of the
+    repeated keys are picked out with a semi-join, and only those rows are grouped whole.
     """
-    distinct_rows = positions.groupBy(*positions.columns).agg(F.count(F.lit(1)).alias("_c"))
-    per_key = distinct_rows.groupBy("snapshot_epoch", "id").agg(
-        F.sum("_c").alias("_rows"), F.count(F.lit(1)).alias("_distinct")
-    )
-    per_poll = per_key.groupBy("snapshot_epoch").agg(
+    keys = positions.groupBy("snapshot_epoch", "id").agg(F.count(F.lit(1)).alias("_rows"))
+    per_poll = keys.groupBy("snapshot_epoch").agg(
         F.count_if(F.col("_rows") >= 2).alias("n_repeated_keys"),
         (F.sum("_rows") - F.count(F.lit(1))).alias("n_extra_rows"),
-        (F.sum("_rows") - F.sum("_distinct")).alias("n_exact_copies"),
     )
-    landings = distinct_rows.groupBy("snapshot_epoch").agg(
-        F.countDistinct("ingested_at").alias("n_distinct_landings")
+    repeated = keys.where(F.col("_rows") >= 2).select("snapshot_epoch", "id")
+    copies = (
+        positions.join(repeated, ["snapshot_epoch", "id"], "left_semi")
+        .groupBy(*positions.columns)
+        .agg(F.count(F.lit(1)).alias("_c"))
+        .groupBy("snapshot_epoch")
+        .agg((F.sum("_c") - F.count(F.lit(1))).alias("n_exact_copies"))
+    )
+    landings = (
+        positions.groupBy("snapshot_epoch", "ingested_at")
+        .agg(F.lit(1).alias("_one"))
+        .groupBy("snapshot_epoch")
+        .agg(F.count(F.lit(1)).alias("n_distinct_landings"))
     )
     return (
         per_poll.where(F.col("n_repeated_keys") > 0)
+        .join(copies, "snapshot_epoch", "left")
         .join(landings, "snapshot_epoch")
-        .select("snapshot_epoch", "n_repeated_keys", "n_extra_rows", "n_exact_copies", "n_distinct_landings")
+        .select(
+            "snapshot_epoch",
+            "n_repeated_keys",
+            "n_extra_rows",
+            F.coalesce(F.col("n_exact_copies"), F.lit(0)).cast("bigint").alias("n_exact_copies"),
+            "n_distinct_landings",
+        )
     )
 
 

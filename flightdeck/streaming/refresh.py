@@ -16,7 +16,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from flightdeck import schemas
-from flightdeck.plans.refresh import inputs_from_tables, refresh_indicators
+from flightdeck.operators.polls import poll
+from flightdeck.plans.indicators import newest_fetched_documents
+from flightdeck.plans.refresh import IndicatorInputs, refresh_indicators
+from flightdeck.sources.airports import airport_dimension
 from flightdeck.streaming.common import foreach_batch_until_caught_up, position_stream, read_batches, write_batch
 
 _LANDED = T.StructType(
@@ -56,7 +59,15 @@ def refresh_batch(
     if not changes:
         return
     landed = read_batches(spark, f"{root}/landed", _LANDED, before=batch_id + 1).select(*schemas.POSITION_COLUMNS)
-    inputs = inputs_from_tables(landed, details, airports_raw, airlines, country_continents)
+    # The newest polls are known from the progress table, so the landed table is only read
+    # through partition filters on snapshot_epoch.
+    inputs = IndicatorInputs(
+        poll_rows=poll(landed, newest),
+        timed_poll=poll(landed, newest_timed),
+        documents=newest_fetched_documents(details),
+        dimension=airport_dimension(airports_raw, country_continents),
+        airlines=airlines,
+    )
     counts = refresh_indicators(spark, inputs, f"{root}/indicators")
     counts.write.mode("overwrite").parquet(f"{root}/counts")
 

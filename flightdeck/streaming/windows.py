@@ -13,7 +13,8 @@ makes the result independent of batch sizes:
 * late rows are counted per (day, airline) into a side table;
 * kept (day, airline, id) keys go to a ledger partitioned by day, skipping keys already there;
 * a day whose end plus the lateness is at or below the watermark is closed: its distinct counts
-  are emitted once to the output table.
+  are emitted once to the output table. The watermark only grows, so each batch closes exactly
+  the days between the previous watermark and the new one.
 """
 
 from __future__ import annotations
@@ -90,12 +91,14 @@ def process_batch(batch: DataFrame, batch_id: int, root: str, lateness: int = LA
     write_batch(spark.createDataFrame([(new_max,)], _PROGRESS), f"{root}/progress", batch_id)
     if new_max is None:
         return
-    # Close every day whose end plus the lateness is at or below the watermark.
+    # Close every day whose end plus the lateness is at or below the watermark. Days at or below
+    # the previous watermark were closed by earlier batches, so only the days between the two
+    # watermarks are read back (a partition range of the key ledger).
     limit = new_max - lateness - DAY_SECONDS
-    emitted = read_batches(spark, f"{root}/out", _COUNTS, before=batch_id).select("window_epoch").distinct()
     keys = read_batches(spark, f"{root}/keys", _KEYS, before=batch_id + 1).where(F.col("window_epoch") <= limit)
-    closing = keys.join(emitted, "window_epoch", "left_anti")
-    counts = closing.groupBy("window_epoch", "airline_iata").agg(F.countDistinct("id").alias("n_flights"))
+    if prev is not None:
+        keys = keys.where(F.col("window_epoch") > prev - lateness - DAY_SECONDS)
+    counts = keys.groupBy("window_epoch", "airline_iata").agg(F.countDistinct("id").alias("n_flights"))
     write_batch(counts.select("airline_iata", "n_flights", "window_epoch"), f"{root}/out", batch_id, ["window_epoch"])
 
 
