@@ -62,3 +62,13 @@ def epoch_micros(wall_clock_utc: Column) -> Column:
 def utc_instant(wall_clock_utc: Column) -> Column:
     """A UTC wall-clock TIMESTAMP_NTZ as an instant (TIMESTAMP), independent of the session zone."""
     return F.timestamp_micros(epoch_micros(wall_clock_utc))
+
+
+def utc_wall_clock(instant: Column) -> Column:
+    """An instant (TIMESTAMP) as its UTC wall-clock TIMESTAMP_NTZ, independent of the session zone."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), _epoch0())
+
+
+def ntz_literal(value) -> Column:
+    """A Python datetime as a TIMESTAMP_NTZ literal, taken as written (no zone conversion)."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from flightdeck import schemas
 from flightdeck.sources import rawzone
 from flightdeck.sources.airlines import airline_country_map, flatten_directory, read_directory_json
+from flightdeck.sources.landed import read_airports_csv, read_feed_json
 from flightdeck.sources.sinks import export_indicator, write_indicator
 from tests.helpers import assert_same_rows, spark_rows
 
@@ -127,3 +128,36 @@ def test_indicator_file_is_one_csv_replaced_on_rewrite(spark):
     with open(os.path.join(path, data[0])) as fh:
         assert fh.readline().strip() == "name,nb_vols"
     assert_same_rows(spark_rows(back), [("Alpha ", 3), (None, 2), (" spaced", 1)])
+
+
+def test_feed_json_records(spark):
+    folder = _scratch()
+    # Made-up feed records: one plain, one enriched with float epochs.
+    with open(f"{folder}/poll.json", "w") as fh:
+        fh.write('{"latitude": 1.5, "longitude": 2.5, "id": "0000000a", "icao_24bit": "ABC", "heading": 10, '
+                 '"altitude": 0, "ground_speed": 5, "squawk": null, "aircraft_code": "A320", "registration": "", '
+                 '"time": 1729500000, "origin_airport_iata": "CDG", "destination_airport_iata": null, '
+                 '"number": "AF1", "airline_iata": "AF", "on_ground": 1, "vertical_speed": 0, "callsign": "AFR1", '
+                 '"airline_icao": "AFR"}\n')
+        fh.write('{"id": "0000000b", "time": 1729500001, "departure_time": 1729400000.0, '
+                 '"arrival_time": 1729600000.0, "snapshot_epoch": 1.7295e9}\n')
+    when = dt.datetime(2024, 10, 21, 8, 0, 5)
+    rows = sorted(read_feed_json(spark, f"{folder}/poll.json", 1729500010, when).collect(), key=lambda r: r.id)
+    assert [r.snapshot_epoch for r in rows] == [1729500010, 1729500010]
+    assert rows[0].registration == "" and rows[0].on_ground == 1 and rows[0].ingested_at == when
+    assert (rows[1].departure_time, rows[1].arrival_time) == (1729400000.0, 1729600000.0)
+    own = read_feed_json(spark, f"{folder}/poll.json").where("id = '0000000b'").first()
+    assert own.snapshot_epoch == 1729500000
+    assert read_feed_json(spark, f"{folder}/poll.json").schema == schemas.FLIGHT_POSITIONS
+
+
+def test_airport_csv_keeps_missing_codes_as_text(spark):
+    folder = _scratch()
+    # Made-up airport lines in the fourteen-column layout.
+    with open(f"{folder}/airports.dat", "w") as fh:
+        fh.write('1,"Alpha Field","Town","Utopia","AAA","XAAA",10.5,20.25,100,1,"E","Europe/Paris","airport","OurAirports"\n')
+        fh.write('2,"Beta, Strip","City","Utopia",\\N,"XBBB",-5.0,30.0,5,\\N,"U",\\N,"airport","OurAirports"\n')
+    rows = sorted(read_airports_csv(spark, f"{folder}/airports.dat").collect(), key=lambda r: r.airport_id)
+    assert rows[0].iata == "AAA" and rows[0].latitude == 10.5 and rows[0].timezone == 1.0
+    assert rows[1].name == "Beta, Strip" and rows[1].iata == "\\N" and rows[1].timezone is None
+    assert rows[1].tz_database_time_zone == "\\N"
