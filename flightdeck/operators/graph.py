@@ -42,6 +42,10 @@ def hop_distances(edges: DataFrame, source: str, max_rounds: int | None = None)
     return visited
 
 
+# Rounds between two checkpoints of the PageRank scores; the rounds in between are cached.
+ROUNDS_PER_CHECKPOINT = 5
+
+
 def pagerank(
     weighted_edges: DataFrame, damping: float = 0.85, tol: float | None = None, max_rounds: int = 500
 ) -> DataFrame:
@@ -49,9 +53,12 @@ def pagerank(
 
     Each node passes ``damping`` of its score to its successors in proportion to edge weight;
     nodes without successors spread theirs evenly over all nodes; every node also receives
-    (1 - damping) / N. Scores sum to 1. Rounds stop when the L1 change bounds the remaining
-    error of every score below ``tol`` relative to the smallest possible score, (1 - damping)/N
-    (default tol 1e-5).
+    (1 - damping) / N. Scores sum to 1. Each round is one job: the new scores are cached and a
+    single aggregate over them gives both the L1 change and the next round's dangling mass;
+    every ``ROUNDS_PER_CHECKPOINT`` rounds the scores are checkpointed to cut the lineage.
+    Rounds stop when the change bounds the remaining error of every score below ``tol``
+    relative to the smallest possible score, (1 - damping) / N (default tol 5e-5, half the
+    1e-4 relative accuracy the scores are published with).
     """
     spark = weighted_edges.sparkSession
     e = weighted_edges.groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
@@ -63,12 +70,13 @@ def pagerank(
     n = nodes.count()
     if n == 0:
         return spark.createDataFrame([], "node string, score double")
-    tol = 1e-5 if tol is None else tol
+    tol = 5e-5 if tol is None else tol
     # ||r_k - r*||_1 <= d / (1 - d) * ||r_k - r_(k-1)||_1; stop when that is below tol * (1 - d) / N.
     threshold = tol * (1 - damping) / n * (1 - damping) / damping
     ranks = _cut(nodes.select("node", "has_out", F.lit(1.0 / n).alias("score")))
     dangling = ranks.where(~F.col("has_out")).agg(F.sum("score")).first()[0] or 0.0
-    for _ in range(max_rounds):
+    cached = []
+    for done in range(1, max_rounds + 1):
         contrib = (
             ranks.join(shares, ranks["node"] == shares["src"])
             .groupBy(F.col("dst").alias("node"))
@@ -81,16 +89,23 @@ def pagerank(
             (F.lit(base) + F.lit(damping) * F.coalesce(F.col("c"), F.lit(0.0))).alias("score"),
             F.col("score").alias("_old"),
         )
-        new = _cut(new)
+        new = _cut(new) if done % ROUNDS_PER_CHECKPOINT == 0 else new.persist()
         stats = new.agg(
             F.sum(F.abs(F.col("score") - F.col("_old"))).alias("diff"),
             F.sum(F.when(~F.col("has_out"), F.col("score")).otherwise(0.0)).alias("dangling"),
         ).first()
+        if done % ROUNDS_PER_CHECKPOINT == 0:
+            for df in cached:
+                df.unpersist()
+            cached = []
+        else:
+            cached.append(new)
         ranks = new.drop("_old")
         dangling = stats["dangling"] or 0.0
         if stats["diff"] < threshold:
             break
-    return ranks.select("node", "score")
+    out = ranks.select("node", "score")
+    return out
 
 
 def connected_components(edges: DataFrame, max_rounds: int | None = None) -> DataFrame:

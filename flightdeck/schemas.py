@@ -120,107 +120,25 @@ AIRPORT_DIMENSION = T.StructType(
 _EPOCH = T.LongType()
 _TIMES = T.StructType([T.StructField("departure", _EPOCH), T.StructField("arrival", _EPOCH)])
 
-# The parts of a flight detail document that the jobs read.
-DETAIL_PAYLOAD = T.StructType(
-    [
-        T.StructField(
-            "identification",
-            T.StructType(
-                [
-                    T.StructField("id", T.StringType()),
-                    T.StructField("number", T.StructType([T.StructField("default", T.StringType())])),
-                    T.StructField("callsign", T.StringType()),
-                ]
-            ),
-        ),
-        T.StructField(
-            "aircraft",
-            T.StructType(
-                [
-                    T.StructField(
-                        "model",
-                        T.StructType([T.StructField("code", T.StringType()), T.StructField("text", T.StringType())]),
-                    ),
-                    T.StructField("registration", T.StringType()),
-                ]
-            ),
+def _struct(**fields) -> T.StructType:
+    return T.StructType([T.StructField(k, v) for k, v in fields.items()])
+
+
+# The parts of a flight detail document that the jobs read. Fields left out (identification,
+# the trail of past positions, ...) are skipped by the parser without being materialised; a
+# truncated document still fails to parse and lands in the corrupt-record field.
+DETAIL_PAYLOAD = _struct(
+    aircraft=_struct(model=_struct(code=T.StringType(), text=T.StringType())),
+    airline=_struct(name=T.StringType(), code=_struct(iata=T.StringType(), icao=T.StringType())),
+    airport=_struct(
+        origin=_struct(
+            code=_struct(iata=T.StringType()),
+            position=_struct(latitude=T.DoubleType(), longitude=T.DoubleType(), country=_struct(name=T.StringType())),
         ),
-        T.StructField(
-            "airline",
-            T.StructType(
-                [
-                    T.StructField("name", T.StringType()),
-                    T.StructField(
-                        "code",
-                        T.StructType([T.StructField("iata", T.StringType()), T.StructField("icao", T.StringType())]),
-                    ),
-                ]
-            ),
-        ),
-        T.StructField(
-            "airport",
-            T.StructType(
-                [
-                    T.StructField(
-                        "origin",
-                        T.StructType(
-                            [
-                                T.StructField("name", T.StringType()),
-                                T.StructField("code", T.StructType([T.StructField("iata", T.StringType())])),
-                                T.StructField(
-                                    "position",
-                                    T.StructType(
-                                        [
-                                            T.StructField("latitude", T.DoubleType()),
-                                            T.StructField("longitude", T.DoubleType()),
-                                            T.StructField(
-                                                "country", T.StructType([T.StructField("name", T.StringType())])
-                                            ),
-                                        ]
-                                    ),
-                                ),
-                            ]
-                        ),
-                    ),
-                    T.StructField(
-                        "destination",
-                        T.StructType(
-                            [
-                                T.StructField("name", T.StringType()),
-                                T.StructField("code", T.StructType([T.StructField("iata", T.StringType())])),
-                            ]
-                        ),
-                    ),
-                ]
-            ),
-        ),
-        T.StructField(
-            "time",
-            T.StructType(
-                [
-                    T.StructField("scheduled", _TIMES),
-                    T.StructField("real", _TIMES),
-                    T.StructField("estimated", _TIMES),
-                ]
-            ),
-        ),
-        T.StructField(
-            "trail",
-            T.ArrayType(
-                T.StructType(
-                    [
-                        T.StructField("lat", T.DoubleType()),
-                        T.StructField("lng", T.DoubleType()),
-                        T.StructField("alt", T.IntegerType()),
-                        T.StructField("spd", T.IntegerType()),
-                        T.StructField("ts", T.LongType()),
-                        T.StructField("hd", T.IntegerType()),
-                    ]
-                )
-            ),
-        ),
-        T.StructField("_corrupt_record", T.StringType()),
-    ]
+        destination=_struct(code=_struct(iata=T.StringType())),
+    ),
+    time=_struct(scheduled=_TIMES, real=_TIMES, estimated=_TIMES),
+    _corrupt_record=T.StringType(),
 )
 
 INDICATOR_COUNTS = T.StructType(
