@@ -224,9 +224,16 @@ FROM flight_positions GROUP BY id
 
 
 def aircraft_daily_utilization(positions: DataFrame) -> DataFrame:
-    """(registration, day, n_flights, n_polls, n_airborne_polls) per aircraft and Paris day."""
-    rows = positions.where(F.col("registration").isNotNull() & (F.col("registration") != "")).withColumn(
-        "day", local_date(F.col("snapshot_epoch"))
+    """(registration, day, n_flights, n_polls, n_airborne_polls) per aircraft and Paris day.
+
+    Rows are shuffled once, by (registration, day): the per-poll and per-flight reductions, the
+    per-day counts and the join of the two all run on that partitioning (the shared exchange is
+    reused by both branches).
+    """
+    rows = (
+        positions.where(F.col("registration").isNotNull() & (F.col("registration") != ""))
+        .select("registration", local_date(F.col("snapshot_epoch")).alias("day"), "snapshot_epoch", "id", "on_ground")
+        .repartition("registration", "day")
     )
     polls = (
         rows.groupBy("registration", "day", "snapshot_epoch")

@@ -69,3 +69,15 @@ def test_late_polls_and_duplicates(spark):
         (e + 3000, "0000000b", t0 + dt.timedelta(seconds=3000)),
     ]
     assert sorted(spark_rows(quality.deduplicated_positions(dedup))) == sorted(spark_rows(dedup))
+
+
+def test_flight_slice_positions(spark, small_dir):
+    from flightdeck.operators.polls import newest_poll
+    from flightdeck.sources import tables
+    from tests.conftest import duck
+
+    got = spark_rows(quality.flight_slice(newest_poll(tables.positions(spark, small_dir)), 2, 8))
+    want = duck(small_dir).execute(quality.FLIGHT_SLICE_SQL.replace("400", "2").replace("450", "8")).fetchall()
+    assert len(got) == 6 and [r[0] for r in sorted(got)] == list(range(2, 8))
+    assert sorted(got) == sorted(want)
+    assert spark_rows(quality.flight_slice(newest_poll(tables.positions(spark, small_dir)), 5, 5)) == []
