@@ -20,12 +20,6 @@ SELECT * FROM flight_positions
 WHERE snapshot_epoch = (SELECT max(snapshot_epoch) FROM flight_positions)
 """
 
-# Haversine in SQL with h capped at 1, over columns lat1, lon1, lat2, lon2 of the inner query.
-HAVERSINE_SQL = """2 * 6371.0 * asin(sqrt(CASE WHEN h > 1 THEN 1.0 ELSE h END))"""
-H_SQL = """(pow(sin(radians({lat2} - {lat1}) / 2), 2)
-       + cos(radians({lat1})) * cos(radians({lat2})) * pow(sin(radians({lon2} - {lon1}) / 2), 2))"""
-
-
 def dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """The airport dimension built from the folder's airport file and country lookup."""
     return airport_dimension(

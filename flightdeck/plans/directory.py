@@ -3,9 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from flightdeck import schemas
 from flightdeck.operators.dimensions import with_airline_names
 from flightdeck.operators.polls import newest_poll
 from flightdeck.plans.common import AIRPORT_DIMENSION_SQL

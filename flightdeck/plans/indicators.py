@@ -12,14 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightdeck.functions import haversine_km
-from flightdeck.operators.dimensions import with_airline_names, with_route
+from flightdeck.operators.dimensions import bounded_broadcast, with_airline_names, with_route
 from flightdeck.operators.polls import newest_epoch, newest_poll, newest_timed_poll, poll
 from flightdeck.operators.ranking import ranked, top_per_group, top_rows
-from flightdeck.functions import duration_hours
 from flightdeck.plans.common import AIRPORT_DIMENSION_SQL, NEWEST_POLL_SQL, dimension
 from flightdeck.sources import tables
 from flightdeck.sources.airlines import airline_country_map
-from flightdeck.sources.details import model_text, parsable_documents, with_manufacturer
+from flightdeck.sources.details import field_columns, model_text, parsable_documents, with_manufacturer
 
 # Placeholder the country and model rules use for an unknown value.
 UNKNOWN = "Inconnu"
@@ -333,9 +332,6 @@ def documents_with_country(documents: DataFrame, airlines: DataFrame) -> DataFra
     (an unmatched IATA code is not retried as ICAO). A country that is unmatched, NULL or empty
     falls back to the origin airport's country, then to 'Inconnu'.
     """
-    from flightdeck.operators.dimensions import bounded_broadcast
-    from flightdeck.sources.details import field_columns
-
     cols = field_columns()
     codes = bounded_broadcast(
         airline_country_map(airlines).select(F.col("code").alias("_code"), F.col("country").alias("_map_country"))

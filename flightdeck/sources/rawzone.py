@@ -60,7 +60,6 @@ def with_partition_keys(df: DataFrame, zone: str = PARIS) -> DataFrame:
 def _existing_polls(spark: SparkSession, root: str, days: list) -> DataFrame | None:
     try:
         landed = spark.read.schema(RAW_ZONE_SCHEMA).parquet(root)
-        landed.schema  # noqa: B018 - forces path resolution
     except Exception:  # the zone does not exist yet
         return None
     return landed.where(F.col("tech_day").isin(days)).select("snapshot_epoch").distinct()

@@ -71,7 +71,6 @@ def read_batches(spark: SparkSession, path: str, schema: T.StructType, before: i
         full = T.StructType(list(schema.fields) + [T.StructField(BATCH_COLUMN, T.LongType())])
     try:
         df = spark.read.schema(full).parquet(path)
-        df.schema  # noqa: B018 - resolves the path
     except Exception:  # nothing landed yet
         return spark.createDataFrame([], full)
     return df if before is None else df.where(F.col(BATCH_COLUMN) < F.lit(before))

@@ -2,7 +2,7 @@
 
 The event time of a row is its poll time. A row is too late when a row landed strictly before
 it (smaller ingested_at) already carried a poll time at or beyond the end of the row's day plus
-the allowed lateness. Spark's built-in watermark advances between micro-batches and judges
+the allowed lateness. Spark's built-in watermark advances between micro-batches and decides
 lateness against the previous batch's watermark, so its drops depend on how rows are batched.
 This job keeps its own watermark instead, computed per landing inside each micro-batch, which
 makes the result independent of batch sizes:
@@ -69,23 +69,23 @@ def process_batch(batch: DataFrame, batch_id: int, root: str, lateness: int = LA
     landings = landings.select(
         "ingested_at", F.greatest(F.max("_m").over(before), F.lit(prev).cast("bigint")).alias("_seen")
     )
-    judged = rows.join(bounded_broadcast(landings), "ingested_at")
+    marked = rows.join(bounded_broadcast(landings), "ingested_at")
     late = F.coalesce(F.col("_seen") >= F.col("window_epoch") + DAY_SECONDS + lateness, F.lit(False))
-    judged = judged.withColumn("_late", late).persist()
+    marked = marked.withColumn("_late", late).persist()
     try:
         write_batch(
-            judged.where("_late").groupBy("window_epoch", "airline_iata").agg(F.count(F.lit(1)).alias("n_rows")),
+            marked.where("_late").groupBy("window_epoch", "airline_iata").agg(F.count(F.lit(1)).alias("n_rows")),
             f"{root}/late",
             batch_id,
         )
-        kept = judged.where(~F.col("_late")).select("window_epoch", "airline_iata", "id").distinct()
+        kept = marked.where(~F.col("_late")).select("window_epoch", "airline_iata", "id").distinct()
         windows = [r[0] for r in kept.select("window_epoch").distinct().collect()]
         seen = read_batches(spark, f"{root}/keys", _KEYS, before=batch_id).where(F.col("window_epoch").isin(windows))
         fresh = kept.join(seen.select("window_epoch", "airline_iata", "id"), ["window_epoch", "airline_iata", "id"], "left_anti")
         write_batch(fresh.select("airline_iata", "id", "window_epoch"), f"{root}/keys", batch_id, ["window_epoch"])
-        top = judged.agg(F.max("snapshot_epoch")).first()[0]
+        top = marked.agg(F.max("snapshot_epoch")).first()[0]
     finally:
-        judged.unpersist()
+        marked.unpersist()
     known = [v for v in (prev, top) if v is not None]
     new_max = max(known) if known else None
     write_batch(spark.createDataFrame([(new_max,)], _PROGRESS), f"{root}/progress", batch_id)
