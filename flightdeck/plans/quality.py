@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from flightdeck import schemas
 from flightdeck.functions import duration_hours, epoch_micros, utc_time
@@ -14,6 +15,7 @@ from flightdeck.plans.common import AIRPORT_DIMENSION_SQL, dimension
 from flightdeck.session import fresh_dir
 from flightdeck.sources import tables
 from flightdeck.sources.airports import MISSING_CODE, airports_with_code
+from flightdeck.sources.versions import read_version, write_version
 
 # ---------------------------------------------------------------------------------------------
 # Column fill
@@ -44,10 +46,11 @@ def deduplicated_positions(positions: DataFrame) -> DataFrame:
 
 
 def run_deduplicated_positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deduplicate the folder's positions into a table replacing any previous one, read back."""
+    """Deduplicate the folder's positions into a new version of a table (which replaces the
+    previous one for readers) and return it read back."""
     path = fresh_dir(spark, "deduplicated_positions")
-    deduplicated_positions(tables.positions(spark, data_dir)).write.mode("overwrite").parquet(path)
-    return spark.read.schema(schemas.FLIGHT_POSITIONS).parquet(path)
+    version = write_version(deduplicated_positions(tables.positions(spark, data_dir)), path)
+    return read_version(spark, path, schemas.FLIGHT_POSITIONS, version)
 
 
 # Exact when rows of a key that share the least ingested_at are copies of each other.
@@ -191,23 +194,28 @@ def position_failures(positions: DataFrame) -> DataFrame:
     return checked.select("snapshot_epoch", "id", F.explode("failed").alias("rule"))
 
 
-def validate_positions(positions: DataFrame, clean_path: str, quarantine_path: str) -> None:
+def validate_positions(positions: DataFrame, clean_path: str, quarantine_path: str) -> tuple[str, str]:
     """Write rows passing every rule to ``clean_path`` and (row key, rule) failures to
-    ``quarantine_path``, both replacing earlier versions. The rules are evaluated once."""
+    ``quarantine_path``, each as a new version; returns both versions. The rules are evaluated
+    once: the checked rows are persisted for the two writes."""
     checked = q.with_failed_rules(positions).persist()
     try:
-        checked.where(F.size("failed") == 0).drop("failed").write.mode("overwrite").parquet(clean_path)
-        checked.select("snapshot_epoch", "id", F.explode("failed").alias("rule")).write.mode("overwrite").parquet(
-            quarantine_path
-        )
+        clean = write_version(checked.where(F.size("failed") == 0).drop("failed"), clean_path)
+        failed = write_version(checked.select("snapshot_epoch", "id", F.explode("failed").alias("rule")), quarantine_path)
     finally:
         checked.unpersist()
+    return clean, failed
+
+
+_FAILURES = T.StructType(
+    [T.StructField("snapshot_epoch", T.LongType()), T.StructField("id", T.StringType()), T.StructField("rule", T.StringType())]
+)
 
 
 def run_position_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     root = fresh_dir(spark, "position_validation")
-    validate_positions(tables.positions(spark, data_dir), f"{root}/clean", f"{root}/quarantine")
-    return spark.read.parquet(f"{root}/quarantine").select("snapshot_epoch", "id", "rule")
+    _, failed = validate_positions(tables.positions(spark, data_dir), f"{root}/clean", f"{root}/quarantine")
+    return read_version(spark, f"{root}/quarantine", _FAILURES, failed)
 
 
 POSITION_VALIDATION_SQL = """

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from flightdeck import schemas
 from flightdeck.operators.dimensions import bounded_broadcast
+from flightdeck.sources.versions import read_version, write_version
 
 # How the airport file spells a missing code.
 MISSING_CODE = "\\N"
@@ -40,11 +41,12 @@ def airport_dimension(airports_raw: DataFrame, country_continents: DataFrame) ->
     )
 
 
-def store_airport_dimension(dimension: DataFrame, path: str) -> None:
-    """Write the dimension as a Parquet table, replacing the previous version at ``path``."""
-    dimension.repartition(1).write.mode("overwrite").parquet(path)
+def store_airport_dimension(dimension: DataFrame, path: str) -> str:
+    """Store the dimension as a new version of the Parquet table at ``path`` (it replaces the
+    previous version for readers); returns the version stamp."""
+    return write_version(dimension, path, single_file=True)
 
 
-def load_airport_dimension(spark: SparkSession, path: str) -> DataFrame:
-    """Reload a stored dimension with its declared schema."""
-    return spark.read.schema(schemas.AIRPORT_DIMENSION).parquet(path)
+def load_airport_dimension(spark: SparkSession, path: str, version: str | None = None) -> DataFrame:
+    """Reload the stored dimension (newest version by default) with its declared schema."""
+    return read_version(spark, path, schemas.AIRPORT_DIMENSION, version)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,28 +50,57 @@ def foreach_batch_until_caught_up(
 
 
 BATCH_COLUMN = "batch_id"
+ATTEMPT_COLUMN = "attempt"
+_COMMITS = T.StructType([T.StructField(BATCH_COLUMN, T.LongType()), T.StructField(ATTEMPT_COLUMN, T.StringType())])
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
-    """Write one micro-batch's rows under ``path``, replacing what an earlier attempt of the same
-    batch wrote (dynamic partition overwrite on the batch id) and nothing else."""
+def _commits(spark: SparkSession, path: str) -> DataFrame:
+    try:
+        return spark.read.schema(_COMMITS).parquet(f"{path}/_commits")
+    except Exception:  # nothing committed yet
+        return spark.createDataFrame([], _COMMITS)
+
+
+def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: Sequence[str] = ()) -> bool:
+    """Write one micro-batch's rows under ``path`` exactly once; returns False when the batch
+    was already committed by an earlier attempt.
+
+    Rows go to a fresh attempt partition (``batch_id=B/attempt=<id>``), then a marker naming
+    that attempt is appended to ``path/_commits``. Readers only see committed attempts, so an
+    attempt cut short leaves files nobody reads, and nothing is ever deleted or overwritten.
+    """
+    spark = df.sparkSession
+    if not _commits(spark, path).where(F.col(BATCH_COLUMN) == F.lit(batch_id)).isEmpty():
+        return False
+    attempt = uuid.uuid4().hex
     (
         df.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by, BATCH_COLUMN)
+        .withColumn(ATTEMPT_COLUMN, F.lit(attempt))
+        .write.mode("append")
+        .partitionBy(*partition_by, BATCH_COLUMN, ATTEMPT_COLUMN)
         .parquet(path)
     )
+    spark.createDataFrame([(batch_id, attempt)], _COMMITS).write.mode("append").parquet(f"{path}/_commits")
+    return True
 
 
 def read_batches(spark: SparkSession, path: str, schema: T.StructType, before: int | None = None) -> DataFrame:
-    """Rows written by ``write_batch`` for batches before ``before`` (all when None); no rows when
-    nothing was written yet. ``schema`` lists the data and partition columns, batch id last."""
-    full = T.StructType(list(schema.fields))
-    if BATCH_COLUMN not in full.fieldNames():
-        full = T.StructType(list(schema.fields) + [T.StructField(BATCH_COLUMN, T.LongType())])
+    """Committed rows written by ``write_batch`` for batches before ``before`` (all when None); no
+    rows when nothing was written yet. ``schema`` lists the data and partition columns.
+
+    When two attempts of a batch were both committed (a restart re-ran a batch whose marker had
+    landed), the first committed attempt is the one read.
+    """
+    names = schema.fieldNames()
+    fields = [f for f in schema.fields if f.name not in (BATCH_COLUMN, ATTEMPT_COLUMN)]
+    full = T.StructType(fields + list(_COMMITS.fields))
     try:
         df = spark.read.schema(full).parquet(path)
     except Exception:  # nothing landed yet
-        return spark.createDataFrame([], full)
-    return df if before is None else df.where(F.col(BATCH_COLUMN) < F.lit(before))
+        df = spark.createDataFrame([], full)
+    chosen = _commits(spark, path).groupBy(BATCH_COLUMN).agg(F.min(ATTEMPT_COLUMN).alias(ATTEMPT_COLUMN))
+    if before is not None:
+        df = df.where(F.col(BATCH_COLUMN) < F.lit(before))
+        chosen = chosen.where(F.col(BATCH_COLUMN) < F.lit(before))
+    kept = df.join(F.broadcast(chosen), [BATCH_COLUMN, ATTEMPT_COLUMN], "left_semi")
+    return kept.select(*[c for c in names if c != ATTEMPT_COLUMN] + ([] if BATCH_COLUMN in names else [BATCH_COLUMN]))

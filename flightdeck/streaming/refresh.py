@@ -2,11 +2,11 @@
 
 Polls replace each other, so a running count over the stream would be wrong: the indicators are
 defined by the newest poll. Each micro-batch is therefore a signal. Its rows are added to the
-landed table (partitioned by poll, replaced on a retry), and when the batch can change an
+landed table (partitioned by poll, written once per batch), and when the batch can change an
 indicator (it holds rows of a poll at least as new as the newest one, or a timed poll at least as
 new as the newest timed one), every indicator is recomputed from the landed table and its file
-overwritten. A batch of older late polls changes nothing and is skipped; after a backlog, one
-batch covers all the missed runs.
+replaced by a new version. A batch of older late polls changes nothing and is skipped; after a
+backlog, one batch covers all the missed runs.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from flightdeck.operators.polls import poll
 from flightdeck.plans.indicators import newest_fetched_documents
 from flightdeck.plans.refresh import IndicatorInputs, refresh_indicators
 from flightdeck.sources.airports import airport_dimension
+from flightdeck.sources.versions import read_version, write_version
 from flightdeck.streaming.common import foreach_batch_until_caught_up, position_stream, read_batches, write_batch
 
 _LANDED = T.StructType(
@@ -69,7 +70,7 @@ def refresh_batch(
         airlines=airlines,
     )
     counts = refresh_indicators(spark, inputs, f"{root}/indicators")
-    counts.write.mode("overwrite").parquet(f"{root}/counts")
+    write_version(counts, f"{root}/counts")
 
 
 def incremental_refresh(
@@ -95,4 +96,4 @@ def incremental_refresh(
 
 def read_refresh_counts(spark: SparkSession, root: str) -> DataFrame:
     """(indicator, n_rows) of the last refresh."""
-    return spark.read.schema(schemas.INDICATOR_COUNTS).parquet(f"{root}/counts")
+    return read_version(spark, f"{root}/counts", schemas.INDICATOR_COUNTS)

@@ -3,7 +3,7 @@
 A streaming aggregation keyed by flight id holds, in Spark's state store, the row with the
 greatest (snapshot_epoch, ingested_at) seen so far. In update mode each micro-batch emits only
 the flights whose state changed; they are appended to the state table's change log under the
-batch id (replaced on a retry). A row from an older poll that lands later loses the comparison,
+batch id (written once per batch). A row from an older poll that lands later loses the comparison,
 so it never overwrites newer state. The table's current content is the newest change of each id.
 """
 

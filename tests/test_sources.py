@@ -12,7 +12,7 @@ from flightdeck import schemas
 from flightdeck.sources import rawzone
 from flightdeck.sources.airlines import airline_country_map, flatten_directory, read_directory_json
 from flightdeck.sources.landed import read_airports_csv, read_feed_json
-from flightdeck.sources.sinks import export_indicator, write_indicator
+from flightdeck.sources.sinks import export_indicator, read_indicator, write_indicator
 from tests.helpers import assert_same_rows, spark_rows
 
 
@@ -117,16 +117,20 @@ def test_country_map_last_listed_wins_and_keeps_empty_country(spark):
     assert sorted(spark_rows(flatten_directory(airlines).select("iata"))) == [("AA",), ("AA",), ("CC",)]
 
 
-def test_indicator_file_is_one_csv_replaced_on_rewrite(spark):
+def test_indicator_file_is_one_csv_per_version_and_rewrites_replace(spark):
     path = _scratch() + "/ind"
     df = spark.createDataFrame([("Alpha ", 3), (None, 2), (" spaced", 1)], "name string, nb_vols bigint")
-    write_indicator(df.limit(1), path)
+    first = write_indicator(df.limit(1), path)
     back = export_indicator(spark, df, path)
-    data = [f for f in os.listdir(path) if f.endswith(".csv")]
+    versions = sorted(d for d in os.listdir(path) if d.startswith("version="))
+    assert len(versions) == 2 and versions[0] == f"version={first}"
+    newest = os.path.join(path, versions[-1])
+    data = [f for f in os.listdir(newest) if f.endswith(".csv")]
     assert len(data) == 1
-    with open(os.path.join(path, data[0])) as fh:
+    with open(os.path.join(newest, data[0])) as fh:
         assert fh.readline().strip() == "name,nb_vols"
     assert_same_rows(spark_rows(back), [("Alpha ", 3), (None, 2), (" spaced", 1)])
+    assert_same_rows(spark_rows(read_indicator(spark, path, df.schema)), spark_rows(back))
 
 
 def test_feed_json_records(spark):

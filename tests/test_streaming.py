@@ -76,3 +76,20 @@ def test_daily_windows_drop_rows_past_the_lateness(spark):
     assert open_ == [(dt.datetime(1970, 1, 2), "AA", 3)]
     late = [tuple(r) for r in windows.read_late_rows(spark, f"{root}/state").collect()]
     assert late == [(dt.datetime(1970, 1, 1), "AA", 1)]
+
+
+def test_batch_writes_are_once_only_and_ignore_uncommitted_attempts(spark):
+    from flightdeck.streaming.common import read_batches, write_batch
+    from pyspark.sql import types as T
+
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/table"
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.LongType())])
+    assert write_batch(spark.createDataFrame([("a", 1)], schema), root, 0)
+    assert not write_batch(spark.createDataFrame([("a", 99)], schema), root, 0)  # a re-run of batch 0
+    # An attempt cut short before its commit marker: files land, no marker.
+    (spark.createDataFrame([("b", 5)], schema).selectExpr("*", "CAST(1 AS BIGINT) AS batch_id", "'cut' AS attempt")
+     .write.mode("append").partitionBy("batch_id", "attempt").parquet(root))
+    assert write_batch(spark.createDataFrame([("b", 2)], schema), root, 1)
+    rows = sorted((r.k, r.v, r.batch_id) for r in read_batches(spark, root, schema).collect())
+    assert rows == [("a", 1, 0), ("b", 2, 1)]
+    assert [(r.k, r.v) for r in read_batches(spark, root, schema, before=1).collect()] == [("a", 1)]
