@@ -569,3 +569,45 @@ def run_daily_regional_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_origin_country_daily_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     return origin_country_daily_traffic(tables.positions(spark, data_dir), dimension(spark, data_dir))
+
+
+def airport_daily_movements(positions: DataFrame) -> DataFrame:
+    """(airport_iata, day, n_departures, n_arrivals, n_movements) per airport code and Paris day.
+
+    A flight counts once as a departure of its origin code and once as an arrival of its
+    destination code on each Paris day it was polled. Both ends are stacked with one scan and
+    reduced to distinct (code, day, id, end) before the per-airport counts.
+    """
+    ends = positions.select(
+        local_date(F.col("snapshot_epoch")).alias("day"),
+        "id",
+        F.explode(
+            F.array(
+                F.struct(F.col("origin_airport_iata").alias("code"), F.lit(1).alias("dep")),
+                F.struct(F.col("destination_airport_iata").alias("code"), F.lit(0).alias("dep")),
+            )
+        ).alias("e"),
+    ).where(F.col("e.code").isNotNull())
+    distinct_ends = ends.select(F.col("e.code").alias("airport_iata"), "day", "id", F.col("e.dep").alias("dep")).distinct()
+    return (
+        distinct_ends.groupBy("airport_iata", "day")
+        .agg(F.sum("dep").cast("bigint").alias("n_departures"), F.sum(1 - F.col("dep")).cast("bigint").alias("n_arrivals"))
+        .withColumn("n_movements", F.col("n_departures") + F.col("n_arrivals"))
+    )
+
+
+AIRPORT_DAILY_MOVEMENTS_SQL = f"""
+WITH e AS (SELECT {PARIS_DAY_SQL} AS day, id, origin_airport_iata AS code, 1 AS dep FROM flight_positions
+           WHERE origin_airport_iata IS NOT NULL
+           UNION ALL
+           SELECT {PARIS_DAY_SQL}, id, destination_airport_iata, 0 FROM flight_positions
+           WHERE destination_airport_iata IS NOT NULL),
+d AS (SELECT DISTINCT code, day, id, dep FROM e)
+SELECT code AS airport_iata, day, sum(dep)::BIGINT AS n_departures, sum(1 - dep)::BIGINT AS n_arrivals,
+       count(*) AS n_movements
+FROM d GROUP BY ALL
+"""
+
+
+def run_airport_daily_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+    return airport_daily_movements(tables.positions(spark, data_dir))

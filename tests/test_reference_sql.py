@@ -72,6 +72,8 @@ CASES = [
     (analytics.run_flight_track_gaps, analytics.FLIGHT_TRACK_GAPS_SQL),
     (analytics.run_nearest_airport_on_ground, analytics.NEAREST_AIRPORT_ON_GROUND_SQL),
     (network.run_airport_hop_distance, network.AIRPORT_HOP_DISTANCE_SQL),
+    (history.run_airport_daily_movements, history.AIRPORT_DAILY_MOVEMENTS_SQL),
+    (documents.run_route_duration_profile, documents.ROUTE_DURATION_PROFILE_SQL),
 ]
 
 # On the copy with repeated keys, rows tied on every ordering column may differ elsewhere, and
