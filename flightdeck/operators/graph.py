@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flightdeck.operators.dimensions import BROADCAST_ROW_LIMIT
 from flightdeck.session import ensure_checkpoint_dir
 
 
@@ -24,16 +25,22 @@ def hop_distances(edges: DataFrame, source: str, max_rounds: int | None = None)
     reachable node, 0 for the source. Breadth-first: each round expands only the frontier."""
     spark = edges.sparkSession
     edges = _cut(edges.select("src", "dst").distinct())
+    # The visited set and the frontier hold nodes only; they are broadcast while the number of
+    # distinct edge ends is within the bound, so the edge table is never shuffled.
+    n_nodes = edges.select(F.col("src").alias("v")).union(edges.select("dst")).distinct().count()
+    small = n_nodes <= BROADCAST_ROW_LIMIT
     visited = _cut(spark.createDataFrame([(source, 0)], "node string, hops int"))
     frontier = visited.select("node")
     hops = 0
     while max_rounds is None or hops < max_rounds:
         hops += 1
+        front = F.broadcast(frontier) if small else frontier
+        seen = F.broadcast(visited) if small else visited
         reached = (
-            frontier.join(edges, frontier["node"] == edges["src"])
+            edges.join(front, front["node"] == edges["src"])
             .select(F.col("dst").alias("node"))
             .distinct()
-            .join(visited, "node", "left_anti")
+            .join(seen, "node", "left_anti")
         )
         frontier = _cut(reached)
         if frontier.isEmpty():
@@ -73,17 +80,21 @@ def pagerank(
     tol = 5e-5 if tol is None else tol
     # ||r_k - r*||_1 <= d / (1 - d) * ||r_k - r_(k-1)||_1; stop when that is below tol * (1 - d) / N.
     threshold = tol * (1 - damping) / n * (1 - damping) / damping
+    # Node-sized tables (scores, contributions) are broadcast when the node count is within the
+    # bound; the edge table is then never shuffled. Above it the rounds use shuffle joins.
+    small = n <= BROADCAST_ROW_LIMIT
     ranks = _cut(nodes.select("node", "has_out", F.lit(1.0 / n).alias("score")))
     dangling = ranks.where(~F.col("has_out")).agg(F.sum("score")).first()[0] or 0.0
     cached = []
     for done in range(1, max_rounds + 1):
+        sender = F.broadcast(ranks) if small else ranks
         contrib = (
-            ranks.join(shares, ranks["node"] == shares["src"])
+            shares.join(sender, sender["node"] == shares["src"])
             .groupBy(F.col("dst").alias("node"))
             .agg(F.sum(F.col("score") * F.col("p")).alias("c"))
         )
         base = (1 - damping) / n + damping * dangling / n
-        new = ranks.join(contrib, "node", "left").select(
+        new = ranks.join(F.broadcast(contrib) if small else contrib, "node", "left").select(
             "node",
             "has_out",
             (F.lit(base) + F.lit(damping) * F.coalesce(F.col("c"), F.lit(0.0))).alias("score"),
@@ -119,11 +130,13 @@ def connected_components(edges: DataFrame, max_rounds: int | None = None) -> Dat
     links = _cut(both.where(F.col("src") != F.col("dst")).distinct())
     nodes = both.select(F.col("src").alias("node")).distinct()
     labels = _cut(nodes.select("node", F.col("node").alias("label")))
+    small = labels.count() <= BROADCAST_ROW_LIMIT
     rounds = 0
     while max_rounds is None or rounds < max_rounds:
         rounds += 1
+        lab = F.broadcast(labels) if small else labels
         from_neighbours = (
-            links.join(labels, links["dst"] == labels["node"])
+            links.join(lab, links["dst"] == lab["node"])
             .groupBy(F.col("src").alias("node"))
             .agg(F.min("label").alias("nl"))
         )
