@@ -144,8 +144,9 @@ def flight_track_gaps(positions: DataFrame) -> DataFrame:
         StorageLevel.MEMORY_AND_DISK
     )
     index = bounded_broadcast(numbered)
-    # One shuffle by id: the distinct (id, poll) pairs and the per-flight window share it.
-    seen = positions.select("id", "snapshot_epoch").repartition("id").distinct().join(index, "snapshot_epoch")
+    # Distinct (id, poll) pairs are combined map-side, so the per-flight window sees at most one
+    # row per poll.
+    seen = positions.select("id", "snapshot_epoch").distinct().join(index, "snapshot_epoch")
     prev = F.lag("_n").over(Window.partitionBy("id").orderBy("_n"))
     jumps = seen.withColumn("_prev", prev).where(F.col("_n") - F.col("_prev") > 1)
     starts = bounded_broadcast(numbered.select(F.col("_n").alias("_s"), F.col("snapshot_epoch").alias("gap_start")))

@@ -175,14 +175,14 @@ def flight_sessions(positions: DataFrame) -> DataFrame:
     """One summary row per flight id across all polls that saw it.
 
     The route and airline come from the row of the greatest snapshot_epoch, then the greatest
-    ingested_at. Stage one reduces each (id, poll) to one row, stage two each id; rows are
-    shuffled once, by id, and both stages run on that partitioning.
+    ingested_at. Stage one reduces each (id, poll) to one row, combining copies before its
+    shuffle (a key repeated in a large share of the rows shrinks map-side); stage two reduces
+    each id, which has at most one row per poll by then.
     """
     latest_of_poll = F.max_by(
         F.struct("airline_iata", "origin_airport_iata", "destination_airport_iata"), F.col("ingested_at")
     )
-    # One shuffle on id serves both stages: (id, poll) groups are then already co-located.
-    per_poll = positions.repartition("id").groupBy("id", "snapshot_epoch").agg(
+    per_poll = positions.groupBy("id", "snapshot_epoch").agg(
         F.count(F.lit(1)).alias("rows"),
         F.max("altitude").alias("alt"),
         F.max(_airborne()).alias("airborne"),
@@ -226,14 +226,12 @@ FROM flight_positions GROUP BY id
 def aircraft_daily_utilization(positions: DataFrame) -> DataFrame:
     """(registration, day, n_flights, n_polls, n_airborne_polls) per aircraft and Paris day.
 
-    Rows are shuffled once, by (registration, day): the per-poll and per-flight reductions, the
-    per-day counts and the join of the two all run on that partitioning (the shared exchange is
-    reused by both branches).
+    Both branches reduce rows map-side before their first shuffle (per poll and per flight), so
+    an aircraft seen in a large share of the rows is combined before it reaches one task.
     """
     rows = (
         positions.where(F.col("registration").isNotNull() & (F.col("registration") != ""))
         .select("registration", local_date(F.col("snapshot_epoch")).alias("day"), "snapshot_epoch", "id", "on_ground")
-        .repartition("registration", "day")
     )
     polls = (
         rows.groupBy("registration", "day", "snapshot_epoch")

@@ -81,3 +81,15 @@ def test_flight_slice_positions(spark, small_dir):
     assert len(got) == 6 and [r[0] for r in sorted(got)] == list(range(2, 8))
     assert sorted(got) == sorted(want)
     assert spark_rows(quality.flight_slice(newest_poll(tables.positions(spark, small_dir)), 5, 5)) == []
+
+
+def test_hot_keys_shrink_before_the_shuffle(spark, small_dir):
+    from flightdeck.plans import history
+    from flightdeck.sources import tables
+
+    pos = tables.positions(spark, small_dir)
+    dedup_plan = quality.deduplicated_positions(pos)._jdf.queryExecution().executedPlan().toString()
+    assert dedup_plan.index("row_number(), 1, Partial") > dedup_plan.index("Exchange hashpartitioning")
+    sessions_plan = history.flight_sessions(pos)._jdf.queryExecution().executedPlan().toString()
+    first_exchange = sessions_plan.rindex("Exchange hashpartitioning")
+    assert "partial_count" in sessions_plan[first_exchange:]
