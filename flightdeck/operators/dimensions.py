@@ -11,8 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest directory, in rows, that is shipped whole to every executor.
-BROADCAST_ROW_LIMIT = 2_000_000
+# Largest side, in rows, that is shipped whole to every executor. The directories hold a few
+# thousand rows and node tables at most one row per airport code; a few hundred thousand short
+# rows stay within tens of megabytes.
+BROADCAST_ROW_LIMIT = 500_000
 
 
 def fits_broadcast(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> bool:
