@@ -90,6 +90,7 @@ AIRLINES_FLAT = T.StructType(
         T.StructField("Name", T.StringType()),
         T.StructField("Code", T.StringType()),
         T.StructField("ICAO", T.StringType()),
+        T.StructField("Country", T.StringType()),
     ]
 )
 

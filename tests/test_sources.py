@@ -164,3 +164,12 @@ def test_airport_csv_keeps_missing_codes_as_text(spark):
     assert rows[0].iata == "AAA" and rows[0].latitude == 10.5 and rows[0].timezone == 1.0
     assert rows[1].name == "Beta, Strip" and rows[1].iata == "\\N" and rows[1].timezone is None
     assert rows[1].tz_database_time_zone == "\\N"
+
+
+def test_directory_as_one_json_array(spark):
+    folder = _scratch()
+    # Made-up directory export: one JSON array in the flat shape, without positions.
+    with open(f"{folder}/list.json", "w") as fh:
+        fh.write('[{"Name": "Gamma", "Code": "GG", "ICAO": "GMA"},\n {"Name": "Delta", "Code": "", "ICAO": "DLT"}]\n')
+    rows = sorted(spark_rows(read_directory_json(spark, f"{folder}/list.json")))
+    assert rows == [(0, "Gamma", "GG", "GMA", None), (1, "Delta", "", "DLT", None)]
