@@ -58,6 +58,15 @@ def test_state_keeps_the_newest_poll(spark):
     state.current_flight_state(spark, landing, f"{root}/table", f"{root}/ck")
     got = sorted((r.id, r.snapshot_epoch, r.altitude) for r in state.read_flight_state(spark, f"{root}/table").collect())
     assert got == [("a", 300, 3), ("b", 100, 1)]
+    # Folding the log into a base keeps the content; later changes still apply on top of it.
+    assert state.compact_flight_state(spark, f"{root}/table") is not None
+    _land(spark, landing, [_row(400, "b", _t(6), altitude=4)])
+    state.current_flight_state(spark, landing, f"{root}/table", f"{root}/ck")
+    got = sorted((r.id, r.snapshot_epoch, r.altitude) for r in state.read_flight_state(spark, f"{root}/table").collect())
+    assert got == [("a", 300, 3), ("b", 400, 4)]
+    state.compact_flight_state(spark, f"{root}/table")
+    again = sorted((r.id, r.snapshot_epoch, r.altitude) for r in state.read_flight_state(spark, f"{root}/table").collect())
+    assert again == got
 
 
 def test_daily_windows_drop_rows_past_the_lateness(spark):
