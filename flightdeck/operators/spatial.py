@@ -23,8 +23,10 @@ from pyspark.sql import functions as F
 from flightdeck.functions import EARTH_RADIUS_KM, haversine_km
 from flightdeck.operators.dimensions import fits_broadcast
 
-# Cell sizes in degrees, finest first; the last one makes the 3x3 block cover the globe.
-CELL_SIZES_DEG = (1.0, 4.0, 16.0, 180.0)
+# Cell sizes in degrees, finest first; the last one makes the 3x3 block cover the globe. Each
+# divides 360, so every longitude cell, including the one that wraps at 180, has the full width
+# the distance bound assumes.
+CELL_SIZES_DEG = (1.0, 4.0, 20.0, 180.0)
 
 
 def _lat_cell(lat: Column, size: float) -> Column:
@@ -82,6 +84,9 @@ def nearest_airports(
     ``airports`` has (iata, latitude, longitude, country). Returns (``key``, airport_iata,
     country, distance_km); ties go to the smallest iata, then latitude, then longitude.
     """
+    for size in sizes:
+        if (360.0 / size) != int(360.0 / size):
+            raise ValueError(f"cell size {size} does not divide 360 degrees")
     pending = points.select(key, "latitude", "longitude")
     small = fits_broadcast(airports)
     settled = []

@@ -81,6 +81,7 @@ def test_nearest_airport_matches_brute_force(spark, small_dir):
     airports = [tuple(r) for r in dim.select("iata", "latitude", "longitude", "country").collect()]
     pts = [(i, rng.uniform(-90, 90), rng.uniform(-180, 180)) for i in range(150)]
     pts += [(1000, 89.99, 10.0), (1001, -89.99, -170.0), (1002, 0.0, 179.999), (1003, 0.0, -179.999)]
+    pts += [(3000 + i, rng.uniform(-60, 60), rng.choice([-1, 1]) * rng.uniform(170, 180)) for i in range(40)]
     pts += [(2000 + i, a[1] + 0.01, a[2] - 0.01) for i, a in enumerate(airports[:20])]
     df = spark.createDataFrame(pts, "k long, latitude double, longitude double")
     got = {r.k: (r.airport_iata, r.distance_km) for r in nearest_airports(df, dim, "k").collect()}
@@ -91,6 +92,20 @@ def test_nearest_airport_matches_brute_force(spark, small_dir):
         assert got[k][0] == iata
 
 
+def test_nearest_airport_across_the_date_line_with_sparse_airports(spark):
+    # Made-up airports: a few near the date line, so answers must cross it and pass coarse levels.
+    airports = [("AAA", 0.0, 179.0, "X"), ("BBB", 0.0, -175.0, "Y"), ("CCC", 40.0, 150.0, "Z"),
+                ("DDD", -45.0, -140.0, "W"), ("EEE", 10.0, 0.0, "V")]
+    rng = random.Random(11)
+    pts = [(i, rng.uniform(-80, 80), rng.choice([-1, 1]) * rng.uniform(150, 180)) for i in range(200)]
+    dim = spark.createDataFrame(airports, "iata string, latitude double, longitude double, country string")
+    df = spark.createDataFrame(pts, "k long, latitude double, longitude double")
+    got = {r.k: (r.airport_iata, r.distance_km) for r in nearest_airports(df, dim, "k").collect()}
+    want = _brute_nearest(pts, airports)
+    for k, (iata, d) in want.items():
+        assert got[k][0] == iata and math.isclose(got[k][1], d, rel_tol=1e-9, abs_tol=1e-9), (k, got[k], iata, d)
+
+
 def test_fit_recovers_a_line(spark):
     # Made-up points on duration = 0.5 + 0.002 * km exactly.
     df = spark.createDataFrame([(float(x), 0.5 + 0.002 * x) for x in (100, 400, 900, 1600)], "x double, y double")
