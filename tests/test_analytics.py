@@ -106,6 +106,15 @@ def test_nearest_airport_across_the_date_line_with_sparse_airports(spark):
         assert got[k][0] == iata and math.isclose(got[k][1], d, rel_tol=1e-9, abs_tol=1e-9), (k, got[k], iata, d)
 
 
+def test_nearest_airport_west_across_the_date_line(spark):
+    # Made-up case: the nearest airport is 11 degrees west across the date line, a farther one
+    # 13 degrees east; a bound that assumed a full-width wrapping cell would pick the east one.
+    dim = spark.createDataFrame([("WST", 0.0, 170.0, "X"), ("EST", 0.0, -166.0, "Y")],
+                                "iata string, latitude double, longitude double, country string")
+    df = spark.createDataFrame([(1, 0.0, -179.0)], "k long, latitude double, longitude double")
+    assert [r.airport_iata for r in nearest_airports(df, dim, "k").collect()] == ["WST"]
+
+
 def test_fit_recovers_a_line(spark):
     # Made-up points on duration = 0.5 + 0.002 * km exactly.
     df = spark.createDataFrame([(float(x), 0.5 + 0.002 * x) for x in (100, 400, 900, 1600)], "x double, y double")
