@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from flightdeck import schemas
-from flightdeck.functions import PARIS, local_date, partition_keys
+from flightdeck.functions import PARIS, epoch_micros, local_date, partition_keys
+from flightdeck.functions.timekeys import utc_wall_clock
 from flightdeck.operators.dimensions import bounded_broadcast
 from flightdeck.operators.polls import newest_epoch, poll
 
@@ -159,3 +160,48 @@ def latest_snapshot(rows: DataFrame, day: _dt.date | None = None, zone: str = PA
     if epoch is None:
         raise LookupError(f"no poll on {day} ({zone})")
     return poll(rows, epoch)
+
+
+# Feed columns of stamped CSV files: the nineteen attributes, then the two optional flight times.
+STAMPED_CSV_COLUMNS = [f.name for f in schemas.FEED_FIELDS] + ["departure_time", "arrival_time"]
+
+_STAMPED_TEXT_SCHEMA = T.StructType(
+    [T.StructField(c, T.StringType()) for c in STAMPED_CSV_COLUMNS]
+    + [f for f in RAW_ZONE_SCHEMA.fields if f.name in PARTITION_COLUMNS]
+)
+
+# File-name stamp of a poll: local date and time in the folder zone, e.g. flights_20241027_013000.csv.
+_STAMP_PATTERN = r"(\d{8}_\d{6})"
+
+
+def read_stamped_snapshot_csv(spark: SparkSession, root: str, zone: str = PARIS) -> DataFrame:
+    """Read raw-zone CSV files that carry the poll time only in their name.
+
+    Files have a header and the nineteen feed columns, optionally followed by departure_time
+    and arrival_time (read positionally, shorter files padded with NULLs). The poll time is the
+    ``yyyyMMdd_HHmmss`` stamp of the file name in ``zone``, converted to epoch seconds; in the
+    repeated autumn hour a stamp is ambiguous and the zone rules pick one of the two instants.
+    ``ingested_at`` is the file's modification time (UTC).
+    """
+    raw = (
+        spark.read.schema(_STAMPED_TEXT_SCHEMA)
+        .option("header", "true")
+        .csv(root)
+        .select("*", "_metadata.file_name", "_metadata.file_modification_time")
+    )
+    stamp = F.regexp_extract(F.col("file_name"), _STAMP_PATTERN, 1)
+    local = F.to_timestamp_ntz(stamp, F.lit("yyyyMMdd_HHmmss"))
+    utc = F.convert_timezone(F.lit(zone), F.lit("UTC"), local)
+    epoch = (epoch_micros(utc) / F.lit(1_000_000)).cast("bigint")
+    types = {f.name: f.dataType for f in schemas.FLIGHT_POSITIONS.fields}
+    cols = []
+    for c in schemas.POSITION_COLUMNS:
+        if c == "snapshot_epoch":
+            cols.append(epoch.alias(c))
+        elif c == "ingested_at":
+            cols.append(utc_wall_clock(F.col("file_modification_time")).alias(c))
+        elif c in ("time",):
+            cols.append(F.col(c).cast("double").cast("bigint").alias(c))
+        else:
+            cols.append(F.col(c).cast(types[c]).alias(c))
+    return raw.select(*cols, *PARTITION_COLUMNS)

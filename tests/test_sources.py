@@ -173,3 +173,24 @@ def test_directory_as_one_json_array(spark):
         fh.write('[{"Name": "Gamma", "Code": "GG", "ICAO": "GMA"},\n {"Name": "Delta", "Code": "", "ICAO": "DLT"}]\n')
     rows = sorted(spark_rows(read_directory_json(spark, f"{folder}/list.json")))
     assert rows == [(0, "Gamma", "GG", "GMA", None), (1, "Delta", "", "DLT", None)]
+
+
+def test_stamped_csv_takes_the_poll_time_from_the_file_name(spark):
+    root = _scratch() + "/stamped"
+    day = os.path.join(root, "tech_year=2024", "tech_month=2024-10", "tech_day=2024-10-27")
+    os.makedirs(day)
+    head19 = ",".join(rawzone.STAMPED_CSV_COLUMNS[:19])
+    # Made-up feed rows in the original file layout.
+    feed = ["12.5", "1.5", "0000000a", "ABC123", "90", "30000", "450", "", "A320", "F-ABCD", "1729985300",
+            "CDG", "NRT", "AF1", "AF", "0", "-64", "AFR1", "AFR"]
+    with open(os.path.join(day, "flights_20241027_013000.csv"), "w") as fh:  # 23:30 UTC on the 26th
+        fh.write(head19 + "\n" + ",".join(feed) + "\n")
+    with open(os.path.join(day, "flights_details_20241027_033000.csv"), "w") as fh:  # 02:30 UTC, winter time
+        fh.write(",".join(rawzone.STAMPED_CSV_COLUMNS) + "\n")
+        fh.write(",".join(feed[:2] + ["0000000b"] + feed[3:] + ["1729980000.0", "1729990000.0"]) + "\n")
+    rows = sorted(rawzone.read_stamped_snapshot_csv(spark, root).collect(), key=lambda r: r.id)
+    assert [r.snapshot_epoch for r in rows] == [1729985400, 1729996200]
+    assert (rows[0].departure_time, rows[1].departure_time, rows[1].arrival_time) == (None, 1729980000.0, 1729990000.0)
+    assert rows[0].squawk is None and rows[0].time == 1729985300 and str(rows[0].tech_day) == "2024-10-27"
+    latest = rawzone.latest_snapshot(rawzone.read_stamped_snapshot_csv(spark, root))
+    assert [r.id for r in latest.collect()] == ["0000000b"]
