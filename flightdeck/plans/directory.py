@@ -25,6 +25,7 @@ AIRPORT_DIMENSION_SQL = AIRPORT_DIMENSION_SQL
 
 
 def run_airline_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The airline directory as one flat table (airline_seq, name, iata, icao, country)."""
     return flatten_directory(tables.airlines(spark, data_dir))
 
 
@@ -49,6 +50,7 @@ def run_airline_country_map(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_shared_airline_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """IATA codes listed by two or more airlines, which count a flight once per airline."""
     return shared_codes(tables.airlines(spark, data_dir))
 
 

@@ -482,6 +482,8 @@ def run_top_models_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_airline_country_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Airline code, resolved country and its source ('directory', 'airport' or 'none') for
+    every parsable detail document."""
     docs = parsable_documents(tables.details(spark, data_dir))
     return documents_with_country(docs, tables.airlines(spark, data_dir)).select(
         "snapshot_epoch", "id", "airline_code", "country", "source"

@@ -22,6 +22,7 @@ from flightdeck.sources.versions import read_version, write_version
 
 
 def run_column_fill_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Values neither NULL nor empty text, for every column of the polled rows."""
     return q.column_fill_counts(tables.positions(spark, data_dir))
 
 
@@ -33,6 +34,7 @@ COLUMN_FILL_COUNTS_SQL = "\nUNION ALL\n".join(
 
 
 def run_drop_empty_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The polled rows without the columns that are NULL or empty in every row."""
     return q.drop_empty_columns(tables.positions(spark, data_dir))
 
 
@@ -213,6 +215,8 @@ _FAILURES = T.StructType(
 
 
 def run_position_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check every polled row against range and shape rules; valid rows go to a clean table and
+    (poll, flight, rule) failures to a quarantine, which is returned."""
     root = fresh_dir(spark, "position_validation")
     _, failed = validate_positions(tables.positions(spark, data_dir), f"{root}/clean", f"{root}/quarantine")
     return read_version(spark, f"{root}/quarantine", _FAILURES, failed)
