@@ -74,6 +74,7 @@ CASES = [
     (network.run_airport_hop_distance, network.AIRPORT_HOP_DISTANCE_SQL),
     (history.run_airport_daily_movements, history.AIRPORT_DAILY_MOVEMENTS_SQL),
     (documents.run_route_duration_profile, documents.ROUTE_DURATION_PROFILE_SQL),
+    (documents.run_airline_on_time_ranking, documents.AIRLINE_ON_TIME_RANKING_SQL),
 ]
 
 # On the copy with repeated keys, rows tied on every ordering column may differ elsewhere, and
