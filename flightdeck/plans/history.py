@@ -10,7 +10,7 @@ partial results.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flightdeck.functions import flight_phase, haversine_km, local_date, local_hour, partition_keys
@@ -609,3 +609,51 @@ FROM d GROUP BY ALL
 
 def run_airport_daily_movements(spark: SparkSession, data_dir: str) -> DataFrame:
     return airport_daily_movements(tables.positions(spark, data_dir))
+
+
+# Polls on each side that a poll is compared with, and the share of their mean below which a
+# poll counts as partial.
+NEIGHBOUR_POLLS = 3
+PARTIAL_SHARE = 0.5
+
+
+def poll_coverage_gaps(positions: DataFrame, neighbours: int = NEIGHBOUR_POLLS, share: float = PARTIAL_SHARE) -> DataFrame:
+    """(snapshot_epoch, n_flights, neighbour_mean, ratio, partial) for every poll.
+
+    ``neighbour_mean`` is the mean distinct-flight count of up to ``neighbours`` polls on each
+    side (the poll itself left out); ``partial`` flags a poll below ``share`` of it, a sign of a
+    feed landing cut short. Counts are reduced per (poll, flight) before the poll shuffle; the
+    window then runs over one row per poll.
+    """
+    per_poll = (
+        positions.groupBy("snapshot_epoch", "id")
+        .agg(F.lit(1).alias("_one"))
+        .groupBy("snapshot_epoch")
+        .agg(F.count(F.lit(1)).alias("n_flights"))
+    )
+    w = Window.orderBy("snapshot_epoch").rowsBetween(-neighbours, neighbours)
+    total = F.sum("n_flights").over(w) - F.col("n_flights")
+    count = F.count(F.lit(1)).over(w) - 1
+    mean = F.when(count > 0, total / count)
+    return (
+        per_poll.withColumn("neighbour_mean", mean)
+        .withColumn("ratio", F.col("n_flights") / F.col("neighbour_mean"))
+        .withColumn("partial", F.coalesce(F.col("ratio") < F.lit(share), F.lit(False)))
+    )
+
+
+POLL_COVERAGE_GAPS_SQL = """
+WITH p AS (SELECT snapshot_epoch, count(DISTINCT id) AS n_flights FROM flight_positions GROUP BY 1),
+w AS (SELECT snapshot_epoch, n_flights,
+             sum(n_flights) OVER (ORDER BY snapshot_epoch ROWS BETWEEN 3 PRECEDING AND 3 FOLLOWING) - n_flights AS t,
+             count(*) OVER (ORDER BY snapshot_epoch ROWS BETWEEN 3 PRECEDING AND 3 FOLLOWING) - 1 AS c
+      FROM p)
+SELECT snapshot_epoch, n_flights, CASE WHEN c > 0 THEN t / c END AS neighbour_mean,
+       n_flights / (CASE WHEN c > 0 THEN t / c END) AS ratio,
+       coalesce(n_flights / (CASE WHEN c > 0 THEN t / c END) < 0.5, false) AS partial
+FROM w
+"""
+
+
+def run_poll_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return poll_coverage_gaps(tables.positions(spark, data_dir))
