@@ -76,6 +76,7 @@ CASES = [
     (documents.run_route_duration_profile, documents.ROUTE_DURATION_PROFILE_SQL),
     (documents.run_airline_on_time_ranking, documents.AIRLINE_ON_TIME_RANKING_SQL),
     (history.run_poll_coverage_gaps, history.POLL_COVERAGE_GAPS_SQL),
+    (documents.run_route_punctuality_trend, documents.ROUTE_PUNCTUALITY_TREND_SQL),
 ]
 
 # On the copy with repeated keys, rows tied on every ordering column may differ elsewhere, and
