@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -108,22 +109,34 @@ def benchmark_blocks(benchmark: DataFrame, min_run: int) -> Iterator[BenchmarkIn
         yield BenchmarkIndex([(r["item_id"], r["text"]) for r in rows], min_run)
 
 
+def _scan(index: Broadcast[BenchmarkIndex], min_coverage: float):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = [(d, *leak) for d, t in zip(batch["doc_id"], batch["text"]) for leak in index.value.leaks(t, min_coverage)]
+            yield pd.DataFrame(rows, columns=["doc_id", "item_id", "coverage"])
+
+    return run
+
+
+def _clean(index: Broadcast[BenchmarkIndex], min_coverage: float):
+    @F.pandas_udf("boolean")
+    def clean(texts: pd.Series) -> pd.Series:
+        return pd.Series([not index.value.leaks(t, min_coverage) for t in texts], dtype=bool)
+
+    return clean
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, min_run: int = 5, min_coverage: float = 0.6) -> DataFrame:
     """(doc_id, item_id, coverage) for every document and benchmark item that it covers.
 
     ``coverage`` is the share of the item's words inside pieces of ``min_run`` or more words; an item
     with fewer words must appear whole. Null and empty texts or items match nothing. Rows that
-    repeat a document or an item repeat its result.
+    repeat a document repeat its result.
     """
-    found = docs.sparkSession.createDataFrame([], "doc_id long, item_id long, coverage double")
+    spark = docs.sparkSession
+    found = spark.createDataFrame([], "doc_id long, item_id long, coverage double")
     for index in benchmark_blocks(benchmark, min_run):
-        shared = docs.sparkSession.sparkContext.broadcast(index)
-
-        def scan(batches: Iterator[pd.DataFrame], shared=shared) -> Iterator[pd.DataFrame]:
-            for batch in batches:
-                rows = [(d, *leak) for d, t in zip(batch["doc_id"], batch["text"]) for leak in shared.value.leaks(t, min_coverage)]
-                yield pd.DataFrame(rows, columns=["doc_id", "item_id", "coverage"])
-
+        scan = _scan(spark.sparkContext.broadcast(index), min_coverage)
         found = found.union(docs.select("doc_id", "text").mapInPandas(scan, found.schema))
     return found
 
@@ -131,13 +144,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_run: int = 5, min_cove
 def without_leaks(docs: DataFrame, benchmark: DataFrame, min_run: int = 5, min_coverage: float = 0.6) -> DataFrame:
     """The rows of ``docs`` that hold no benchmark item, in their own columns."""
     for index in benchmark_blocks(benchmark, min_run):
-        shared = docs.sparkSession.sparkContext.broadcast(index)
-
-        @F.pandas_udf("boolean")
-        def clean(texts: pd.Series, shared=shared) -> pd.Series:
-            return pd.Series([not shared.value.leaks(t, min_coverage) for t in texts], dtype=bool)
-
-        docs = docs.where(clean("text"))
+        docs = docs.where(_clean(docs.sparkSession.sparkContext.broadcast(index), min_coverage)("text"))
     return docs
 
 
