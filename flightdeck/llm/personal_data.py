@@ -253,7 +253,9 @@ def find_personal_data(texts: list[str | None], tagger: Tagger | None) -> list[t
         added = []
         for span in extra:
             characters, least, most = NEEDS[span.kind]
-            if least <= sum(c in characters for c in text[span.start : span.end]) <= most and not overlaps(span, base):
+            held = "".join(c for c in text[span.start : span.end] if c in characters)
+            valid = least <= len(held) <= most and (span.kind != "card" or passes_luhn(held))
+            if valid and not overlaps(span, base):
                 added.append(span)
         found.append((base, sorted(base + added, key=lambda s: (KINDS.index(s.kind), s.start))))
     return found

@@ -147,7 +147,7 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_
     rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")  # max_rows rows
     found = rows.mapInPandas(describe, "doc_id long, good int, features array<double>").collect()
     found = sorted(found, key=lambda r: (r["doc_id"], r["features"]))
-    features = np.array([r["features"] for r in found], float).reshape(len(found), -1)
+    features = np.array([r["features"] for r in found], float).reshape(len(found), len(FEATURES))
     return fit_additive_model(features, np.array([r["good"] for r in found], float))
 
 

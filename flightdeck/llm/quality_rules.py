@@ -124,10 +124,14 @@ def _with_repeated_words(rows: DataFrame) -> DataFrame:
     )
 
 
-def _thresholds(rows: list[dict], signal: str, steps: int = 24) -> list[float]:
+def _thresholds(rows: list[dict], signal: str, steps: int = 24, gaps: int = 8) -> list[float]:
+    """Values between those of ``rows``: ``steps`` at equal ranks and the middles of the widest gaps."""
     values = sorted({r[signal] for r in rows})
-    middles = [(a + b) / 2 for a, b in zip(values, values[1:])]
-    return middles if len(middles) <= steps else [middles[i * len(middles) // steps] for i in range(steps)]
+    pairs = list(zip(values, values[1:]))
+    if len(pairs) > steps + gaps:
+        ranks = [pairs[i * len(pairs) // steps] for i in range(steps)]
+        pairs = sorted({*ranks, *sorted(pairs, key=lambda p: p[0] - p[1])[:gaps]})
+    return [(a + b) / 2 for a, b in pairs]
 
 
 def _gain(bad: int, good: int, bad_before: int, good_before: int) -> float:
