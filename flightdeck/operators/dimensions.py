@@ -17,19 +17,9 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 500_000
 
 
-_CHECKED: dict[tuple[int, int], bool] = {}
-
-
 def fits_broadcast(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> bool:
-    """Whether ``df`` holds at most ``row_limit`` rows (reads at most ``row_limit + 1``).
-
-    The answer is remembered per query plan (Spark's semantic hash of ``df``) for the life of
-    the process, so a directory joined by many queries is counted once.
-    """
-    key = (df.semanticHash(), row_limit)
-    if key not in _CHECKED:
-        _CHECKED[key] = df.limit(row_limit + 1).count() <= row_limit
-    return _CHECKED[key]
+    """Whether ``df`` holds at most ``row_limit`` rows now (reads at most ``row_limit + 1``)."""
+    return df.limit(row_limit + 1).count() <= row_limit
 
 
 def bounded_broadcast(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:

@@ -114,9 +114,8 @@ def pagerank(
         ranks = new.drop("_old")
         dangling = stats["dangling"] or 0.0
         if stats["diff"] < threshold:
-            break
-    out = ranks.select("node", "score")
-    return out
+            return ranks.select("node", "score")
+    raise RuntimeError(f"scores still change after {max_rounds} rounds")
 
 
 def connected_components(edges: DataFrame, max_rounds: int | None = None) -> DataFrame:

@@ -262,9 +262,14 @@ FROM flight_positions WHERE registration IS NOT NULL AND registration <> '' GROU
 
 
 def airline_fleet_size(positions: DataFrame) -> DataFrame:
-    """Distinct aircraft, registrations, flights and types per airline code."""
+    """Distinct aircraft, registrations, flights and types per airline code.
+
+    A flight repeats in many polls, so its equal rows are joined to one before the distinct counts
+    multiply them.
+    """
     return (
         positions.where(F.col("airline_iata").isNotNull())
+        .select("airline_iata", "icao_24bit", "registration", "id", "aircraft_code").distinct()
         .groupBy("airline_iata")
         .agg(
             F.countDistinct(F.when(F.col("icao_24bit") != "", F.col("icao_24bit"))).alias("n_aircraft"),

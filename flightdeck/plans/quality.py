@@ -198,15 +198,11 @@ def position_failures(positions: DataFrame) -> DataFrame:
 
 def validate_positions(positions: DataFrame, clean_path: str, quarantine_path: str) -> tuple[str, str]:
     """Write rows passing every rule to ``clean_path`` and (row key, rule) failures to
-    ``quarantine_path``, each as a new version; returns both versions. The rules are evaluated
-    once: the checked rows are persisted for the two writes."""
-    checked = q.with_failed_rules(positions).persist()
-    try:
-        clean = write_version(checked.where(F.size("failed") == 0).drop("failed"), clean_path)
-        failed = write_version(checked.select("snapshot_epoch", "id", F.explode("failed").alias("rule")), quarantine_path)
-    finally:
-        checked.unpersist()
-    return clean, failed
+    ``quarantine_path``, each as a new version; returns both versions. The history is scanned once
+    for each: the rules are cheap, and the failures need few columns."""
+    checked = q.with_failed_rules(positions)
+    clean = write_version(checked.where(F.size("failed") == 0).drop("failed"), clean_path)
+    return clean, write_version(position_failures(positions), quarantine_path)
 
 
 _FAILURES = T.StructType(

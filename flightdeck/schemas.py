@@ -139,7 +139,6 @@ DETAIL_PAYLOAD = _struct(
         destination=_struct(code=_struct(iata=T.StringType())),
     ),
     time=_struct(scheduled=_TIMES, real=_TIMES, estimated=_TIMES),
-    _corrupt_record=T.StringType(),
 )
 
 INDICATOR_COUNTS = T.StructType(

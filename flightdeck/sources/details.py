@@ -1,27 +1,39 @@
 """Parsing of landed flight detail documents.
 
-Each ``flight_details`` row carries one JSON document as text. It is parsed once with
-``from_json`` against a declared schema that includes a corrupt-record field, so a truncated
-document or an HTML error page is told apart from a good one inside the JVM, without a second
-parse. A NULL payload parses to NULL. A NULL or absent parent object simply makes its fields NULL.
+Each ``flight_details`` row carries one JSON document as text. Whether it is a JSON object is decided
+apart from the types of its fields: truncated documents, HTML error pages and text behind the object
+make it unusable, while a field of an unexpected type, or below a NULL or absent parent, is only
+NULL. Epochs may be written as floats.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from flightdeck import schemas
 from flightdeck.functions import effective_airline_code, effective_arrival, manufacturer_of_model
 
-_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
+def _field(document: Column, path: str, kind: T.DataType) -> Column:
+    if isinstance(kind, T.StructType):
+        return F.struct(*[_field(document, f"{path}.{f.name}", f.dataType).alias(f.name) for f in kind.fields])
+    if isinstance(kind, T.LongType):
+        return F.try_variant_get(document, path, "double").try_cast("bigint")
+    return F.try_variant_get(document, path, kind.simpleString())
 
 
 def parsed(details: DataFrame) -> DataFrame:
-    """``details`` plus ``doc`` (the parsed struct) and ``parsable`` (payload is a JSON object)."""
-    doc = F.from_json(F.col("payload"), schemas.DETAIL_PAYLOAD, _PARSE_OPTIONS)
-    return details.withColumn("doc", doc).withColumn(
-        "parsable", F.col("doc").isNotNull() & F.col("doc._corrupt_record").isNull()
+    """``details`` plus ``doc`` (the fields of the declared schema) and ``parsable`` (payload is a JSON object)."""
+    payload = F.btrim(F.col("payload"), F.lit(" \t\r\n"))
+    # As the only element of a list, the object can have no text behind it.
+    listed = F.try_parse_json(F.concat(F.lit("["), payload, F.lit("]")))
+    whole = payload.startswith("{") & payload.endswith("}") & F.try_variant_get("_document", "$[1]", "variant").isNull()
+    read = details.withColumn("_document", listed)
+    return read.select(
+        *details.columns,
+        _field(F.col("_document"), "$[0]", schemas.DETAIL_PAYLOAD).alias("doc"),
+        F.coalesce(F.col("_document").isNotNull() & whole, F.lit(False)).alias("parsable"),
     )
 
 

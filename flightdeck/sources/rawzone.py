@@ -5,9 +5,11 @@ the Europe/Paris calendar date of each poll's ``snapshot_epoch`` (the autumn clo
 applied by the zone rules). Readers filter on ``tech_day`` to prune folders before any file is
 opened.
 
-Landing is idempotent per poll: polls already present under the target days are skipped, so a
-job restarted after a stop lands each poll once, neither lost nor doubled. Spark's file commit
-makes each landing all-or-nothing.
+Below the date, ``content=polled`` holds rows as the feed delivers them and ``content=enriched``
+copies of them with flight times, so that enrichment never doubles a poll for its readers. Each
+landing has a folder of its own, ``landing=<name>``, and a landing whose folder exists is skipped: a
+job restarted after a stop lands its rows once, neither lost nor doubled, and the rest of a poll can
+land later. Spark's file commit makes each landing all-or-nothing.
 """
 
 from __future__ import annotations
@@ -21,8 +23,8 @@ from pyspark.sql import types as T
 from flightdeck import schemas
 from flightdeck.functions import PARIS, epoch_micros, local_date, partition_keys
 from flightdeck.functions.timekeys import utc_wall_clock
-from flightdeck.operators.dimensions import bounded_broadcast
 from flightdeck.operators.polls import newest_epoch, poll
+from flightdeck.sources.paths import if_exists
 
 PARTITION_COLUMNS = ["tech_year", "tech_month", "tech_day"]
 
@@ -58,43 +60,49 @@ def with_partition_keys(df: DataFrame, zone: str = PARIS) -> DataFrame:
     return df.select("*", *[keys[c].alias(c) for c in PARTITION_COLUMNS])
 
 
-def _existing_polls(spark: SparkSession, root: str, days: list) -> DataFrame | None:
-    try:
-        landed = spark.read.schema(RAW_ZONE_SCHEMA).parquet(root)
-    except Exception:  # the zone does not exist yet
-        return None
-    return landed.where(F.col("tech_day").isin(days)).select("snapshot_epoch").distinct()
+CONTENT_COLUMNS = ["content", "landing"]
+_STORED_SCHEMA = T.StructType(
+    list(RAW_ZONE_SCHEMA.fields) + [T.StructField(c, T.StringType()) for c in CONTENT_COLUMNS]
+)
+
+
+def _stored(spark: SparkSession, root: str) -> DataFrame | None:
+    return if_exists(lambda: spark.read.schema(_STORED_SCHEMA).parquet(root))
+
 
+def landing_name(rows: DataFrame) -> str:
+    """A name made of the rows themselves, whatever their order: the same rows give the same name."""
+    part = lambda seed: F.sum(F.xxhash64(F.lit(seed), *rows.columns).cast("decimal(38,0)"))
+    found = rows.agg(F.count(F.lit(1)).alias("n"), part(1).alias("a"), part(2).alias("b")).first()
+    return f"{found['n']}_{int(found['a'] or 0) % (1 << 64):016x}{int(found['b'] or 0) % (1 << 64):016x}"
 
-def land_snapshots(df: DataFrame, root: str, zone: str = PARIS) -> int:
-    """Append polled rows to the raw zone at ``root``; returns the number of polls landed.
 
-    Rows are validated against the declared schema first. Polls already landed under the same
-    days are skipped (the poll list is small: one per feed poll).
+def land_snapshots(
+    df: DataFrame, root: str, zone: str = PARIS, content: str = "polled", landing: str | None = None
+) -> int:
+    """Append rows to the raw zone at ``root``; returns the number of polls they belong to.
+
+    Rows are validated against the declared schema first. A landing that the zone already holds
+    adds nothing and returns 0. It is known by ``landing``, or else by its rows, which takes one
+    more pass over ``df``.
     """
     validate_snapshot_schema(df)
     spark = df.sparkSession
-    rows = with_partition_keys(df.select(*schemas.POSITION_COLUMNS), zone)
-    incoming = rows.select("snapshot_epoch", "tech_day").distinct().collect()
-    if not incoming:
-        return 0
-    days = sorted({r["tech_day"] for r in incoming})
-    existing = _existing_polls(spark, root, days)
-    if existing is not None:
-        rows = rows.join(bounded_broadcast(existing), "snapshot_epoch", "left_anti")
-        landed = {r["snapshot_epoch"] for r in existing.collect()}
-    else:
-        landed = set()
-    new_polls = {r["snapshot_epoch"] for r in incoming} - landed
-    if not new_polls:
+    rows = df.select(*schemas.POSITION_COLUMNS)
+    landing = landing or landing_name(rows)
+    own = (F.col("content") == F.lit(content)) & (F.col("landing") == F.lit(landing))
+    before = _stored(spark, root)
+    if before is not None and not before.where(own).isEmpty():
         return 0
-    rows.write.mode("append").partitionBy(*PARTITION_COLUMNS).parquet(root)
-    return len(new_polls)
+    keyed = with_partition_keys(rows, zone).withColumns({"content": F.lit(content), "landing": F.lit(landing)})
+    keyed.write.mode("append").partitionBy(*PARTITION_COLUMNS, *CONTENT_COLUMNS).parquet(root)
+    return _stored(spark, root).where(own).select("snapshot_epoch").distinct().count()
 
 
-def read_raw_zone(spark: SparkSession, root: str) -> DataFrame:
+def read_raw_zone(spark: SparkSession, root: str, content: str = "polled") -> DataFrame:
     """Read a Parquet raw zone with its declared schema; partition columns come from folders."""
-    return spark.read.schema(RAW_ZONE_SCHEMA).parquet(root)
+    stored = spark.read.schema(_STORED_SCHEMA).parquet(root)
+    return stored.where(F.col("content") == F.lit(content)).select(RAW_ZONE_SCHEMA.fieldNames())
 
 
 # Column order of raw-zone CSV files: poll keys first, then the nineteen feed attributes, then
@@ -135,6 +143,8 @@ def read_snapshot_csv(spark: SparkSession, root: str) -> DataFrame:
             cols.append(F.col(c).cast("double").cast("bigint").alias(c))
         elif c == "ingested_at":
             cols.append(F.to_timestamp_ntz(F.col(c)).alias(c))
+        elif isinstance(types[c], T.IntegerType):  # also written as 90.0
+            cols.append(F.col(c).cast("double").cast("int").alias(c))
         else:
             cols.append(F.col(c).cast(types[c]).alias(c))
     return raw.select(*cols, *PARTITION_COLUMNS)
@@ -202,6 +212,8 @@ def read_stamped_snapshot_csv(spark: SparkSession, root: str, zone: str = PARIS)
             cols.append(utc_wall_clock(F.col("file_modification_time")).alias(c))
         elif c in ("time",):
             cols.append(F.col(c).cast("double").cast("bigint").alias(c))
+        elif isinstance(types[c], T.IntegerType):  # also written as 90.0
+            cols.append(F.col(c).cast("double").cast("int").alias(c))
         else:
             cols.append(F.col(c).cast(types[c]).alias(c))
     return raw.select(*cols, *PARTITION_COLUMNS)

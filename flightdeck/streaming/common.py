@@ -11,6 +11,8 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
 from flightdeck import schemas
+from flightdeck.operators.dimensions import bounded_broadcast
+from flightdeck.sources.paths import if_exists
 
 
 def file_stream(
@@ -55,10 +57,8 @@ _COMMITS = T.StructType([T.StructField(BATCH_COLUMN, T.LongType()), T.StructFiel
 
 
 def _commits(spark: SparkSession, path: str) -> DataFrame:
-    try:
-        return spark.read.schema(_COMMITS).parquet(f"{path}/_commits")
-    except Exception:  # nothing committed yet
-        return spark.createDataFrame([], _COMMITS)
+    found = if_exists(lambda: spark.read.schema(_COMMITS).parquet(f"{path}/_commits"))
+    return spark.createDataFrame([], _COMMITS) if found is None else found
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: Sequence[str] = ()) -> bool:
@@ -94,13 +94,12 @@ def read_batches(spark: SparkSession, path: str, schema: T.StructType, before: i
     names = schema.fieldNames()
     fields = [f for f in schema.fields if f.name not in (BATCH_COLUMN, ATTEMPT_COLUMN)]
     full = T.StructType(fields + list(_COMMITS.fields))
-    try:
-        df = spark.read.schema(full).parquet(path)
-    except Exception:  # nothing landed yet
+    df = if_exists(lambda: spark.read.schema(full).parquet(path))
+    if df is None:
         df = spark.createDataFrame([], full)
     chosen = _commits(spark, path).groupBy(BATCH_COLUMN).agg(F.min(ATTEMPT_COLUMN).alias(ATTEMPT_COLUMN))
     if before is not None:
         df = df.where(F.col(BATCH_COLUMN) < F.lit(before))
         chosen = chosen.where(F.col(BATCH_COLUMN) < F.lit(before))
-    kept = df.join(F.broadcast(chosen), [BATCH_COLUMN, ATTEMPT_COLUMN], "left_semi")
+    kept = df.join(bounded_broadcast(chosen), [BATCH_COLUMN, ATTEMPT_COLUMN], "left_semi")
     return kept.select(*[c for c in names if c != ATTEMPT_COLUMN] + ([] if BATCH_COLUMN in names else [BATCH_COLUMN]))

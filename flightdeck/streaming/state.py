@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from flightdeck import schemas
+from flightdeck.sources.paths import if_exists
 from flightdeck.sources.versions import read_version, write_version
 from flightdeck.streaming.common import BATCH_COLUMN, position_stream, read_batches, run_until_caught_up, write_batch
 
@@ -41,9 +42,8 @@ _BASE_SCHEMA = T.StructType(list(schemas.FLIGHT_POSITIONS.fields) + [T.StructFie
 
 
 def _base(spark: SparkSession, table: str) -> tuple[DataFrame | None, int]:
-    try:
-        base = read_version(spark, f"{table}/{_BASE}", _BASE_SCHEMA)
-    except Exception:  # never compacted
+    base = if_exists(lambda: read_version(spark, f"{table}/{_BASE}", _BASE_SCHEMA))
+    if base is None:  # never compacted
         return None, -1
     through = base.agg(F.max(_THROUGH)).first()[0]
     return (base, -1) if through is None else (base, through)

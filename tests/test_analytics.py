@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import random
 
 from pyspark.sql import functions as F
 
+from flightdeck import schemas
 from flightdeck.operators.spatial import nearest_airports
 from flightdeck.plans import analytics
 from flightdeck.plans.common import AIRPORT_DIMENSION_SQL, dimension
@@ -116,7 +118,19 @@ def test_nearest_airport_west_across_the_date_line(spark):
 
 
 def test_fit_recovers_a_line(spark):
-    # Made-up points on duration = 0.5 + 0.002 * km exactly.
-    df = spark.createDataFrame([(float(x), 0.5 + 0.002 * x) for x in (100, 400, 900, 1600)], "x double, y double")
-    row = df.agg(F.regr_slope("y", "x"), F.regr_intercept("y", "x"), F.regr_r2("y", "x")).first()
-    assert math.isclose(row[0], 0.002) and math.isclose(row[1], 0.5) and math.isclose(row[2], 1.0)
+    # Made-up flights along the equator that take half an hour and 0.002 hours per kilometre.
+    dim = spark.createDataFrame(
+        [(f"A{k:02}", "Africa", 0.0, float(k), "x") for k in range(0, 40, 8)], schemas.AIRPORT_DIMENSION
+    )
+    rows = []
+    for k in range(8, 40, 8):
+        km = 6371.0 * math.radians(k)
+        r = dict.fromkeys(schemas.POSITION_COLUMNS)
+        r.update(snapshot_epoch=1, id=str(k), time=1, ingested_at=dt.datetime(2024, 10, 21), origin_airport_iata="A00",
+                 destination_airport_iata=f"A{k:02}", departure_time=0.0, arrival_time=3600 * (0.5 + 0.002 * km))
+        rows.append(tuple(r[c] for c in schemas.POSITION_COLUMNS))
+    fit = analytics.duration_distance_fit(spark.createDataFrame(rows, schemas.FLIGHT_POSITIONS), dim).collect()
+    assert len(fit) == 1 and fit[0].continent_origin == "Africa"
+    assert math.isclose(fit[0].slope, 0.002, rel_tol=1e-3) and math.isclose(fit[0].intercept, 0.5, abs_tol=0.01)
+
+

@@ -7,11 +7,14 @@ import os
 import tempfile
 
 import pytest
+from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from flightdeck import schemas
-from flightdeck.sources import rawzone
+from flightdeck.sources import details, rawzone, tables
 from flightdeck.sources.airlines import airline_country_map, flatten_directory, read_directory_json
 from flightdeck.sources.landed import read_airports_csv, read_feed_json
+from flightdeck.sources.paths import if_exists
 from flightdeck.sources.sinks import export_indicator, read_indicator, write_indicator
 from tests.helpers import assert_same_rows, spark_rows
 
@@ -48,6 +51,51 @@ def test_landing_is_partitioned_by_paris_day_and_idempotent(spark):
     assert any(p.startswith("tech_year=2024") for p in os.listdir(root))
 
 
+def test_the_rest_of_a_poll_can_land_later(spark, odd_dir):
+    rows = tables.positions(spark, odd_dir)
+    cut = rows.select("ingested_at").distinct().orderBy("ingested_at").take(4)[-1][0]  # within the first poll
+    parts = [rows.where(F.col("ingested_at") <= F.lit(cut)), rows.where(F.col("ingested_at") > F.lit(cut))]
+    root = _scratch() + "/zone"
+    assert all(rawzone.land_snapshots(p, root) > 0 for p in parts)
+    assert [rawzone.land_snapshots(p, root) for p in parts] == [0, 0]
+    back = rawzone.read_raw_zone(spark, root).select(rows.columns)
+    assert back.count() == rows.count() and back.exceptAll(rows).isEmpty()
+    assert rawzone.land_snapshots(parts[0], root, content="enriched") > 0
+    assert rawzone.read_raw_zone(spark, root).count() == rows.count()
+    assert rawzone.read_raw_zone(spark, root, content="enriched").count() == parts[0].count()
+
+
+def test_only_a_missing_path_counts_as_nothing_there(spark):
+    assert if_exists(lambda: spark.read.schema("a int").parquet(_scratch() + "/zone")) is None
+    with pytest.raises(AnalysisException):
+        if_exists(lambda: spark.range(1).select("b"))
+
+
+def test_an_empty_indicator_replaces_the_one_before(spark):
+    path = _scratch() + "/indicator"
+    schema = spark.createDataFrame([], "name string, n int").schema
+    rows = [("", 1), (None, 2), ("two\nlines", 3), (' "quoted", ', 4)]
+    write_indicator(spark.createDataFrame(rows, schema), path)
+    kept = read_indicator(spark, path, schema)
+    assert sorted((tuple(r) for r in kept.collect()), key=lambda r: r[1]) == rows
+    write_indicator(spark.createDataFrame([], schema), path)
+    assert read_indicator(spark, path, schema).isEmpty()
+
+
+def test_documents_are_judged_apart_from_the_types_of_their_fields(spark):
+    # Made-up payloads.
+    payloads = {
+        '{"time":{"real":{"departure":1729500000.0}}}': 1729500000,
+        '{"airline":[], "time":{"real":{"departure":5}}}': 5,
+        ' {"time":null} ': None,
+        '{"a":1}<html>': "rejected", '{"a":1},{"b":2}': "rejected", '{"a":': "rejected", "[1]": "rejected", "": "rejected",
+    }
+    rows = spark.createDataFrame([(p,) for p in payloads], "payload string")
+    found = {r.payload: r.departure if r.parsable else "rejected" for r in details.parsed(rows).select(
+        "payload", "parsable", F.col("doc.time.real.departure").alias("departure")).collect()}
+    assert found == payloads
+
+
 def test_landing_rejects_undeclared_types(spark):
     df = spark.createDataFrame([(1, "x")], "snapshot_epoch int, id string")
     with pytest.raises(rawzone.SchemaMismatch):
