@@ -39,7 +39,7 @@ WORD_BYTES = bytes(0 if b in b" \t\n\x0b\x0c\r" else 1 for b in range(256))
 BAND_RATIO = 1.4
 
 #: Assumed chance that an unrelated set agrees with a given set on one shingle.
-CHANCE = 0.1
+CHANCE = 0.02
 
 #: Rows of (document, set) keys up to which they are broadcast to pick texts for comparison.
 BROADCAST_KEYS = 1_000_000
@@ -209,7 +209,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80, words: int = 5) ->
     low = F.array_max(F.filter(starts, lambda s: s <= F.col("n_shingles")))
     counts = {r["low"]: r["count"] for r in sets.groupBy(low.alias("low")).count().collect()}  # a row per band
     entries = docs.mapInPandas(_entries(words, percent, plan_bands(counts, percent)), "key long, set_id long")
-    entries = settled(entries, "similarity")
+    # Read twice: making the entries again costs less than keeping them, as they can outweigh the texts.
     # Two sets of every entry, picked by a different order in each: the smallest and largest id XOR key.
     ordered = F.col("set_id").bitwiseXOR(F.col("key"))
     shared = entries.groupBy("key").agg(F.min(ordered).alias("one"), F.max(ordered).alias("two")).where("one < two")
@@ -246,9 +246,10 @@ def _unsettled_pairs(met: DataFrame, facts: DataFrame, components: DataFrame, pe
     """
     named = met.join(components.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
         "component", F.coalesce("component", "set_id"))
-    rows = named.join(facts, "set_id").select("key", "set_id", "component", "n_shingles", *SKETCH)
+    rows = named.select("key", "set_id", "component")
     main = rows.groupBy("key").agg(F.min("component").alias("main"), F.max("component").alias("last")).where("main < last")
-    mixed_entries = settled(rows.join(main.select("key", "main"), "key"), "similarity")
+    # Most entries lie within one component; only the others need what is known of their sets.
+    mixed_entries = settled(rows.join(main.select("key", "main"), "key").join(facts, "set_id"), "similarity")
     x, y = mixed_entries.where("component <> main").alias("x"), mixed_entries.alias("y")
     apart = (F.col("x.key") == F.col("y.key")) & (F.col("x.component") != F.col("y.component"))
     return (

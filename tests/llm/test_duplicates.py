@@ -49,7 +49,7 @@ def test_no_documents_have_no_groups(spark):
 
 def test_more_sets_in_a_band_lead_to_larger_parts():
     starts = band_starts(400)
-    few, many = plan_bands({starts[-3]: 10}, 90), plan_bands({starts[-3]: 10**10}, 90)
+    few, many = plan_bands({starts[-3]: 10}, 90), plan_bands({starts[-3]: 10**15}, 90)
     band = next(i for i, b in enumerate(few) if b.low == starts[-3])
     assert isinstance(few[band], Band) and many[band].parts < few[band].parts
     assert many[band].parts + many[band].deep == few[band].parts + few[band].deep
