@@ -11,7 +11,8 @@ by its subset in every part and, in some parts, also by that subset less any one
   entries per set against the unrelated sets that would meet by chance, from the number of sets
   that the band really holds.
 
-Equal sets are joined to one before indexing. Sets that meet are compared exactly, first with two
+Equal sets count as one. Index entries travel as packed arrays, and only those that several sets
+have become rows. Sets that meet are compared exactly, first with two
 partners each; those that then still lie in different components are compared with every set that
 they met outside their own. So no link is lost, while a large group of near copies costs a few
 comparisons per member. Shingles are compared as 64-bit hashes.
@@ -44,6 +45,12 @@ CHANCE = 0.02
 #: Rows of (document, set) keys up to which they are broadcast to pick texts for comparison.
 BROADCAST_KEYS = 1_000_000
 
+#: Index entries that one task looks through, about. A task keeps 17 bytes for each.
+SLICE_ENTRIES = 1_000_000
+
+#: Entries that a task gathers at least before it looks for shared keys among them.
+MERGE_ENTRIES = 250_000
+
 SKETCH = [f"sketch{k}" for k in range(4)]
 
 
@@ -123,7 +130,9 @@ def _sets(words: int):
     return run
 
 
-def _entries(words: int, percent: int, bands: list[Band]):
+def _packed_entries(words: int, percent: int, bands: list[Band], slices: int):
+    """Index entries as two arrays (keys, set ids) for each slice of the key space and batch of texts."""
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             keys, ids, done = [], [], set()
@@ -132,14 +141,65 @@ def _entries(words: int, percent: int, bands: list[Band]):
                 name = int(mixed(np.sum(mixed(s), dtype=np.uint64).reshape(1) + np.uint64(len(s))).view(np.int64)[0])
                 if name not in done:
                     done.add(name)
-                    keys.append(index_entries(s, bands, percent).view(np.int64))
+                    keys.append(index_entries(s, bands, percent))
                     ids.append(np.full(len(keys[-1]), name, np.int64))
-            if keys:
-                yield pd.DataFrame({"key": np.concatenate(keys), "set_id": np.concatenate(ids)})
+            if sum(map(len, keys)):
+                key, owner = np.concatenate(keys), np.concatenate(ids)
+                part = ((key >> np.uint64(32)) * np.uint64(slices) >> np.uint64(32)).astype(np.int32)
+                order = np.argsort(part, kind="stable")
+                present, starts = np.unique(part[order], return_index=True)
+                pack = lambda values: [v.tobytes() for v in np.split(values[order], starts[1:])]
+                yield pd.DataFrame({"slice": present, "keys": pack(key.view(np.int64)), "ids": pack(owner)})
 
     return run
 
 
+class SharedEntries:
+    """Finds the index entries of keys that several sets have, in a stream of entries.
+
+    Only one set of each key is kept, so a key that very many sets have takes no more memory than
+    any other.
+    """
+
+    def __init__(self):
+        self.keys, self.owners, self.told = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, bool)
+
+    def add(self, keys: np.ndarray, ids: np.ndarray) -> pd.DataFrame:
+        """(key, set_id) of the entries now known to be shared and not returned before.
+
+        An entry that comes again in a later call may be returned again.
+        """
+        keys, ids = np.concatenate((self.keys, keys)), np.concatenate((self.owners, ids))
+        order = np.argsort(keys, kind="stable")  # known keys stay ahead of new entries
+        keys, ids = keys[order], ids[order]
+        first = np.concatenate((np.ones(min(1, len(keys)), bool), keys[1:] != keys[:-1]))
+        starts, run = np.flatnonzero(first), np.cumsum(first) - 1
+        other = ids != ids[starts][run]
+        shared = np.zeros(len(starts), bool)
+        shared[run[other]] = True
+        told = np.concatenate((self.told, np.zeros(len(order) - len(self.told), bool)))[order][starts]
+        self.keys, self.owners, self.told = keys[starts], ids[starts], told | shared
+        news = shared & ~told
+        return pd.DataFrame({
+            "key": np.concatenate((self.keys[news], keys[other])),
+            "set_id": np.concatenate((self.owners[news], ids[other])),
+        }).drop_duplicates()
+
+
+def _shared_entries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    known, keys, ids, waiting = SharedEntries(), [], [], 0
+    for batch in batches:
+        for k, i in zip(batch["keys"], batch["ids"]):
+            keys.append(np.frombuffer(k, np.int64))
+            ids.append(np.frombuffer(i, np.int64))
+            waiting += len(keys[-1])
+            if waiting > max(MERGE_ENTRIES, len(known.keys) // 2):  # few merges, also of many entries
+                yield known.add(np.concatenate(keys), np.concatenate(ids))
+                keys, ids, waiting = [], [], 0
+    if keys:
+        yield known.add(np.concatenate(keys), np.concatenate(ids))
+
+
 def _contents(words: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -208,12 +268,19 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80, words: int = 5) ->
     starts = F.array(*[F.lit(s) for s in band_starts(largest)])
     low = F.array_max(F.filter(starts, lambda s: s <= F.col("n_shingles")))
     counts = {r["low"]: r["count"] for r in sets.groupBy(low.alias("low")).count().collect()}  # a row per band
-    entries = docs.mapInPandas(_entries(words, percent, plan_bands(counts, percent)), "key long, set_id long")
-    # Read twice: making the entries again costs less than keeping them, as they can outweigh the texts.
+    bands = plan_bands(counts, percent)
+    # A set has an entry for each part of its own band, and maybe of the next.
+    expected = sum(counts.get(b.low, 0) * (b.parts + after.parts) for b, after in zip(bands, [*bands[1:], bands[-1]]))
+    slices = max(8, math.ceil(expected / SLICE_ENTRIES))
+    # Nearly all entries belong to one set alone. They cross the network once, packed, and end there.
+    packed = docs.mapInPandas(_packed_entries(words, percent, bands, slices), "slice int, keys binary, ids binary")
+    entries = settled(
+        packed.repartitionById(slices, F.col("slice")).mapInPandas(_shared_entries, "key long, set_id long"), "similarity"
+    )
     # Two sets of every entry, picked by a different order in each: the smallest and largest id XOR key.
     ordered = F.col("set_id").bitwiseXOR(F.col("key"))
-    shared = entries.groupBy("key").agg(F.min(ordered).alias("one"), F.max(ordered).alias("two")).where("one < two")
-    met = settled(entries.join(shared, "key").distinct(), "similarity")
+    shared = entries.groupBy("key").agg(F.min(ordered).alias("one"), F.max(ordered).alias("two"))
+    met = settled(entries.join(shared, "key"), "similarity")
     partner = F.explode(F.array(F.col("one").bitwiseXOR(F.col("key")), F.col("two").bitwiseXOR(F.col("key"))))
     offers = met.select(F.col("set_id").alias("a"), partner.alias("b")).where("a <> b").distinct()
     facts = sets.select("set_id", "n_shingles", *SKETCH)

@@ -10,7 +10,7 @@ import pytest
 from flightdeck.llm.components import connected_components
 from flightdeck.llm.decontamination import covered_words, find_leaks, without_leaks
 from flightdeck.llm.line_dedup import drop_repeated_lines
-from flightdeck.llm.similarity_join import Band, band_starts, near_duplicate_groups, plan_bands
+from flightdeck.llm.similarity_join import Band, SharedEntries, band_starts, near_duplicate_groups, plan_bands
 from tests.llm.helpers import ODD_TEXTS, documents, sentences
 
 
@@ -55,6 +55,18 @@ def test_more_sets_in_a_band_lead_to_larger_parts():
     assert many[band].parts + many[band].deep == few[band].parts + few[band].deep
 
 
+def test_shared_entries_of_a_stream_are_all_found():
+    r = np.random.default_rng(6)
+    keys = np.where(r.random(4000) < 0.3, 7, r.integers(-3000, 3000, 4000))  # one key holds a third of the entries
+    ids = r.integers(0, 50, 4000)
+    known, found = SharedEntries(), set()
+    for part in np.split(np.arange(4000), [0, 1, 40, 1500, 1501, 3000]):
+        found |= set(known.add(keys[part], ids[part]).itertuples(index=False, name=None))
+    owners = {k: set(ids[keys == k].tolist()) for k in set(keys.tolist())}
+    assert found == {(k, i) for k, held in owners.items() if len(held) > 1 for i in held}
+    assert len(known.keys) == len(owners)
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 100 + i) for i in range(1, 30)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
