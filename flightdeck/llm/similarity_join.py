@@ -7,6 +7,8 @@ by its subset in every part and, in some parts, also by that subset less any one
 
 * With ``parts`` parts, of which ``deep`` also have the subsets less one shingle, two sets that
   differ in fewer than ``parts + deep`` shingles always meet in an index entry.
+* Unrelated sets also agree on parts that hold nothing of either. A set with more filled parts than
+  differences could spoil must agree on a filled one, so it has no entries without shingles.
 * Sets are banded by size, and each band has its own numbers. They are chosen by cost: index
   entries per set against the unrelated sets that would meet by chance, from the number of sets
   that the band really holds.
@@ -85,9 +87,11 @@ def plan_bands(sizes: dict[int, int], percent: int) -> list[Band]:
         if need == 1:  # only equal sets are similar
             bands.append(Band(low, high, 0, 0))
             continue
-        cost = lambda parts: parts + (need - parts) * low / parts + sizes.get(low, 0) * parts * CHANCE ** (low / parts)
-        parts = min(range((need + 1) // 2, need + 1), key=cost)
-        bands.append(Band(low, high, parts, need - parts))
+        bare = need * math.exp(-low / need)  # parts that hold no shingle of the smallest set, about
+        total = need + math.ceil(bare + 3 * math.sqrt(bare))
+        cost = lambda parts: parts + (total - parts) * low / parts + sizes.get(low, 0) * parts * CHANCE ** (low / parts)
+        parts = min(range((total + 1) // 2, total + 1), key=cost)
+        bands.append(Band(low, high, parts, total - parts))
     return bands
 
 
@@ -110,8 +114,14 @@ def index_entries(shingles: np.ndarray, bands: list[Band], percent: int) -> np.n
         sums = np.zeros(band.parts, np.uint64)
         np.add.at(sums, part, spread)
         sums += salt
+        held = np.bincount(part, minlength=band.parts)
         inside = part < band.deep
-        keys += [mixed(sums), mixed(sums[part[inside]] - spread[inside])]
+        whole, less = mixed(sums), mixed(sums[part[inside]] - spread[inside])
+        # As many differences as it takes to spoil every entry that holds a shingle.
+        spoilt_by = np.count_nonzero(held) + np.count_nonzero(held[: band.deep] > 1)
+        if spoilt_by > most_differences(band.high, percent):
+            whole, less = whole[held > 0], less[held[part[inside]] > 1]
+        keys += [whole, less]
     return np.concatenate(keys) if keys else np.empty(0, np.uint64)
 
 
