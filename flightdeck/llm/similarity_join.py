@@ -125,17 +125,36 @@ def index_entries(shingles: np.ndarray, bands: list[Band], percent: int) -> np.n
     return np.concatenate(keys) if keys else np.empty(0, np.uint64)
 
 
+def parities(shingles: np.ndarray, bits: int) -> np.ndarray:
+    """Whether the number of shingles is odd, for each hash value modulo ``bits`` (a power of two)."""
+    flips = np.bincount((shingles & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(flips.astype(np.uint8))
+
+
+def fine_sketch(shingles: np.ndarray) -> bytes:
+    """Parities with a bit for every one or two shingles, so that they tell sets of any size apart."""
+    return parities(shingles, 1 << max(8, (len(shingles) // 2).bit_length())).tobytes()
+
+
+def least_differences(a: bytes, b: bytes) -> int:
+    """In how many shingles two sets differ at least, from their fine sketches."""
+    if len(a) < len(b):
+        a, b = b, a
+    while len(a) > len(b):  # parities modulo half as many bits
+        half = len(a) // 2
+        a = (int.from_bytes(a[:half]) ^ int.from_bytes(a[half:])).to_bytes(half)
+    return (int.from_bytes(a) ^ int.from_bytes(b)).bit_count()
+
+
 def _sets(words: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
             for doc, text in zip(batch["doc_id"], batch["text"]):
                 s = shingle_set(text, words)
-                flips = np.bincount((s & np.uint64(255)).astype(np.int64), minlength=256) & 1
-                sketch = np.packbits(flips.astype(np.uint8)).view(np.int64)
                 name = mixed(np.sum(mixed(s), dtype=np.uint64).reshape(1) + np.uint64(len(s))).view(np.int64)[0]
-                rows.append((doc, len(s), name, *sketch))
-            yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "set_id", *SKETCH])
+                rows.append((doc, len(s), name, fine_sketch(s), *parities(s, 256).view(np.int64)))
+            yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "set_id", "fine", *SKETCH])
 
     return run
 
@@ -245,6 +264,19 @@ def _may_be_similar(a: str, b: str, percent: int) -> Column:
     )
 
 
+def _close(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``pairs`` (a, b: set ids) without those whose fine sketches rule out the threshold."""
+
+    @F.pandas_udf("int")
+    def differences(a: pd.Series, b: pd.Series) -> pd.Series:
+        return pd.Series([least_differences(x, y) for x, y in zip(a, b)], dtype="int32")
+
+    side = lambda end: sets.select(F.col("set_id").alias(end), F.col("n_shingles").alias(f"n_{end}"), F.col("fine").alias(f"fine_{end}"))
+    known = pairs.join(side("a"), "a").join(side("b"), "b")
+    enough = differences("fine_a", "fine_b") * (100 + percent) <= (F.col("n_a") + F.col("n_b")) * (100 - percent)
+    return known.where(enough).select("a", "b")
+
+
 def _verified(pairs: DataFrame, docs: DataFrame, sets: DataFrame, words: int, percent: int) -> DataFrame:
     """Those of ``pairs`` (a, b: set ids) whose sets are similar enough."""
     pairs = settled(pairs, "similarity")
@@ -268,10 +300,10 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80, words: int = 5) ->
     doc_id count as documents of that name.
     """
     docs = docs.select("doc_id", "text")
-    schema = "doc_id long, n_shingles long, set_id long, " + ", ".join(f"{s} long" for s in SKETCH)
+    schema = "doc_id long, n_shingles long, set_id long, fine binary, " + ", ".join(f"{s} long" for s in SKETCH)
     members = settled(docs.mapInPandas(_sets(words), schema), "similarity")
     sets = settled(
-        members.where("n_shingles > 0").groupBy("set_id", "n_shingles", *SKETCH).agg(F.min("doc_id").alias("first_doc")),
+        members.where("n_shingles > 0").groupBy("set_id", "n_shingles", "fine", *SKETCH).agg(F.min("doc_id").alias("first_doc")),
         "similarity",
     )
     largest = sets.agg(F.max("n_shingles")).first()[0] or 0
@@ -294,17 +326,21 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80, words: int = 5) ->
     partner = F.explode(F.array(F.col("one").bitwiseXOR(F.col("key")), F.col("two").bitwiseXOR(F.col("key"))))
     offers = met.select(F.col("set_id").alias("a"), partner.alias("b")).where("a <> b").distinct()
     facts = sets.select("set_id", "n_shingles", *SKETCH)
-    likely = (
+    possible = (
         offers.join(facts.alias("x"), F.col("a") == F.col("x.set_id"))
         .join(facts.alias("y"), F.col("b") == F.col("y.set_id"))
-        .where(_may_be_similar("x", "y", percent))
+        .where(_may_be_similar("x", "y", percent)).select("a", "b")
+    )
+    likely = settled(
+        _close(possible, sets, percent)
         .groupBy("a").agg(F.min("b").alias("one"), F.max("b").alias("two"))
         .select("a", F.explode(F.array_distinct(F.array("one", "two"))).alias("b"))
-        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(),
+        "similarity",
     )
     links = _verified(likely, docs, sets, words, percent)
-    rest = _verified(_unsettled_pairs(met, facts, connected_components(links), percent).join(likely, ["a", "b"], "left_anti"),
-                     docs, sets, words, percent)
+    apart = _unsettled_pairs(met, facts, connected_components(links), percent).join(likely, ["a", "b"], "left_anti")
+    rest = _verified(_close(apart, sets, percent), docs, sets, words, percent)
     components = connected_components(links.union(rest))
     named = sets.join(components.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
         "component", F.coalesce("component", "set_id"))

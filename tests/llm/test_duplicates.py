@@ -10,7 +10,15 @@ import pytest
 from flightdeck.llm.components import connected_components
 from flightdeck.llm.decontamination import covered_words, find_leaks, without_leaks
 from flightdeck.llm.line_dedup import drop_repeated_lines
-from flightdeck.llm.similarity_join import Band, SharedEntries, band_starts, near_duplicate_groups, plan_bands
+from flightdeck.llm.similarity_join import (
+    Band,
+    SharedEntries,
+    band_starts,
+    fine_sketch,
+    least_differences,
+    near_duplicate_groups,
+    plan_bands,
+)
 from tests.llm.helpers import ODD_TEXTS, documents, sentences
 
 
@@ -67,6 +75,15 @@ def test_shared_entries_of_a_stream_are_all_found():
     assert len(known.keys) == len(owners)
 
 
+def test_sketches_never_overstate_how_far_sets_differ():
+    r = np.random.default_rng(9)
+    for size, other in [(1, 2), (300, 290), (1000, 1100), (5000, 4000)]:
+        a = r.integers(0, 2**63, size).astype(np.uint64)
+        b = np.concatenate((a[: size // 2], r.integers(0, 2**63, other - size // 2).astype(np.uint64)))
+        assert 0 < least_differences(fine_sketch(a), fine_sketch(b)) <= len(np.setxor1d(a, b))
+        assert least_differences(fine_sketch(a), fine_sketch(a)) == 0
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 100 + i) for i in range(1, 30)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
