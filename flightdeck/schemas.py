@@ -43,6 +43,11 @@ FLIGHT_POSITIONS = T.StructType(
 
 POSITION_COLUMNS = FLIGHT_POSITIONS.fieldNames()
 
+# The feed of a followed fleet carries no flight times.
+FLEET_POSITIONS = T.StructType(
+    [f for f in FLIGHT_POSITIONS.fields if f.name not in ("departure_time", "arrival_time")]
+)
+
 FLIGHT_DETAILS = T.StructType(
     [
         T.StructField("snapshot_epoch", T.LongType()),

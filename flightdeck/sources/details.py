@@ -23,17 +23,29 @@ def _field(document: Column, path: str, kind: T.DataType) -> Column:
     return F.try_variant_get(document, path, kind.simpleString())
 
 
-def parsed(details: DataFrame) -> DataFrame:
-    """``details`` plus ``doc`` (the fields of the declared schema) and ``parsable`` (payload is a JSON object)."""
+def _read(details: DataFrame) -> DataFrame:
+    """``details`` plus ``_document`` (a list with the payload as its element) and ``parsable``."""
     payload = F.btrim(F.col("payload"), F.lit(" \t\r\n"))
     # As the only element of a list, the object can have no text behind it.
     listed = F.try_parse_json(F.concat(F.lit("["), payload, F.lit("]")))
     whole = payload.startswith("{") & payload.endswith("}") & F.try_variant_get("_document", "$[1]", "variant").isNull()
     read = details.withColumn("_document", listed)
-    return read.select(
-        *details.columns,
-        _field(F.col("_document"), "$[0]", schemas.DETAIL_PAYLOAD).alias("doc"),
-        F.coalesce(F.col("_document").isNotNull() & whole, F.lit(False)).alias("parsable"),
+    return read.withColumn("parsable", F.coalesce(F.col("_document").isNotNull() & whole, F.lit(False)))
+
+
+def parsed(details: DataFrame) -> DataFrame:
+    """``details`` plus ``doc`` (the fields of the declared schema) and ``parsable`` (payload is a JSON object)."""
+    doc = _field(F.col("_document"), "$[0]", schemas.DETAIL_PAYLOAD)
+    return _read(details).select(*details.columns, doc.alias("doc"), "parsable")
+
+
+def trail_points(details: DataFrame) -> DataFrame:
+    """(id, time, latitude, longitude) of every trail entry of every parsable document."""
+    trail = F.try_variant_get("_document", "$[0].trail", "array<variant>")
+    entries = _read(details).where("parsable").select("id", F.explode(trail).alias("entry"))
+    value = lambda name: F.try_variant_get("entry", f"$.{name}", "double")
+    return entries.select(
+        "id", value("ts").try_cast("bigint").alias("time"), value("lat").alias("latitude"), value("lng").alias("longitude")
     )
 
 

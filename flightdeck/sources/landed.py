@@ -4,7 +4,7 @@
   (and, for enriched polls, departure_time and arrival_time). The poll time is either a
   ``snapshot_epoch`` field of each record or given by the caller for the whole file set.
 * The airport file: headerless CSV with fourteen columns, where a missing value is the text
-  ``\\N``. Text columns keep that text (the dimension filters it), numeric columns read it as NULL.
+  ``\\N`` or empty.
 """
 
 from __future__ import annotations
@@ -26,6 +26,23 @@ _FEED_JSON = T.StructType(
 )
 
 
+def read_feed_landings(spark: SparkSession, root: str) -> DataFrame:
+    """Snapshot rows of every landing below ``root``, with the name of their ``landing``.
+
+    A landing is a folder ``landing=<poll epoch>_<anything>`` of JSON records that do not tell the
+    poll time themselves. Absent attributes and empty text are NULL.
+    """
+    schema = T.StructType([*_FEED_JSON.fields[1:], T.StructField("landing", T.StringType())])
+    raw = spark.read.schema(schema).json(root).select("*", "_metadata.file_modification_time")
+    values = {
+        f.name: F.nullif(F.col(f.name), F.lit("")) if isinstance(f.dataType, T.StringType) else F.col(f.name)
+        for f in _FEED_JSON.fields[1:]
+    }
+    values["snapshot_epoch"] = F.substring_index("landing", "_", 1).cast("bigint")
+    values["ingested_at"] = utc_wall_clock(F.col("file_modification_time"))
+    return raw.select(*[values[c].alias(c) for c in schemas.POSITION_COLUMNS], "landing")
+
+
 def read_feed_json(
     spark: SparkSession,
     path: str,
@@ -51,14 +68,16 @@ def read_feed_json(
 _AIRPORT_TEXT = T.StructType([T.StructField(f.name, T.StringType()) for f in schemas.AIRPORTS_RAW.fields])
 
 
-def read_airports_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The headerless fourteen-column airport file with the declared airport schema."""
-    raw = spark.read.schema(_AIRPORT_TEXT).option("header", "false").option("quote", '"').csv(path)
-    cols = []
-    for f in schemas.AIRPORTS_RAW.fields:
-        c = F.col(f.name)
-        if isinstance(f.dataType, T.StringType):
-            cols.append(c.alias(f.name))
-        else:
-            cols.append(F.when(c == F.lit(MISSING_CODE), F.lit(None)).otherwise(c).cast(f.dataType).alias(f.name))
-    return raw.select(*cols)
+def read_airports_csv(spark: SparkSession, path: str, escape: str = "\\") -> DataFrame:
+    """The headerless fourteen-column airport file with the declared airport schema.
+
+    ``\\N`` and empty text are NULL in every column; quoted text keeps its commas, line breaks and
+    outer spaces. ``escape`` stands before a quote within text.
+    """
+    raw = (
+        spark.read.schema(_AIRPORT_TEXT)
+        .options(header="false", quote='"', escape=escape, multiLine="true")
+        .csv(path)
+    )
+    known = lambda name: F.when(~F.col(name).isin(MISSING_CODE, ""), F.col(name))
+    return raw.select(*[known(f.name).cast(f.dataType).alias(f.name) for f in schemas.AIRPORTS_RAW.fields])

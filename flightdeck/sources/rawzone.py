@@ -15,6 +15,8 @@ land later. Spark's file commit makes each landing all-or-nothing.
 from __future__ import annotations
 
 import datetime as _dt
+import re
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +25,7 @@ from pyspark.sql import types as T
 from flightdeck import schemas
 from flightdeck.functions import PARIS, epoch_micros, local_date, partition_keys
 from flightdeck.functions.timekeys import utc_wall_clock
+from flightdeck.operators.dimensions import bounded_broadcast
 from flightdeck.operators.polls import newest_epoch, poll
 from flightdeck.sources.paths import if_exists
 
@@ -99,6 +102,18 @@ def land_snapshots(
     return _stored(spark, root).where(own).select("snapshot_epoch").distinct().count()
 
 
+def land_feed(rows: DataFrame, root: str, zone: str = PARIS) -> None:
+    """Append the rows of many named landings (column ``landing``) that the zone does not hold yet."""
+    validate_snapshot_schema(rows)
+    before = _stored(rows.sparkSession, root)
+    if before is not None:
+        landed = before.where("content = 'polled'").select("landing").distinct()
+        rows = rows.join(bounded_broadcast(landed), "landing", "left_anti")
+    keyed = with_partition_keys(rows.select(*schemas.POSITION_COLUMNS, "landing"), zone)
+    (keyed.withColumn("content", F.lit("polled"))
+     .write.mode("append").partitionBy(*PARTITION_COLUMNS, *CONTENT_COLUMNS).parquet(root))
+
+
 def read_raw_zone(spark: SparkSession, root: str, content: str = "polled") -> DataFrame:
     """Read a Parquet raw zone with its declared schema; partition columns come from folders."""
     stored = spark.read.schema(_STORED_SCHEMA).parquet(root)
@@ -217,3 +232,38 @@ def read_stamped_snapshot_csv(spark: SparkSession, root: str, zone: str = PARIS)
         else:
             cols.append(F.col(c).cast(types[c]).alias(c))
     return raw.select(*cols, *PARTITION_COLUMNS)
+
+
+# A snapshot file, or the folder that holds its parts.
+_SNAPSHOT_FILE = re.compile(r"flights_(?:details_)?(\d{8}_\d{6})\.csv")
+
+
+def latest_snapshot_file(spark: SparkSession, root: str, day: _dt.date | None = None) -> DataFrame:
+    """All rows of the newest snapshot file of ``day``, with the ``stamp`` of its name.
+
+    Only names decide, so a file that landed late never hides a newer poll; files are listed, and
+    only the newest is read. Plain and enriched files (``flights_<stamp>.csv`` and
+    ``flights_details_<stamp>.csv``) of the same stamp count together. Columns go by header name.
+    The day defaults to the latest one with a file; a day without files raises LookupError.
+    """
+    files = spark.read.option("recursiveFileLookup", "true").text(root).inputFiles()
+    named = [(found[1], found[0], file) for file in files if (found := _SNAPSHOT_FILE.search(file))]
+    stamp = max((s for s, _, _ in named if day is None or s.startswith(f"{day:%Y%m%d}")), default=None)
+    if stamp is None:
+        raise LookupError(f"no snapshot file {'at all' if day is None else f'on {day}'}")
+    parts: dict[str, list[str]] = {}
+    for s, name, file in named:
+        if s == stamp:
+            parts.setdefault(name, []).append(file)
+    return reduce(DataFrame.unionByName, [_snapshot_file(spark, p, stamp) for p in parts.values()])
+
+
+def _snapshot_file(spark: SparkSession, parts: list[str], stamp: str) -> DataFrame:
+    raw = spark.read.option("header", "true").csv(parts)
+    columns = [F.lit(stamp).alias("stamp")]
+    for field in [*schemas.FEED_FIELDS, *schemas.FLIGHT_TIME_FIELDS]:
+        text = F.nullif(F.col(field.name), F.lit("")) if field.name in raw.columns else F.lit(None).cast("string")
+        kind = T.LongType() if field in schemas.FLIGHT_TIME_FIELDS else field.dataType
+        whole = isinstance(kind, (T.IntegerType, T.LongType))  # also written as 90.0
+        columns.append((text.cast("double") if whole else text).cast(kind).alias(field.name))
+    return raw.select(*columns)

@@ -1,4 +1,4 @@
-"""Typed readers of the five input tables.
+"""Typed readers of the input tables.
 
 A data folder holds one Parquet table per name (``<folder>/<name>.parquet``). Each reader passes
 the declared schema, so scans project and push filters down without inference, and a table whose
@@ -14,6 +14,8 @@ from flightdeck import schemas
 TABLE_SCHEMAS = {
     "flight_positions": schemas.FLIGHT_POSITIONS,
     "flight_details": schemas.FLIGHT_DETAILS,
+    "fleet_positions": schemas.FLEET_POSITIONS,
+    "fleet_details": schemas.FLIGHT_DETAILS,
     "airports_raw": schemas.AIRPORTS_RAW,
     "airlines": schemas.AIRLINES,
     "country_continents": schemas.COUNTRY_CONTINENTS,
@@ -37,6 +39,14 @@ def details(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "flight_details")
 
 
+def fleet_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "fleet_positions")
+
+
+def fleet_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "fleet_details")
+
+
 def airports_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "airports_raw")
 

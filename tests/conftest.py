@@ -12,7 +12,10 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["flight_positions", "flight_details", "airports_raw", "airlines", "country_continents"]
+TABLES = [
+    "flight_positions", "flight_details", "fleet_positions", "fleet_details",
+    "airports_raw", "airlines", "country_continents",
+]
 
 
 def data_root() -> str:

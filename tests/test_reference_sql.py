@@ -5,7 +5,19 @@ from __future__ import annotations
 
 import pytest
 
-from flightdeck.plans import analytics, directory, documents, history, indicators, network, quality, refresh
+from flightdeck.plans import (
+    analytics,
+    carriers,
+    directory,
+    documents,
+    history,
+    indicators,
+    network,
+    quality,
+    refresh,
+    rotations,
+    tracks,
+)
 from tests.conftest import duck
 from tests.helpers import assert_same_rows, spark_rows
 
@@ -77,6 +89,11 @@ CASES = [
     (documents.run_airline_on_time_ranking, documents.AIRLINE_ON_TIME_RANKING_SQL),
     (history.run_poll_coverage_gaps, history.POLL_COVERAGE_GAPS_SQL),
     (documents.run_route_punctuality_trend, documents.ROUTE_PUNCTUALITY_TREND_SQL),
+    (rotations.run_aircraft_turnarounds, rotations.AIRCRAFT_TURNAROUNDS_SQL),
+    (rotations.run_knock_on_delays, rotations.KNOCK_ON_DELAYS_SQL),
+    (carriers.run_airline_exclusive_routes, carriers.AIRLINE_EXCLUSIVE_ROUTES_SQL),
+    (carriers.run_airline_identity_map, carriers.AIRLINE_IDENTITY_MAP_SQL),
+    (tracks.run_flown_tracks, tracks.FLOWN_TRACKS_SQL),
 ]
 
 # On the copy with repeated keys, rows tied on every ordering column may differ elsewhere, and

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from flightdeck import schemas
 from flightdeck.sources import details, rawzone, tables
 from flightdeck.sources.airlines import airline_country_map, flatten_directory, read_directory_json
-from flightdeck.sources.landed import read_airports_csv, read_feed_json
+from flightdeck.sources.landed import read_airports_csv, read_feed_json, read_feed_landings
 from flightdeck.sources.paths import if_exists
 from flightdeck.sources.sinks import export_indicator, read_indicator, write_indicator
 from tests.helpers import assert_same_rows, spark_rows
@@ -202,7 +202,7 @@ def test_feed_json_records(spark):
     assert read_feed_json(spark, f"{folder}/poll.json").schema == schemas.FLIGHT_POSITIONS
 
 
-def test_airport_csv_keeps_missing_codes_as_text(spark):
+def test_airport_csv_reads_missing_values_as_null(spark):
     folder = _scratch()
     # Made-up airport lines in the fourteen-column layout.
     with open(f"{folder}/airports.dat", "w") as fh:
@@ -210,8 +210,61 @@ def test_airport_csv_keeps_missing_codes_as_text(spark):
         fh.write('2,"Beta, Strip","City","Utopia",\\N,"XBBB",-5.0,30.0,5,\\N,"U",\\N,"airport","OurAirports"\n')
     rows = sorted(read_airports_csv(spark, f"{folder}/airports.dat").collect(), key=lambda r: r.airport_id)
     assert rows[0].iata == "AAA" and rows[0].latitude == 10.5 and rows[0].timezone == 1.0
-    assert rows[1].name == "Beta, Strip" and rows[1].iata == "\\N" and rows[1].timezone is None
-    assert rows[1].tz_database_time_zone == "\\N"
+    assert rows[1].name == "Beta, Strip" and rows[1].iata is None and rows[1].timezone is None
+    assert rows[1].tz_database_time_zone is None
+
+
+def test_airport_csv_keeps_any_text(spark):
+    folder = _scratch()
+    names = [' Outer "quoted" ', "Two\nlines, and a comma", "Ends in a quote\"", "\u00c9t\u00e9", "Carriage\r\nreturn"]
+    for escape in ("\\", '"'):
+        with open(f"{folder}/airports.dat", "w", newline="") as fh:  # made-up airports
+            for n, name in enumerate(names):
+                text = name.replace('"', escape + '"')
+                fh.write(f'{n},"{text}","","Utopia","AAA",\\N,1.5,2.5,0,1,"E",\\N,"airport","x"\n')
+        rows = sorted(read_airports_csv(spark, f"{folder}/airports.dat", escape).collect(), key=lambda r: r.airport_id)
+        assert [r.name for r in rows] == names and {r.city for r in rows} == {None}
+
+
+def _snapshot_file(folder, name, header, *lines):
+    os.makedirs(folder, exist_ok=True)
+    with open(f"{folder}/{name}", "w") as fh:
+        fh.write("\n".join([header, *lines]) + "\n")
+
+
+def test_latest_snapshot_file_goes_by_name_and_header(spark):
+    root = _scratch()
+    # Made-up snapshot files; the newest poll was written first.
+    _snapshot_file(f"{root}/a", "flights_20241021_100000.csv", "destination_airport_iata,id,origin_airport_iata,heading",
+                   "BBB,1,AAA,90.0", 'BBB,2,"",')
+    _snapshot_file(f"{root}/a", "flights_details_20241021_100000.csv", "id,arrival_time", "3,1729500000.0")
+    _snapshot_file(f"{root}/a", "flights_details_20241021_080000.csv", "id", "4")
+    _snapshot_file(f"{root}/b", "flights_20241020_235959.csv", "id", "5")
+    rows = sorted(rawzone.latest_snapshot_file(spark, root).collect(), key=lambda r: r.id)
+    assert [(r.stamp, r.id, r.origin_airport_iata, r.destination_airport_iata, r.heading, r.arrival_time) for r in rows] == [
+        ("20241021_100000", "1", "AAA", "BBB", 90, None),
+        ("20241021_100000", "2", None, "BBB", None, None),
+        ("20241021_100000", "3", None, None, None, 1729500000),
+    ]
+    assert [r.id for r in rawzone.latest_snapshot_file(spark, root, dt.date(2024, 10, 20)).collect()] == ["5"]
+    with pytest.raises(LookupError):
+        rawzone.latest_snapshot_file(spark, root, dt.date(2024, 10, 22))
+
+
+def test_feed_landings_are_stored_once_each(spark):
+    feed, zone = _scratch(), f"{_scratch()}/zone"
+
+    def land(name, *ids):
+        os.makedirs(f"{feed}/landing={name}")
+        with open(f"{feed}/landing={name}/part.json", "w") as fh:  # made-up feed records
+            fh.writelines(f'{{"id": "{i}", "callsign": "", "on_ground": 1}}\n' for i in ids)
+        for _ in range(2):
+            rawzone.land_feed(read_feed_landings(spark, feed), zone)
+        return sorted((r.snapshot_epoch, r.id, r.callsign) for r in rawzone.read_raw_zone(spark, zone).collect())
+
+    first = [(1729500000, "a", None), (1729500000, "a", None), (1729500000, "b", None)]
+    assert land("1729500000_2024-10-21", "a", "a", "b") == first
+    assert land("1729500000_2024-10-22", "a") == sorted([*first, (1729500000, "a", None)])
 
 
 def test_directory_as_one_json_array(spark):
