@@ -7,7 +7,7 @@ import tempfile
 import time
 
 from flightdeck import schemas
-from flightdeck.streaming import dedup, state, windows
+from flightdeck.streaming import dedup, events, state, windows
 
 
 def _row(epoch, fid, ingested, airline="AA", on_ground=0, altitude=1000):
@@ -102,3 +102,22 @@ def test_batch_writes_are_once_only_and_ignore_uncommitted_attempts(spark):
     rows = sorted((r.k, r.v, r.batch_id) for r in read_batches(spark, root, schema).collect())
     assert rows == [("a", 1, 0), ("b", 2, 1)]
     assert [(r.k, r.v) for r in read_batches(spark, root, schema, before=1).collect()] == [("a", 1)]
+
+
+def test_late_polls_correct_flight_events(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    landing = f"{root}/landing"
+
+    def land(*rows):
+        _land(spark, landing, [_row(epoch, fid, _t(0), on_ground=ground) for epoch, fid, ground in rows])
+        for _ in range(2):  # the second run finds nothing new
+            events.stream_flight_events(spark, landing, f"{root}/events", f"{root}/ck")
+        found = events.read_flight_events(spark, f"{root}/events").collect()
+        return sorted((r.id, r.event, r.seen_before, r.seen_after) for r in found)
+
+    takeoff = ("a", "takeoff", 100, 300)
+    assert land((100, "a", 1), (300, "a", 0), (100, "b", None), (300, "b", 0)) == [takeoff]
+    # A poll between the two moves the take-off; another flight lands.
+    assert land((200, "a", 0), (400, "b", 1)) == [("a", "takeoff", 100, 200), ("b", "landing", 300, 400)]
+    # The first poll turns out to have seen the flight in the air as well: it never took off.
+    assert land((100, "a", 0)) == [("b", "landing", 300, 400)]
