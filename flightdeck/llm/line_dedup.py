@@ -1,19 +1,18 @@
 """Removal of passages of whole lines that an earlier document, or the same one, already holds.
 
-Lines are hashed, and winnowing picks which hashes represent a document: of every window of
-consecutive lines, the one with the smallest hash. Two texts that share a whole window pick the
-same line from it, so no shared window can be missed. A window ends when it holds
-``window_lines`` lines or ``window_chars`` characters, so that one long line is a window by itself
-and a lone short line is none.
-
-Each picked line is matched with the earliest place that has it. Matches of two documents at the
-same distance form one alignment; along it, equal lines are joined to runs, which extends every
-match in both directions. A run that contains a window is removed from the later place.
+A passage is a stretch of lines, not all blank, that holds ``window_lines`` lines or ``window_chars``
+characters, so that one long line is a passage by itself and a lone short line is none. Each can be
+put together from windows: passages that two shorter ones do not cover.
+
+Lines are hashed, and winnowing picks the one with the smallest hash from every window. Equal
+windows pick the same line, so only windows whose picked line is picked elsewhere too can repeat.
+Of these, the hash of all lines together is compared, and every place of a window but the earliest
+is removed.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightdeck.llm.common import read_table, settled
@@ -26,26 +25,54 @@ def _lines(text: Column) -> Column:
     return F.split(F.coalesce(text, F.lit("")), "\n")
 
 
-def _picked(window_lines: int, window_chars: int) -> Column:
-    """Line numbers with the smallest hash of some whole window; blank lines are never picked."""
-
-    def pick(first: Column, i: Column) -> Column:
-        chars, inside = first["chars"] * 0, []
-        for k in range(window_lines):
-            line = F.get("lines", i + k)
-            open_and_filled = (chars < window_chars) & (line["chars"] > 0)
-            inside.append(F.when(open_and_filled, F.struct(line["hash"].alias("hash"), (i + k).alias("at"))))
-            chars = chars + F.coalesce(line["chars"], F.lit(0))
-        whole = (chars >= window_chars) | (i + window_lines <= F.size("lines"))
-        return F.when(whole, F.least(*inside)["at"])
-
-    return F.array_distinct(F.filter(F.transform("lines", pick), lambda at: at.isNotNull()))
+def _windows(hashed: DataFrame, window_lines: int, window_chars: int) -> DataFrame:
+    """(doc_id, text_hash, first_line, last_line, hash, picked) of every window; ``picked`` has a line's hash and number."""
+    ahead = [f"ahead_{k}" for k in range(window_lines)]
+    rows = hashed.select("*", *[F.slice("lines", k + 1, F.size("lines")).alias(name) for k, name in enumerate(ahead)])
+    rows = rows.select(*DOCUMENT, F.posexplode(F.arrays_zip(*ahead)).alias("first_line", "line"))
+    lines = [F.col("line")[name] for name in ahead]
+
+    def filled(some: list[Column]) -> Column:
+        """Whether these lines are a passage; null if the text ends before them."""
+        return sum(line["chars"] for line in some) >= (1 if len(some) == window_lines else window_chars)
+
+    found = []
+    for n in range(1, window_lines + 1):
+        covered = filled(lines[: n - 1]) & filled(lines[1:n]) if n > 1 else F.lit(False)
+        texts = [F.when(line["chars"] > 0, F.struct(line["hash"], (F.col("first_line") + k).alias("at"))) for k, line in enumerate(lines[:n])]
+        found.append(F.when(filled(lines[:n]) & ~covered, F.struct(
+            (F.col("first_line") + n - 1).alias("last_line"), F.xxhash64(*[line["hash"] for line in lines[:n]]).alias("hash"),
+            F.array_min(F.array(*texts)).alias("picked"),
+        )))
+    windows = rows.select(*DOCUMENT, "first_line", F.explode(F.array(*found)).alias("window")).where("window is not null")
+    return windows.select(*DOCUMENT, "first_line", "window.*").unionByName(_blank_windows(hashed, window_lines))
+
+
+def _blank_windows(hashed: DataFrame, window_lines: int) -> DataFrame:
+    """Windows of a line with text and ``window_lines`` or more blank lines right before or after it."""
+    texts = F.filter(F.transform("lines", lambda line, i: F.struct(line["chars"], line["hash"], i.alias("at"))), lambda line: line["chars"] > 0)
+    none = F.struct(F.lit(0).alias("chars"), F.lit(None).cast("long").alias("hash"), F.lit(-1).alias("at"))
+    texts = hashed.select(*DOCUMENT, F.size("lines").alias("n_lines"), texts.alias("texts")).where(F.size("texts") > 0)
+    gaps = texts.where(F.col("n_lines") - F.size("texts") >= window_lines).select(*DOCUMENT, F.explode(F.arrays_zip(
+        F.concat(F.array(none), "texts").alias("before"),
+        F.concat("texts", F.array(none.withField("at", F.col("n_lines")))).alias("after"),
+    )).alias("gap")).select(*DOCUMENT, "gap.*")
+    blank = F.col("after.at") - F.col("before.at") - 1
+    gaps = gaps.where(blank >= window_lines).select("*", F.explode(F.sequence(F.lit(window_lines), blank)).alias("n"))
+    sides = []
+    for side, first in (("before", F.col("before.at")), ("after", F.col("after.at") - F.col("n"))):
+        line = F.col(side)
+        sides.append(gaps.where(line["hash"].isNotNull()).select(
+            *DOCUMENT, first.alias("first_line"), (first + F.col("n")).alias("last_line"),
+            F.xxhash64(line["hash"], F.lit(side), "n").alias("hash"), F.struct(line["hash"], line["at"]).alias("picked"),
+        ))
+    return sides[0].unionByName(sides[1])
 
 
 def repeated_runs(docs: DataFrame, window_lines: int = 3, window_chars: int = 100) -> DataFrame:
-    """(doc_id, text_hash, first_line, last_line) of every run of lines that repeats an earlier place.
+    """(doc_id, text_hash, first_line, last_line) of every window that an earlier place holds too.
 
-    Places are ordered by doc_id, then line number. Runs of one document can overlap.
+    Places are ordered by doc_id, then line number. Windows of one document can overlap.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     hashed = docs.select(
@@ -54,41 +81,14 @@ def repeated_runs(docs: DataFrame, window_lines: int = 3, window_chars: int = 10
         F.transform(_lines(text), lambda line: F.struct(F.xxhash64(F.btrim(line)).alias("hash"), F.length(F.btrim(line)).alias("chars"))).alias("lines"),
     )
     hashed = settled(hashed.where("doc_id is not null"), "line_dedup").dropDuplicates(DOCUMENT)
-    picked = hashed.select(*DOCUMENT, "lines", F.explode(_picked(window_lines, window_chars)).alias("at"))
-    picked = picked.select(*DOCUMENT, "at", F.get("lines", F.col("at"))["hash"].alias("hash"))
-    places = picked.groupBy("hash", *DOCUMENT).agg(F.sort_array(F.collect_list("at")).alias("at"))
-    earliest = places.groupBy("hash").agg(
-        F.min(F.struct(*DOCUMENT, F.get("at", F.lit(0)).alias("at"))).alias("source"), F.count(F.lit(1)).alias("documents")
-    )
-    earliest = earliest.where("documents > 1").select("hash", "source")
-    across = places.join(earliest, "hash").where(
-        (F.col("source.doc_id") != F.col("doc_id")) | (F.col("source.text_hash") != F.col("text_hash"))
-    )
-    across = across.select(
-        *DOCUMENT, F.col("source.doc_id").alias("from_id"), F.col("source.text_hash").alias("from_hash"),
-        F.get("at", F.lit(0)).alias("at"), (F.col("source.at") - F.get("at", F.lit(0))).alias("shift"),
-    )
-    within = places.where(F.size("at") > 1).select(*DOCUMENT, F.explode(
-        F.zip_with(F.slice("at", 2, F.size("at")), F.slice("at", 1, F.size("at") - 1), lambda at, last: F.struct(at.alias("at"), (last - at).alias("shift")))
-    ).alias("m")).select(*DOCUMENT, F.col("doc_id").alias("from_id"), F.col("text_hash").alias("from_hash"), "m.at", "m.shift")
-    alignment = [*DOCUMENT, "from_id", "from_hash", "shift"]
-    matches = across.unionByName(within)
-    sides = (
-        matches.select(*alignment).distinct()
-        .join(hashed, DOCUMENT)
-        .join(hashed.select(F.col("doc_id").alias("from_id"), F.col("text_hash").alias("from_hash"), F.col("lines").alias("from_lines")), ["from_id", "from_hash"])
-    )
-    equal = sides.select(*alignment, F.explode(F.filter(
-        F.transform("lines", lambda line, i: F.when(
-            (i + F.col("shift") >= 0) & (line["hash"] == F.get("from_lines", i + F.col("shift"))["hash"]), F.struct(i.alias("at"), line["chars"].alias("chars"))
-        )), lambda line: line.isNotNull())).alias("line")).select(*alignment, "line.*")
-    run = F.col("at") - F.row_number().over(Window.partitionBy(*alignment).orderBy("at"))
-    runs = equal.withColumn("run", run).groupBy(*alignment, "run").agg(
-        F.min("at").alias("first_line"), F.max("at").alias("last_line"), F.sum("chars").alias("chars")
-    )
-    lines = F.col("last_line") - F.col("first_line") + 1
-    long_enough = (F.col("chars") > 0) & ((lines >= window_lines) | (F.col("chars") >= window_chars))
-    return runs.where(long_enough).select(*DOCUMENT, "first_line", "last_line").distinct()
+    windows = _windows(hashed, window_lines, window_chars)
+    place = F.xxhash64(*DOCUMENT, "picked.at")
+    picked = windows.groupBy(F.col("picked.hash").alias("line")).agg(F.min(place).alias("one"), F.max(place).alias("other"))
+    windows = windows.select(*DOCUMENT, "first_line", "last_line", "hash", F.col("picked.hash").alias("line"))
+    shared = settled(windows.join(picked.where("one <> other"), "line", "left_semi").drop("line"), "line_dedup/shared")
+    earliest = shared.groupBy("hash").agg(F.min(F.struct(*DOCUMENT, "first_line")).alias("source"), F.count(F.lit(1)).alias("places"))
+    later = shared.join(earliest.where("places > 1"), "hash").where(F.struct(*DOCUMENT, "first_line") != F.col("source"))
+    return later.select(*DOCUMENT, "first_line", "last_line")
 
 
 def drop_repeated_lines(docs: DataFrame, window_lines: int = 3, window_chars: int = 100) -> DataFrame:
