@@ -12,7 +12,7 @@ the best sequence of tags is found once for the whole stretch. All four kinds ho
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -32,8 +32,8 @@ SAMPLE_DOCS = 400
 WINDOW, STEP, CONTEXT = 48, 24, 20
 HIDDEN = 12
 
-#: Characters of a stretch, and windows that are read at once.
-LONGEST, BLOCK_WINDOWS = 20_000, 4096
+#: Characters of a stretch (a multiple of STEP), and windows that are read at once.
+LONGEST, BLOCK_WINDOWS = 833 * STEP, 4096
 
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -179,33 +179,48 @@ class Tagger:
                 square[k] = 0.99 * square[k] + 0.01 * g**2
                 self.w[k] -= rate * (mean[k] / (1 - 0.9**step)) / (np.sqrt(square[k] / (1 - 0.99**step)) + 1e-6)
 
-    def best_tags(self, scores: np.ndarray) -> np.ndarray:
-        """The most likely sequence of tags for a stretch (time x tag)."""
-        best, came = scores[0], np.zeros(scores.shape, np.int64)
-        for t in range(1, len(scores)):
-            options = best[:, None] + self.w["move"]
-            came[t] = options.argmax(axis=0)
-            best = options.max(axis=0) + scores[t]
+    def best_tags(self, pieces: Iterable[np.ndarray]) -> np.ndarray:
+        """The most likely sequence of tags for a stretch, whose scores (time x tag) come in one or more pieces."""
+        best, came = None, []
+        for scores in pieces:
+            came.append(np.zeros(scores.shape, np.int8))
+            for t, row in enumerate(scores):
+                if best is None:
+                    best = row
+                    continue
+                options = best[:, None] + self.w["move"]
+                came[-1][t] = options.argmax(axis=0)
+                best = options.max(axis=0) + row
         tags = [int(best.argmax())]
-        for t in range(len(scores) - 1, 0, -1):
-            tags.append(int(came[t][tags[-1]]))
-        return np.array(tags[::-1])
+        for piece in reversed(came):
+            for last in piece[::-1]:
+                tags.append(int(last[tags[-1]]))
+        return np.array(tags[-2::-1])  # without what came before the first character
 
     def spans(self, texts: list[str]) -> list[list[Span]]:
         """The spans that the network finds in each text."""
         found: list[list[Span]] = [[] for _ in texts]
         parts = [(k, start, end) for k, text in enumerate(texts) for start, end in stretches(text)]
+        for k, start, end in (p for p in parts if p[2] - p[1] > LONGEST):
+            found[k] += _tagged(self.best_tags(self._pieces(texts[k][start:end])), start)
+        parts = [p for p in parts if p[2] - p[1] <= LONGEST]
         while parts:
             block, windows = [], 0
             while parts and windows < BLOCK_WINDOWS:
                 block.append(parts.pop())
                 windows += (block[-1][2] - block[-1][1]) // STEP + 1
-            for (k, start, _), tags in zip(block, self._tags([texts[k][a:b] for k, a, b in block])):
-                found[k] += _tagged(tags, start)
+            for (k, start, _), scores in zip(block, self._averages([texts[k][a:b] for k, a, b in block])):
+                found[k] += _tagged(self.best_tags([scores]), start)
         return found
 
-    def _tags(self, parts: list[str]) -> list[np.ndarray]:
-        """The best tags of each stretch, from the average scores of the windows that cover a character."""
+    def _pieces(self, stretch: str) -> Iterator[np.ndarray]:
+        """``_averages`` of a long stretch, piece by piece. Neighbours share the windows that cover a cut."""
+        for start in range(0, len(stretch), LONGEST):
+            first = max(0, start - STEP)
+            yield self._averages([stretch[first : start + LONGEST + STEP]])[0][start - first : start - first + LONGEST]
+
+    def _averages(self, parts: list[str]) -> list[np.ndarray]:
+        """The average scores (time x tag) of the windows that cover a character, for each stretch."""
         windows = [-(-max(1, len(p) - STEP) // STEP) for p in parts]
         first = np.concatenate(([0], np.cumsum([(n + 1) * STEP for n in windows])))
         classes = np.zeros(first[-1], np.int64)
@@ -218,7 +233,7 @@ class Tagger:
         for half in (slice(0, STEP), slice(STEP, WINDOW)):  # within a half no two windows meet
             total[places[half]] += scores[half]
         times = np.bincount(places.ravel(), minlength=len(classes))[:, None]
-        return [self.best_tags((total[at : at + len(p)] / times[at : at + len(p)])) for p, at in zip(parts, first)]
+        return [total[at : at + len(p)] / times[at : at + len(p)] for p, at in zip(parts, first)]
 
 
 def _tagged(tags: np.ndarray, start: int) -> list[Span]:
@@ -227,10 +242,7 @@ def _tagged(tags: np.ndarray, start: int) -> list[Span]:
 
 
 def stretches(text: str) -> list[tuple[int, int]]:
-    """The parts of ``text`` within CONTEXT characters of a digit or ``@``, joined where they meet.
-
-    Parts of over LONGEST characters are cut, to bound memory.
-    """
+    """The parts of ``text`` within CONTEXT characters of a digit or ``@``, joined where they meet."""
     parts: list[tuple[int, int]] = []
     for match in _ANCHOR.finditer(text):
         start, end = max(0, match.start() - CONTEXT), min(len(text), match.end() + CONTEXT)
@@ -238,7 +250,7 @@ def stretches(text: str) -> list[tuple[int, int]]:
             parts[-1] = (parts[-1][0], max(end, parts[-1][1]))
         else:
             parts.append((start, end))
-    return [(a, min(a + LONGEST, end)) for start, end in parts for a in range(start, end, LONGEST)]
+    return parts
 
 
 def find_personal_data(texts: list[str | None], tagger: Tagger | None) -> list[tuple[list[Span], list[Span]]]:
