@@ -70,38 +70,43 @@ def covered_words(item: np.ndarray, text: np.ndarray, min_run: int) -> int:
 
 
 class BenchmarkIndex:
-    """The word runs of some benchmark items, to look up those that a text may hold."""
+    """The word runs of some benchmark items, to look up those that a text may hold.
 
-    def __init__(self, items: list[tuple[int, str]], min_run: int):
+    Items are told apart by their row, as ids can be null or repeated; equal rows are one item.
+    """
+
+    def __init__(self, items: list[tuple[int | None, str]], min_run: int):
         self.min_run = min_run
-        self.items = {name: words for name, text in items if len(words := _words(text))}
+        rows = list(dict.fromkeys(items))
+        self.names = [name for name, _ in rows]
+        self.items = {row: words for row, (_, text) in enumerate(rows) if len(words := _words(text))}
         self.by_run: dict[int, dict[int, set[int]]] = defaultdict(lambda: defaultdict(set))
-        for name, words in self.items.items():
+        for row, words in self.items.items():
             length = min(min_run, len(words))
             for run in hash_runs(words, length).tolist():
-                self.by_run[length][run].add(name)
+                self.by_run[length][run].add(row)
         self.filters = {}
         for length, runs in self.by_run.items():
             self.filters[length] = np.zeros(1 << FILTER_BITS, bool)
             self.filters[length][np.fromiter(runs, np.uint64) >> np.uint64(64 - FILTER_BITS)] = True
         self.by_run = {length: dict(runs) for length, runs in self.by_run.items()}
 
-    def leaks(self, text: str | None, min_coverage: float) -> list[tuple[int, float]]:
-        """(item, covered share) of the items that ``text`` covers well enough."""
+    def leaks(self, text: str | None, min_coverage: float) -> list[tuple[int | None, float]]:
+        """(item id, covered share) of the items that ``text`` covers well enough."""
         words = _words(text)
-        names: set[int] = set()
+        rows: set[int] = set()
         for length, runs in self.by_run.items():
             if len(words) >= length:
                 own = hash_runs(words, length)
                 for run in set(own[self.filters[length][own >> np.uint64(64 - FILTER_BITS)]].tolist()):
-                    names |= runs.get(run, set())
-        shares = {n: covered_words(self.items[n], words, self.min_run) / len(self.items[n]) for n in sorted(names)}
-        return [(n, share) for n, share in shares.items() if share >= min_coverage]
+                    rows |= runs.get(run, set())
+        shares = {r: covered_words(self.items[r], words, self.min_run) / len(self.items[r]) for r in sorted(rows)}
+        return [(self.names[r], share) for r, share in shares.items() if share >= min_coverage]
 
 
 def benchmark_blocks(benchmark: DataFrame, min_run: int) -> Iterator[BenchmarkIndex]:
     """Indexes of all benchmark items, each of a block that fits in memory."""
-    items = benchmark.where("text is not null and item_id is not null").select("item_id", "text")
+    items = benchmark.where("text is not null").select("item_id", "text")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = math.ceil(size / BLOCK_BYTES)
     for block in range(blocks):
@@ -113,7 +118,8 @@ def _scan(index: Broadcast[BenchmarkIndex], min_coverage: float):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = [(d, *leak) for d, t in zip(batch["doc_id"], batch["text"]) for leak in index.value.leaks(t, min_coverage)]
-            yield pd.DataFrame(rows, columns=["doc_id", "item_id", "coverage"])
+            items = pd.array([item for _, item, _ in rows], dtype="Int64")  # exact next to nulls
+            yield pd.DataFrame({"doc_id": [r[0] for r in rows], "item_id": items, "coverage": [r[2] for r in rows]})
 
     return run
 
@@ -130,8 +136,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_run: int = 5, min_cove
     """(doc_id, item_id, coverage) for every document and benchmark item that it covers.
 
     ``coverage`` is the share of the item's words inside pieces of ``min_run`` or more words; an item
-    with fewer words must appear whole. Null and empty texts or items match nothing. Rows that
-    repeat a document repeat its result.
+    with fewer words must appear whole. Null and empty texts match nothing. Rows that repeat a document
+    repeat its result, and texts that share an item_id, also null, have a row each.
     """
     spark = docs.sparkSession
     found = spark.createDataFrame([], "doc_id long, item_id long, coverage double")

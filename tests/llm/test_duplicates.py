@@ -145,3 +145,13 @@ def test_leaks_are_found_in_any_order_and_case(spark):
     kept = without_leaks(docs, benchmark)
     assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == list(range(2, len(texts)))
     assert find_leaks(docs, benchmark.where("false")).count() == 0
+
+
+def test_items_with_repeated_or_null_ids_are_all_searched(spark):
+    texts = sentences(9, 5, 30)
+    large = 2**60 + 1
+    benchmark = spark.createDataFrame([(large, texts[0]), (large, texts[1]), (None, texts[2]), (None, texts[3]), (None, texts[3])], "item_id long, text string")
+    docs = documents(spark, [*texts, f"{texts[0]} {texts[2]}"])
+    found = [(r.doc_id, r.item_id) for r in find_leaks(docs, benchmark).collect()]
+    assert sorted(found, key=str) == [(0, large), (1, large), (2, None), (3, None), (5, large), (5, None)]
+    assert [r.doc_id for r in without_leaks(docs, benchmark).collect()] == [4]
