@@ -146,13 +146,18 @@ def least_differences(a: bytes, b: bytes) -> int:
     return (int.from_bytes(a) ^ int.from_bytes(b)).bit_count()
 
 
+def set_name(shingles: np.ndarray) -> int:
+    """The id of a set, the same wherever the set is found."""
+    return int(mixed(np.sum(mixed(shingles), dtype=np.uint64).reshape(1) + np.uint64(len(shingles))).view(np.int64)[0])
+
+
 def _sets(words: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
             for doc, text in zip(batch["doc_id"], batch["text"]):
                 s = shingle_set(text, words)
-                name = mixed(np.sum(mixed(s), dtype=np.uint64).reshape(1) + np.uint64(len(s))).view(np.int64)[0]
+                name = set_name(s)
                 rows.append((doc, len(s), name, fine_sketch(s), *parities(s, 256).view(np.int64)))
             yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "set_id", "fine", *SKETCH])
 
@@ -167,7 +172,7 @@ def _packed_entries(words: int, percent: int, bands: list[Band], slices: int):
             keys, ids, done = [], [], set()
             for text in batch["text"]:
                 s = shingle_set(text, words)
-                name = int(mixed(np.sum(mixed(s), dtype=np.uint64).reshape(1) + np.uint64(len(s))).view(np.int64)[0])
+                name = set_name(s)
                 if name not in done:
                     done.add(name)
                     keys.append(index_entries(s, bands, percent))
@@ -230,9 +235,14 @@ def _shared_entries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _contents(words: int):
+    """The set of each text with its id; a text whose set is not the wanted one, if one is named, is left out."""
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"set_id": batch["set_id"], "shingles": [shingle_set(t, words).tobytes() for t in batch["text"]]})
+            sets = [shingle_set(t, words) for t in batch["text"]]
+            names = pd.Series([set_name(s) for s in sets], dtype="int64")
+            found = pd.DataFrame({"set_id": names, "shingles": [s.tobytes() for s in sets]})
+            yield found[(names == batch["wanted"]) if "wanted" in batch else names.notna()]
 
     return run
 
@@ -282,10 +292,14 @@ def _verified(pairs: DataFrame, docs: DataFrame, sets: DataFrame, words: int, pe
     pairs = settled(pairs, "similarity")
     ends = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct()
     keys = settled(sets.select("set_id", F.col("first_doc").alias("doc_id")).join(ends, "set_id"), "similarity")
+    schema = "set_id long, shingles binary"
     texts = docs.select("doc_id", "text").join(broadcast_if_small(keys, BROADCAST_KEYS), "doc_id")
-    contents = settled(
-        texts.select("set_id", "text").mapInPandas(_contents(words), "set_id long, shingles binary"), "similarity"
-    ).dropDuplicates(["set_id"])
+    contents = texts.select(F.col("set_id").alias("wanted"), "text").mapInPandas(_contents(words), schema)
+    unnamed = keys.where("doc_id is null").select("set_id")
+    if not unnamed.isEmpty():  # only rows without an id hold these sets
+        others = docs.where("doc_id is null").select("text").mapInPandas(_contents(words), schema)
+        contents = contents.union(others.join(unnamed, "set_id", "left_semi"))
+    contents = settled(contents, "similarity").dropDuplicates(["set_id"])
     side = lambda end: contents.select(F.col("set_id").alias(end), F.col("shingles").alias(f"shingles_{end}"))
     compared = pairs.join(side("a"), "a").join(side("b"), "b")
     return settled(compared.where(_similar(percent)("shingles_a", "shingles_b")).select("a", "b"), "similarity")

@@ -155,3 +155,15 @@ def test_items_with_repeated_or_null_ids_are_all_searched(spark):
     found = [(r.doc_id, r.item_id) for r in find_leaks(docs, benchmark).collect()]
     assert sorted(found, key=str) == [(0, large), (1, large), (2, None), (3, None), (5, large), (5, None)]
     assert [r.doc_id for r in without_leaks(docs, benchmark).collect()] == [4]
+
+
+def test_texts_with_a_shared_or_null_id_are_linked_by_their_own_words(spark):
+    def changed(text: str, places: list[int]) -> str:
+        return " ".join(f"new{i}" if i in places else w for i, w in enumerate(text.split()))
+
+    a, b, c = sentences(10, 3, 200)
+    rows = [(1, a), (1, b), (2, changed(a, [50])), (3, changed(b, [50])),
+            (7, changed(c, [20, 40, 60])), (None, c), (8, changed(c, [100, 120, 140]))]  # 7 and 8 meet only through c
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {(r.doc_id, r.component_id) for r in near_duplicate_groups(docs, 80, 5).collect()}
+    assert found == {(1, 1), (2, 1), (3, 1), (7, 7), (None, 7), (8, 7)}
