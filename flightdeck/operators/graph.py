@@ -155,3 +155,18 @@ def connected_components(edges: DataFrame, max_rounds: int | None = None) -> Dat
             break
     sizes = labels.groupBy(F.col("label").alias("component")).agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, labels["label"] == sizes["component"]).select("node", "component", "size")
+
+
+def chain_positions(links: DataFrame) -> DataFrame:
+    """(node, head, steps) for every ``node`` of ``links`` (node, previous), which form chains without branches.
+
+    ``head`` is the first node of the chain and ``steps`` how far the node is behind it. Each round doubles
+    the distance that a node looks back. No links give no rows.
+    """
+    behind = _cut(links.select("node", F.col("previous").alias("head"), F.lit(1).alias("steps")))
+    while True:
+        ahead = behind.select(F.col("node").alias("head"), F.col("head").alias("further"), F.col("steps").alias("more"))
+        joined = _cut(behind.join(ahead, "head", "left"))
+        behind = joined.select("node", F.coalesce("further", "head").alias("head"), (F.col("steps") + F.coalesce("more", F.lit(0))).alias("steps"))
+        if joined.where("further is not null").isEmpty():
+            return behind

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from flightdeck.functions import haversine_km
+from flightdeck.functions import epoch_micros, haversine_km
 from flightdeck.session import fresh_dir
 from flightdeck.sources import tables
 from flightdeck.sources.details import trail_points
@@ -77,3 +77,38 @@ SELECT id, count(*) AS n_points, min(time) AS first_time, max(time) AS last_time
        sum(step) FILTER (WHERE lat0 IS NOT NULL) AS flown_km, arg_max(direct, time) AS direct_km
 FROM measured GROUP BY id HAVING count(*) >= 2
 """
+
+
+def position_at_fetch(details: DataFrame, positions: DataFrame) -> DataFrame:
+    """Every detail row with its flight's last position reported when the document was fetched.
+
+    Positions and fetches of a flight are put in one order of time, in which each fetch takes the last position
+    before it. Rows that repeat a fetch are counted first and written out again at the end, and of the
+    positions of one second only the one polled and landed last takes part.
+    """
+    place = ["latitude", "longitude", "altitude", "on_ground"]
+    known = (
+        positions.dropna(subset=["latitude", "longitude"]).groupBy("id", "time")
+        .agg(F.max_by(F.struct(F.col("time").alias("position_time"), *place), F.struct("snapshot_epoch", "ingested_at")).alias("position"))
+        .select("id", (F.col("time") * 1_000_000).alias("at"), "position", F.lit(None).cast("timestamp_ntz").alias("fetched_at"), F.lit(0).cast("long").alias("n"))
+    )
+    fetches = details.groupBy("id", "fetched_at").agg(F.count(F.lit(1)).alias("n")).select(
+        "id", epoch_micros(F.col("fetched_at")).alias("at"), F.lit(None).cast(known.schema["position"].dataType).alias("position"), "fetched_at", "n")
+    so_far = Window.partitionBy("id").orderBy("at", "n").rowsBetween(Window.unboundedPreceding, 0)
+    last = F.last("position", ignorenulls=True).over(so_far)
+    placed = known.unionByName(fetches).withColumn("last", last).where("n > 0")
+    return placed.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "n"))).select(
+        "id", "fetched_at", "last.*", (F.col("at") / 1_000_000 - F.col("last.position_time")).alias("age_seconds"))
+
+
+def run_position_at_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
+    return position_at_fetch(tables.details(spark, data_dir), tables.positions(spark, data_dir))
+
+
+POSITION_AT_FETCH_SQL = """
+SELECT d.id, d.fetched_at, p.time AS position_time, p.latitude, p.longitude, p.altitude, p.on_ground,
+       epoch_us(d.fetched_at) / 1e6 - p.time AS age_seconds
+FROM (SELECT *, row_number() OVER () AS n FROM flight_details) d LEFT JOIN flight_positions p
+  ON p.id = d.id AND p.latitude IS NOT NULL AND p.longitude IS NOT NULL AND p.time * 1000000 <= epoch_us(d.fetched_at)
+QUALIFY row_number() OVER (PARTITION BY d.n ORDER BY p.time DESC NULLS LAST, p.snapshot_epoch DESC, p.ingested_at DESC) = 1
+"""

@@ -16,6 +16,7 @@ TABLE_SCHEMAS = {
     "flight_details": schemas.FLIGHT_DETAILS,
     "fleet_positions": schemas.FLEET_POSITIONS,
     "fleet_details": schemas.FLIGHT_DETAILS,
+    "area_positions": schemas.FLEET_POSITIONS,
     "airports_raw": schemas.AIRPORTS_RAW,
     "airlines": schemas.AIRLINES,
     "country_continents": schemas.COUNTRY_CONTINENTS,
@@ -47,6 +48,10 @@ def fleet_details(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "fleet_details")
 
 
+def area_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "area_positions")
+
+
 def airports_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "airports_raw")
 

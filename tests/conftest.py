@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 TABLES = [
-    "flight_positions", "flight_details", "fleet_positions", "fleet_details",
+    "flight_positions", "flight_details", "fleet_positions", "fleet_details", "area_positions",
     "airports_raw", "airlines", "country_continents",
 ]
 

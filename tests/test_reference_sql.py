@@ -6,10 +6,13 @@ from __future__ import annotations
 import pytest
 
 from flightdeck.plans import (
+    airspace,
     analytics,
     carriers,
+    connections,
     directory,
     documents,
+    fleet,
     history,
     indicators,
     network,
@@ -94,12 +97,19 @@ CASES = [
     (carriers.run_airline_exclusive_routes, carriers.AIRLINE_EXCLUSIVE_ROUTES_SQL),
     (carriers.run_airline_identity_map, carriers.AIRLINE_IDENTITY_MAP_SQL),
     (tracks.run_flown_tracks, tracks.FLOWN_TRACKS_SQL),
+    (airspace.run_close_encounters, airspace.CLOSE_ENCOUNTERS_SQL),
+    (airspace.run_holding_patterns, airspace.HOLDING_PATTERNS_SQL),
+    (airspace.run_relinked_flights, airspace.RELINKED_FLIGHTS_SQL),
+    (connections.run_earliest_arrivals, connections.EARLIEST_ARRIVALS_SQL),
+    (fleet.run_aircraft_operator_periods, fleet.AIRCRAFT_OPERATOR_PERIODS_SQL),
+    (fleet.run_peak_aircraft_on_ground, fleet.PEAK_AIRCRAFT_ON_GROUND_SQL),
 ]
 
 # On the copy with repeated keys, rows tied on every ordering column may differ elsewhere, and
 # the definition lets any of them win; these are compared on the small scale only, where the
 # result is unique, and on the odd copy through their deterministic columns below.
 TIE_OPEN = [
+    (tracks.run_position_at_fetch, tracks.POSITION_AT_FETCH_SQL),
     (history.run_flight_sessions, history.FLIGHT_SESSIONS_SQL),
     (analytics.run_duration_distance_fit, analytics.DURATION_DISTANCE_FIT_SQL),
 ]
