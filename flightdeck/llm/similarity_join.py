@@ -7,8 +7,11 @@ by its subset in every part and, in some parts, also by that subset less any one
 
 * With ``parts`` parts, of which ``deep`` also have the subsets less one shingle, two sets that
   differ in fewer than ``parts + deep`` shingles always meet in an index entry.
-* Unrelated sets also agree on parts that hold nothing of either. A set with more filled parts than
-  differences could spoil must agree on a filled one, so it has no entries without shingles.
+* Unrelated sets also agree on parts that hold nothing of either, or only shingles of a passage that
+  very many texts share. A set with more parts that hold rare shingles than differences could spoil
+  must agree on one of these, so it has no entries without a rare shingle. Failing that, the same goes
+  for parts that hold any shingle. Which shingles are common is the same for all sets. It only decides
+  how many unrelated sets meet, never which links are found.
 * Sets are banded by size, and each band has its own numbers. They are chosen by cost: index
   entries per set against the unrelated sets that would meet by chance, from the number of sets
   that the band really holds.
@@ -28,6 +31,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,6 +45,15 @@ WORD_BYTES = bytes(0 if b in b" \t\n\x0b\x0c\r" else 1 for b in range(256))
 #: How much larger a size band's upper end is than its lower one.
 BAND_RATIO = 1.4
 
+#: A shingle is common if this share of the texts of some batch has it, and at least so many of them.
+COMMON_SHARE, COMMON_TEXTS = 0.005, 4
+
+#: Common shingles that are told from rare ones, at most; the most frequent are taken.
+MAX_COMMON = 200_000
+
+#: Share of its shingles that a set can have in common passages and still be indexed by rare ones alone.
+COMMON_PART = 0.1
+
 #: Assumed chance that an unrelated set agrees with a given set on one shingle.
 CHANCE = 0.02
 
@@ -78,6 +91,25 @@ def most_differences(high: int, percent: int) -> int:
     return 2 * (high - 1) * (100 - percent) // (100 + percent)
 
 
+def _layouts(need: int, low: int) -> list[tuple[int, int]]:
+    """Numbers of parts, and of those with subsets less one shingle, that suit a set of ``low`` shingles.
+
+    Nearly always ``need`` entries or more then hold a rare shingle, or as often as can be. Large sets have small parts alone.
+    """
+    found, best, surest = [], -math.inf, (need, 0)
+    for parts in range((need + 1) // 2, 4 * need + 8):
+        held = (1 - COMMON_PART) * low / parts  # rare shingles of a part
+        for deep in range(max(0, need - parts), parts + 1 if need <= 100 else 1):
+            bare = parts * math.exp(-held) + deep * math.exp(-held) * (1 + held)
+            spare = (parts + deep - bare - need) / math.sqrt(bare)
+            if spare >= 5:
+                found.append((parts, deep))
+                break
+            if spare > best:
+                best, surest = spare, (parts, deep)
+    return found or [surest]
+
+
 def plan_bands(sizes: dict[int, int], percent: int) -> list[Band]:
     """Bands up to the largest size; ``sizes`` maps a lower end (see ``band_starts``) to its number of sets."""
     bands = []
@@ -87,11 +119,10 @@ def plan_bands(sizes: dict[int, int], percent: int) -> list[Band]:
         if need == 1:  # only equal sets are similar
             bands.append(Band(low, high, 0, 0))
             continue
-        bare = need * math.exp(-low / need)  # parts that hold no shingle of the smallest set, about
-        total = need + math.ceil(bare + 3 * math.sqrt(bare))
-        cost = lambda parts: parts + (total - parts) * low / parts + sizes.get(low, 0) * parts * CHANCE ** (low / parts)
-        parts = min(range((total + 1) // 2, total + 1), key=cost)
-        bands.append(Band(low, high, parts, total - parts))
+        cost = lambda parts, deep: parts + deep * low / parts + sizes.get(low, 0) * parts * CHANCE ** (low / parts)
+        # Somewhat smaller sets are indexed here too, as they can have partners in this band.
+        parts, deep = min(_layouts(need, low * percent // 100), key=lambda layout: cost(*layout))
+        bands.append(Band(low, high, parts, deep))
     return bands
 
 
@@ -102,9 +133,13 @@ def band_starts(largest: int) -> list[int]:
     return [*starts, max(starts[-1] + 1, math.ceil(starts[-1] * BAND_RATIO))]
 
 
-def index_entries(shingles: np.ndarray, bands: list[Band], percent: int) -> np.ndarray:
-    """The keys under which a set is indexed: in its own band, and in the next if a partner can lie there."""
+def index_entries(shingles: np.ndarray, bands: list[Band], percent: int, common: np.ndarray) -> np.ndarray:
+    """The keys under which a set is indexed: in its own band, and in the next if a partner can lie there.
+
+    ``common`` holds the sorted common shingles.
+    """
     n, keys = len(shingles), []
+    rare = common[np.searchsorted(common, shingles) % len(common)] != shingles if len(common) else np.ones(n, bool)
     for number, band in enumerate(bands):
         if not band.parts or not (band.low <= n < band.high or n < band.low <= n * 100 // percent):
             continue
@@ -114,13 +149,14 @@ def index_entries(shingles: np.ndarray, bands: list[Band], percent: int) -> np.n
         sums = np.zeros(band.parts, np.uint64)
         np.add.at(sums, part, spread)
         sums += salt
-        held = np.bincount(part, minlength=band.parts)
         inside = part < band.deep
         whole, less = mixed(sums), mixed(sums[part[inside]] - spread[inside])
-        # As many differences as it takes to spoil every entry that holds a shingle.
-        spoilt_by = np.count_nonzero(held) + np.count_nonzero(held[: band.deep] > 1)
-        if spoilt_by > most_differences(band.high, percent):
-            whole, less = whole[held > 0], less[held[part[inside]] > 1]
+        for counted in (rare, np.ones(n, bool)):
+            held = np.bincount(part[counted], minlength=band.parts)
+            # As many differences as it takes to spoil every entry that holds a rare shingle, or else any shingle.
+            if np.count_nonzero(held) + np.count_nonzero(held[: band.deep] > 1) > most_differences(band.high, percent):
+                whole, less = whole[held > 0], less[held[part[inside]] > counted[inside]]
+                break
         keys += [whole, less]
     return np.concatenate(keys) if keys else np.empty(0, np.uint64)
 
@@ -164,7 +200,28 @@ def _sets(words: int):
     return run
 
 
-def _packed_entries(words: int, percent: int, bands: list[Band], slices: int):
+def _frequent(words: int):
+    """The shingles that many texts of one batch have, with the number of these texts."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            shingles = np.sort(np.concatenate([shingle_set(t, words) for t in batch["text"]]))
+            starts = np.flatnonzero(np.concatenate((np.ones(min(1, len(shingles)), bool), shingles[1:] != shingles[:-1])))
+            texts = np.diff(np.append(starts, len(shingles)))
+            often = texts >= max(COMMON_TEXTS, COMMON_SHARE * len(batch))
+            yield pd.DataFrame({"shingle": shingles[starts[often]].view(np.int64), "texts": texts[often]})
+
+    return run
+
+
+def common_shingles(docs: DataFrame, words: int) -> np.ndarray:
+    """Sorted hashes of up to MAX_COMMON shingles that many texts share."""
+    counts = docs.select("text").mapInPandas(_frequent(words), "shingle long, texts long").groupBy("shingle").agg(F.sum("texts").alias("texts"))
+    found = counts.orderBy(F.desc("texts"), "shingle").select("shingle").limit(MAX_COMMON).toPandas()
+    return np.sort(found["shingle"].to_numpy(np.int64).view(np.uint64))
+
+
+def _packed_entries(words: int, percent: int, bands: list[Band], slices: int, common: Broadcast):
     """Index entries as two arrays (keys, set ids) for each slice of the key space and batch of texts."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -175,7 +232,7 @@ def _packed_entries(words: int, percent: int, bands: list[Band], slices: int):
                 name = set_name(s)
                 if name not in done:
                     done.add(name)
-                    keys.append(index_entries(s, bands, percent))
+                    keys.append(index_entries(s, bands, percent, common.value))
                     ids.append(np.full(len(keys[-1]), name, np.int64))
             if sum(map(len, keys)):
                 key, owner = np.concatenate(keys), np.concatenate(ids)
@@ -329,7 +386,8 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80, words: int = 5) ->
     expected = sum(counts.get(b.low, 0) * (b.parts + after.parts) for b, after in zip(bands, [*bands[1:], bands[-1]]))
     slices = max(8, math.ceil(expected / SLICE_ENTRIES))
     # Nearly all entries belong to one set alone. They cross the network once, packed, and end there.
-    packed = docs.mapInPandas(_packed_entries(words, percent, bands, slices), "slice int, keys binary, ids binary")
+    common = docs.sparkSession.sparkContext.broadcast(common_shingles(docs, words))
+    packed = docs.mapInPandas(_packed_entries(words, percent, bands, slices, common), "slice int, keys binary, ids binary")
     entries = settled(
         packed.repartitionById(slices, F.col("slice")).mapInPandas(_shared_entries, "key long, set_id long"), "similarity"
     )

@@ -15,6 +15,7 @@ from flightdeck.llm.similarity_join import (
     SharedEntries,
     band_starts,
     fine_sketch,
+    index_entries,
     least_differences,
     near_duplicate_groups,
     plan_bands,
@@ -60,7 +61,7 @@ def test_more_sets_in_a_band_lead_to_larger_parts():
     few, many = plan_bands({starts[-3]: 10}, 90), plan_bands({starts[-3]: 10**15}, 90)
     band = next(i for i, b in enumerate(few) if b.low == starts[-3])
     assert isinstance(few[band], Band) and many[band].parts < few[band].parts
-    assert many[band].parts + many[band].deep == few[band].parts + few[band].deep
+    assert all(b.parts + b.deep > 2 * (b.high - 1) * 10 // 190 for b in many[: band + 1] if b.parts)  # more than can differ
 
 
 def test_shared_entries_of_a_stream_are_all_found():
@@ -167,3 +168,20 @@ def test_texts_with_a_shared_or_null_id_are_linked_by_their_own_words(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     found = {(r.doc_id, r.component_id) for r in near_duplicate_groups(docs, 80, 5).collect()}
     assert found == {(1, 1), (2, 1), (3, 1), (7, 7), (None, 7), (8, 7)}
+
+
+def test_a_passage_that_half_of_all_documents_share_links_nothing_else(spark):
+    passage, *texts = sentences(12, 161, 70)
+    texts = [f"{t} {passage}" if i % 2 else t for i, t in enumerate(texts)]
+    texts += [t.replace(t.split()[5], "new", 1) for t in texts[:12]] + [passage, f"new {passage}"]
+    found = sorted(tuple(x) for x in near_duplicate_groups(documents(spark, texts), 80, 5).collect())
+    assert found == groups(texts, 80, 5)
+
+
+def test_sets_that_share_only_common_shingles_do_not_meet():
+    r = np.random.default_rng(13)
+    common = np.sort(r.integers(0, 2**63, 30).astype(np.uint64))
+    sets = [np.unique(np.concatenate((common, r.integers(0, 2**63, 275).astype(np.uint64)))) for _ in range(100)]
+    bands = plan_bands({max(s for s in band_starts(400) if s <= 305): 100}, 80)
+    met = lambda known: sum(np.unique(np.concatenate([np.unique(index_entries(s, bands, 80, known)) for s in sets]), return_counts=True)[1] > 1)
+    assert met(common) == 0 < met(common[:0])
