@@ -5,10 +5,10 @@ spoils at most one of two bigrams that do not overlap. So each word names two su
 rarest ones, its pivots, and of two near words at least one finds a pivot of its own among the rarest
 bigrams of the other (its prefix).
 
-A pivot that survives also tells where the change is: behind it, so that both words begin alike up to
-the pivot, or before it, so that they end alike from there on. The index therefore holds each
-bigram together with the part of the word on its side. Only words that share such a part meet, and
-all that meet are compared exactly.
+A pivot that survives also limits where it can stand: if the change is behind it, both words begin alike up
+to its end, and if the change is before it, they end alike from its beginning on. The index therefore
+holds each bigram together with the part of the word on its side. Only words that share such a part meet,
+and all that meet are compared exactly.
 """
 
 from __future__ import annotations
@@ -94,13 +94,28 @@ def pivots(ranks: list[int], chosen: list[int]) -> tuple[int, int]:
     return best
 
 
-def index_keys(word: str, rank: dict[str, int]) -> tuple[list[str], list[str]]:
-    """The keys of the pivots of ``word``, and those of its prefix: the bigram with all before or all after it."""
+def letter_parities(word: str) -> int:
+    """A bit for each letter modulo 64, set if the word has it an odd number of times. One change flips two at most."""
+    bits = 0
+    for char in word:
+        bits ^= 1 << (ord(char) & 63)
+    return bits - (1 << 64) if bits >> 63 else bits
+
+
+def index_rows(word: str, rank: dict[str, int]) -> tuple[int, list[str], list[str]]:
+    """The rarity of the last prefix bigram of ``word``, the keys it looks for, and those it is found under.
+
+    A key is a length and all of a word up to the end of a bigram, or from its beginning on. A change lies
+    behind the first pivot, or else before the second one, so two parts are looked for. Partners can be one
+    character shorter or longer.
+    """
     ranks = [rank[word[i : i + GRAM]] for i in range(len(word) - GRAM + 1)]
     last = sorted(ranks)[PREFIX - 1]
     prefix = [i for i, r in enumerate(ranks) if r <= last]  # a repeated bigram counts at all its places
-    keys = lambda places: [k for i in places for k in ("<" + word[: i + GRAM], ">" + word[i:])]
-    return keys(pivots(ranks, prefix)), keys(prefix)
+    first, second = pivots(ranks, prefix)
+    head, tail = (lambda i: "<" + word[: i + GRAM]), (lambda i: ">" + word[i:])
+    wanted = [f"{n}{part}" for n in range(len(word) - 1, len(word) + 2) for part in (head(first), tail(second))]
+    return last, wanted, [f"{len(word)}{side(i)}" for i in prefix for side in (head, tail)]
 
 
 def near_words(words: DataFrame) -> DataFrame:
@@ -119,13 +134,20 @@ def near_words(words: DataFrame) -> DataFrame:
         for batch in batches:
             rows = []
             for word, n in zip(batch["word"], batch["n"]):
-                own, prefix = index_keys(word, rank.value)
-                rows += [(k, word, n, k in own) for k in prefix]
-            yield pd.DataFrame(rows, columns=["key", "word", "n", "pivot"])
-
-    entries = settled(words.mapInPandas(index, "key string, word string, n long, pivot boolean"), "spelling")
-    a, b = entries.where("pivot").alias("a"), entries.alias("b")
-    close = (F.col("a.key") == F.col("b.key")) & (F.levenshtein("a.word", "b.word", 1) == 1)
+                last, wanted, found = index_rows(word, rank.value)
+                facts = word, n, last, letter_parities(word)
+                rows += [(k, True, *facts) for k in wanted] + [(k, False, *facts) for k in found]
+            yield pd.DataFrame(rows, columns=["key", "looking", "word", "n", "last", "letters"])
+
+    schema = "key string, looking boolean, word string, n long, last int, letters long"
+    entries = settled(words.mapInPandas(index, schema), "spelling")
+    a, b = entries.where("looking").alias("a"), entries.where("not looking").alias("b")
+    close = (
+        (F.col("a.key") == F.col("b.key"))
+        & (F.col("a.last") <= F.col("b.last"))  # else the other word finds this one
+        & (F.bit_count(F.col("a.letters").bitwiseXOR(F.col("b.letters"))) <= 2)
+        & (F.levenshtein("a.word", "b.word", 1) == 1)
+    )
     met = a.join(b, close).select(
         F.explode(F.array(*[
             F.struct(F.col(f"{x}.word").alias("word"), F.col(f"{y}.word").alias("other"), F.col(f"{y}.n").alias("other_n"))
