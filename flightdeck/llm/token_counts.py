@@ -41,10 +41,10 @@ CHUNKS = [
 ]
 
 #: Chunks of up to so many characters are remembered, and how many of them.
-SHORT_CHUNK, MAX_CHUNKS = 40, 500_000
+SHORT_CHUNK, MAX_CHUNKS = 40, 250_000
 
 #: States after which the transducer is compiled anew, to bound its memory.
-MAX_STATES = 300_000
+MAX_STATES = 150_000
 
 
 def read_pieces(path: str) -> dict[str, float]:
@@ -89,7 +89,7 @@ class TokenCounter(dict):
         self.beginnings = {p[:n] for p in pieces for n in range(1, len(p) + 1)}
         self.joined = {p[i : i + 2] for p in pieces for i in range(len(p) - 1)}
         self.chunks = next(c for c in map(re.compile, CHUNKS) if all(len(c.findall(pair)) == 1 for pair in self.joined))
-        self.fits, self.halves = lru_cache(1_000_000)(self._fits), lru_cache(None)(self._halves)
+        self.fits, self.halves = lru_cache(100_000)(self._fits), lru_cache(None)(self._halves)
         self._forget_states()
 
     def __reduce__(self):
