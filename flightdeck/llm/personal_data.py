@@ -166,7 +166,7 @@ class Tagger:
             on_out, on_cell = on_z @ self.w[f"{way}_state"].T, on_cell * keep
         return {f"{way}_in": on_in, f"{way}_state": on_state}
 
-    def train(self, x: np.ndarray, tags: np.ndarray, steps: int = 160, batch: int = 32, rate: float = 0.02) -> None:
+    def train(self, x: np.ndarray, tags: np.ndarray, steps: int = 320, batch: int = 32, rate: float = 0.02) -> None:
         """Adam over random batches of the windows ``x`` with their ``tags``."""
         rng = np.random.default_rng(11)
         mean = {k: np.zeros_like(v) for k, v in self.w.items()}
@@ -177,7 +177,7 @@ class Tagger:
                 g = np.clip(g, -5, 5)
                 mean[k] = 0.9 * mean[k] + 0.1 * g
                 square[k] = 0.99 * square[k] + 0.01 * g**2
-                self.w[k] -= rate * (mean[k] / (1 - 0.9**step)) / (np.sqrt(square[k] / (1 - 0.99**step)) + 1e-6)
+                self.w[k] -= rate * (1 - 0.9 * step / steps) * (mean[k] / (1 - 0.9**step)) / (np.sqrt(square[k] / (1 - 0.99**step)) + 1e-6)
 
     def best_tags(self, pieces: Iterable[np.ndarray]) -> np.ndarray:
         """The most likely sequence of tags for a stretch, whose scores (time x tag) come in one or more pieces."""
