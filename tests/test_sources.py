@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from flightdeck import schemas
 from flightdeck.sources import details, rawzone, tables
-from flightdeck.sources.airlines import airline_country_map, flatten_directory, read_directory_json
+from flightdeck.sources.airlines import airline_country_map, flatten_directory, read_directory_json, read_directory_list
 from flightdeck.sources.landed import read_airports_csv, read_feed_json, read_feed_landings
 from flightdeck.sources.paths import if_exists
 from flightdeck.sources.sinks import export_indicator, read_indicator, write_indicator
@@ -295,3 +295,12 @@ def test_stamped_csv_takes_the_poll_time_from_the_file_name(spark):
     assert rows[0].squawk is None and rows[0].time == 1729985300 and str(rows[0].tech_day) == "2024-10-27"
     latest = rawzone.latest_snapshot(rawzone.read_stamped_snapshot_csv(spark, root))
     assert [r.id for r in latest.collect()] == ["0000000b"]
+
+
+def test_directory_lists_keep_order_and_values(spark):
+    folder = _scratch()
+    # Made-up directory in both shapes, with line breaks, a repeated code and attributes in any order.
+    with open(f"{folder}/list.json", "w") as fh:
+        fh.write('[{"code": {"icao": "", "iata": "AA"}, "country": null, "name": "Al\\n\\"pha\\" "},\n {"IATA": "AA", "name": "é"}, {"name": null}]')
+    rows = spark_rows(read_directory_list(spark, f"{folder}/list.json"))
+    assert rows == [(0, 'Al\n"pha" ', "AA", "", None), (1, "é", "AA", None, None), (2, None, None, None, None)]
