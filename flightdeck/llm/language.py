@@ -11,7 +11,6 @@ every language, advance by one character per array operation.
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -34,7 +33,6 @@ BLOCK_CHARS = 1 << 21
 
 UNKNOWN = "und"
 GAP, OTHER = 1, 2
-_LETTER = re.compile(r"[^\W\d_]")
 _CUT = np.int32(1 << 30)
 
 
@@ -88,7 +86,7 @@ class LanguageModel:
     def predict(self, texts: list[str | None]) -> list[tuple[str, float]]:
         """(language, score) per text; the score compares the two best estimates: 0.5 is a tie."""
         found = [(UNKNOWN, 0.0)] * len(texts)
-        use = [i for i, t in enumerate(texts) if self.names and t and _LETTER.search(t)]
+        use = [i for i, t in enumerate(texts) if self.names and t and any(map(str.isalpha, t))]
         while use:
             block, chars = [], 0
             while use and (not block or chars + len(texts[use[-1]]) <= BLOCK_CHARS):
