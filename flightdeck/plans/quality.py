@@ -65,25 +65,35 @@ QUALIFY row_number() OVER (PARTITION BY snapshot_epoch, id ORDER BY ingested_at)
 def late_poll_report(positions: DataFrame) -> DataFrame:
     """Polls that landed after a newer poll had landed, with delay and how many newer ones.
 
-    Works on the poll summary (one row per snapshot_epoch; the number of polls does not grow with
-    the data). For each poll a window over polls that landed strictly earlier collects their
-    epochs, and the newer ones among them are counted.
+    Two poll times (from 1970 on) agree down to some bit, where the newer one has a 1. So for every
+    bit, polls form blocks that agree above it, and each pair meets in exactly one block. There, newer
+    polls are counted along the landing order. Only the stretch in which landings of both halves
+    overlap is sorted, which is short or empty unless polls landed late.
     """
     polls = positions.groupBy("snapshot_epoch").agg(
         F.min("ingested_at").alias("landed_at"), F.count(F.lit(1)).alias("n_rows")
     )
-    landed_us = epoch_micros(F.col("landed_at"))
-    w = Window.orderBy("_landed_us").rangeBetween(Window.unboundedPreceding, -1)
-    with_prior = polls.withColumn("_landed_us", landed_us).withColumn(
-        "_earlier", F.collect_list("snapshot_epoch").over(w)
+    halves = (
+        polls.where("landed_at is not null")
+        .select("*", epoch_micros(F.col("landed_at")).alias("_landed"), F.explode(F.sequence(F.lit(0), F.lit(61))).alias("_bit"))
+        .withColumn("_block", F.expr("shiftright(snapshot_epoch, _bit + 1)"))
+        .withColumn("_newer", F.expr("shiftright(snapshot_epoch, _bit) & 1"))
     )
-    newer = F.size(F.filter(F.col("_earlier"), lambda e: e > F.col("snapshot_epoch")))
-    delay = F.timestamp_diff("SECOND", F.col("_poll_time"), F.col("landed_at"))
-    out = with_prior.withColumn("newer_polls_before", newer.cast("bigint")).where(F.col("newer_polls_before") > 0)
-    out = out.withColumn("_poll_time", utc_time(F.col("snapshot_epoch")))
-    return out.select(
-        "snapshot_epoch", "landed_at", delay.cast("bigint").alias("delay_seconds"), "n_rows", "newer_polls_before"
+    block = ["_bit", "_block"]
+    overlaps = halves.groupBy(*block).agg(
+        F.min(F.when(F.col("_newer") == 1, F.col("_landed"))).alias("_from"),
+        F.max(F.when(F.col("_newer") == 0, F.col("_landed"))).alias("_to"),
+    ).where("_from < _to")
+    before = Window.partitionBy(*block).orderBy("_landed").rangeBetween(Window.unboundedPreceding, -1)
+    late = (
+        halves.join(overlaps, block).where("_landed between _from and _to")
+        .withColumn("_before", F.sum("_newer").over(before))
+        .where("_newer = 0")
+        .groupBy("snapshot_epoch", "landed_at", "n_rows").agg(F.sum("_before").alias("newer_polls_before"))
+        .where("newer_polls_before > 0")
     )
+    delay = F.timestamp_diff("SECOND", utc_time(F.col("snapshot_epoch")), F.col("landed_at"))
+    return late.select("snapshot_epoch", "landed_at", delay.cast("bigint").alias("delay_seconds"), "n_rows", "newer_polls_before")
 
 
 LATE_POLL_REPORT_SQL = """

@@ -7,15 +7,18 @@ opened.
 
 Below the date, ``content=polled`` holds rows as the feed delivers them and ``content=enriched``
 copies of them with flight times, so that enrichment never doubles a poll for its readers. Each
-landing has a folder of its own, ``landing=<name>``, and a landing whose folder exists is skipped: a
-job restarted after a stop lands its rows once, neither lost nor doubled, and the rest of a poll can
-land later. Spark's file commit makes each landing all-or-nothing.
+landing has a folder of its own, ``landing=<name>``, and in it one for each attempt to write it. Once
+all files of an attempt stand in place, its name is added to the list in ``_landed``; readers see
+the listed attempts alone. So a job that stopped at any point, also while its files were moved into
+place, can simply run again: its rows land once, neither lost nor doubled, and the rest of a poll
+can land later.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 import re
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -63,14 +66,29 @@ def with_partition_keys(df: DataFrame, zone: str = PARIS) -> DataFrame:
     return df.select("*", *[keys[c].alias(c) for c in PARTITION_COLUMNS])
 
 
-CONTENT_COLUMNS = ["content", "landing"]
+ATTEMPT_COLUMNS = ["content", "landing", "attempt"]
 _STORED_SCHEMA = T.StructType(
-    list(RAW_ZONE_SCHEMA.fields) + [T.StructField(c, T.StringType()) for c in CONTENT_COLUMNS]
+    list(RAW_ZONE_SCHEMA.fields) + [T.StructField(c, T.StringType()) for c in ATTEMPT_COLUMNS]
 )
 
 
-def _stored(spark: SparkSession, root: str) -> DataFrame | None:
-    return if_exists(lambda: spark.read.schema(_STORED_SCHEMA).parquet(root))
+def _landed(spark: SparkSession, root: str) -> DataFrame:
+    """(content, landing, attempt) of every whole landing; if two jobs wrote the same one, one attempt counts."""
+    schema = ", ".join(f"{c} string" for c in ATTEMPT_COLUMNS)
+    listed = if_exists(lambda: spark.read.schema(schema).parquet(f"{root}/_landed/attempts"))
+    if listed is None:
+        return spark.createDataFrame([], schema)
+    return listed.groupBy("content", "landing").agg(F.min("attempt").alias("attempt"))
+
+
+def _write_landings(rows: DataFrame, landings: DataFrame, root: str, zone: str, content: str) -> None:
+    """Write ``rows`` (with a column ``landing``) as a new attempt, then list it for each of ``landings``."""
+    own = {"content": F.lit(content), "attempt": F.lit(uuid.uuid4().hex)}
+    keyed = with_partition_keys(rows, zone).withColumns(own)
+    keyed.write.mode("append").partitionBy(*PARTITION_COLUMNS, *ATTEMPT_COLUMNS).parquet(root)
+    # One file, which appears as a whole or not at all.
+    listed = landings.withColumns(own).select(ATTEMPT_COLUMNS)
+    listed.coalesce(1).write.mode("append").parquet(f"{root}/_landed/attempts")
 
 
 def landing_name(rows: DataFrame) -> str:
@@ -94,30 +112,29 @@ def land_snapshots(
     rows = df.select(*schemas.POSITION_COLUMNS)
     landing = landing or landing_name(rows)
     own = (F.col("content") == F.lit(content)) & (F.col("landing") == F.lit(landing))
-    before = _stored(spark, root)
-    if before is not None and not before.where(own).isEmpty():
+    if not _landed(spark, root).where(own).isEmpty():
         return 0
-    keyed = with_partition_keys(rows, zone).withColumns({"content": F.lit(content), "landing": F.lit(landing)})
-    keyed.write.mode("append").partitionBy(*PARTITION_COLUMNS, *CONTENT_COLUMNS).parquet(root)
-    return _stored(spark, root).where(own).select("snapshot_epoch").distinct().count()
+    name = spark.range(1).select(F.lit(landing).alias("landing"))
+    _write_landings(rows.withColumn("landing", F.lit(landing)), name, root, zone, content)
+    return _stored(spark, root, content).where(own).select("snapshot_epoch").distinct().count()
 
 
 def land_feed(rows: DataFrame, root: str, zone: str = PARIS) -> None:
     """Append the rows of many named landings (column ``landing``) that the zone does not hold yet."""
     validate_snapshot_schema(rows)
-    before = _stored(rows.sparkSession, root)
-    if before is not None:
-        landed = before.where("content = 'polled'").select("landing").distinct()
-        rows = rows.join(bounded_broadcast(landed), "landing", "left_anti")
-    keyed = with_partition_keys(rows.select(*schemas.POSITION_COLUMNS, "landing"), zone)
-    (keyed.withColumn("content", F.lit("polled"))
-     .write.mode("append").partitionBy(*PARTITION_COLUMNS, *CONTENT_COLUMNS).parquet(root))
+    landed = _landed(rows.sparkSession, root).where("content = 'polled'").select("landing")
+    new = rows.select(*schemas.POSITION_COLUMNS, "landing").join(bounded_broadcast(landed), "landing", "left_anti")
+    _write_landings(new, new.select("landing").distinct(), root, zone, "polled")
+
+
+def _stored(spark: SparkSession, root: str, content: str) -> DataFrame:
+    rows = spark.read.schema(_STORED_SCHEMA).parquet(root).where(F.col("content") == F.lit(content))
+    return rows.join(_landed(spark, root), ATTEMPT_COLUMNS, "left_semi")
 
 
 def read_raw_zone(spark: SparkSession, root: str, content: str = "polled") -> DataFrame:
     """Read a Parquet raw zone with its declared schema; partition columns come from folders."""
-    stored = spark.read.schema(_STORED_SCHEMA).parquet(root)
-    return stored.where(F.col("content") == F.lit(content)).select(RAW_ZONE_SCHEMA.fieldNames())
+    return _stored(spark, root, content).select(RAW_ZONE_SCHEMA.fieldNames())
 
 
 # Column order of raw-zone CSV files: poll keys first, then the nineteen feed attributes, then
@@ -244,18 +261,37 @@ def latest_snapshot_file(spark: SparkSession, root: str, day: _dt.date | None =
     Only names decide, so a file that landed late never hides a newer poll; files are listed, and
     only the newest is read. Plain and enriched files (``flights_<stamp>.csv`` and
     ``flights_details_<stamp>.csv``) of the same stamp count together. Columns go by header name.
-    The day defaults to the latest one with a file; a day without files raises LookupError.
+    The day defaults to the latest one with a file; a day without files raises LookupError. Where
+    files stand in day folders (``tech_day=...``), only that day's folder is listed.
     """
-    files = spark.read.option("recursiveFileLookup", "true").text(root).inputFiles()
-    named = [(found[1], found[0], file) for file in files if (found := _SNAPSHOT_FILE.search(file))]
-    stamp = max((s for s, _, _ in named if day is None or s.startswith(f"{day:%Y%m%d}")), default=None)
-    if stamp is None:
-        raise LookupError(f"no snapshot file {'at all' if day is None else f'on {day}'}")
-    parts: dict[str, list[str]] = {}
-    for s, name, file in named:
-        if s == stamp:
-            parts.setdefault(name, []).append(file)
-    return reduce(DataFrame.unionByName, [_snapshot_file(spark, p, stamp) for p in parts.values()])
+    for folder in _day_folders(spark, root, day):
+        files = spark.read.option("recursiveFileLookup", "true").text(folder).inputFiles()
+        named = [(found[1], found[0], file) for file in files if (found := _SNAPSHOT_FILE.search(file))]
+        stamp = max((s for s, _, _ in named if day is None or s.startswith(f"{day:%Y%m%d}")), default=None)
+        if stamp is not None:
+            parts: dict[str, list[str]] = {}
+            for s, name, file in named:
+                if s == stamp:
+                    parts.setdefault(name, []).append(file)
+            return reduce(DataFrame.unionByName, [_snapshot_file(spark, p, stamp) for p in parts.values()])
+    raise LookupError(f"no snapshot file {'at all' if day is None else f'on {day}'}")
+
+
+def _day_folders(spark: SparkSession, root: str, day: _dt.date | None) -> list[str]:
+    """The folders of ``day``, or of all days, newest first; ``root`` itself if it has no day folders."""
+    path = spark._jvm.org.apache.hadoop.fs.Path
+
+    def matching(days: str) -> list[str]:
+        found = []
+        for pattern in (f"tech_day={days}", f"tech_year=*/tech_month=*/tech_day={days}"):
+            place = path(f"{root}/{pattern}")
+            found += place.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(place) or []
+        return sorted((f.getPath().toString() for f in found), key=lambda p: p.rpartition("=")[2], reverse=True)
+
+    if day is not None and (own := matching(f"{day:%Y-%m-%d}")):
+        return own
+    every = matching("*")
+    return [root] if not every else every if day is None else []
 
 
 def _snapshot_file(spark: SparkSession, parts: list[str], stamp: str) -> DataFrame:

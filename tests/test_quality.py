@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 from flightdeck import schemas
 from flightdeck.operators.quality import column_fill_counts, drop_empty_columns
@@ -93,3 +94,15 @@ def test_hot_keys_shrink_before_the_shuffle(spark, small_dir):
     sessions_plan = history.flight_sessions(pos)._jdf.queryExecution().executedPlan().toString()
     first_exchange = sessions_plan.rindex("Exchange hashpartitioning")
     assert "partial_count" in sessions_plan[first_exchange:]
+
+
+def test_late_polls_in_any_landing_order(spark):
+    rng = random.Random(5)
+    epochs = rng.sample(range(1_729_500_000, 1_729_600_000), 120)
+    landed = {e: dt.datetime(2024, 10, 21) + dt.timedelta(seconds=rng.randrange(60)) for e in epochs}  # with ties
+    landed[epochs[0]] = None
+    rows = [(e, at) for e, at in landed.items()]
+    columns = "snapshot_epoch bigint, ingested_at timestamp_ntz"
+    found = {r.snapshot_epoch: r.newer_polls_before for r in quality.late_poll_report(spark.createDataFrame(rows, columns)).collect()}
+    wanted = {e: sum(f > e and b is not None and b < at for f, b in rows) for e, at in rows if at is not None}
+    assert found == {e: n for e, n in wanted.items() if n}

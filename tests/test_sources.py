@@ -65,6 +65,21 @@ def test_the_rest_of_a_poll_can_land_later(spark, odd_dir):
     assert rawzone.read_raw_zone(spark, root, content="enriched").count() == parts[0].count()
 
 
+def test_a_landing_cut_short_is_completed_by_the_next_run(spark, small_dir):
+    rows = tables.positions(spark, small_dir).orderBy("snapshot_epoch", "id", "ingested_at").limit(500)
+    root = _scratch() + "/zone"
+    # As a job leaves it that stopped while its files were moved into place: some of them, and nothing listed.
+    half = rows.limit(200).withColumns({"landing": F.lit("one"), "content": F.lit("polled"), "attempt": F.lit("0")})
+    rawzone.with_partition_keys(half).write.partitionBy(*rawzone.PARTITION_COLUMNS, *rawzone.ATTEMPT_COLUMNS).parquet(root)
+    assert rawzone.read_raw_zone(spark, root).isEmpty()
+    for polls in (rows.select("snapshot_epoch").distinct().count(), 0):
+        assert rawzone.land_snapshots(rows, root, landing="one") == polls
+        back = rawzone.read_raw_zone(spark, root).select(rows.columns)
+        assert back.count() == 500 and back.exceptAll(rows).isEmpty()
+    rawzone.land_feed(rows.withColumn("landing", F.lit("one")), root)
+    assert rawzone.read_raw_zone(spark, root).count() == 500
+
+
 def test_only_a_missing_path_counts_as_nothing_there(spark):
     assert if_exists(lambda: spark.read.schema("a int").parquet(_scratch() + "/zone")) is None
     with pytest.raises(AnalysisException):
@@ -251,6 +266,19 @@ def test_latest_snapshot_file_goes_by_name_and_header(spark):
         rawzone.latest_snapshot_file(spark, root, dt.date(2024, 10, 22))
 
 
+def test_only_the_folder_of_the_wanted_day_is_searched(spark):
+    root = _scratch()
+    # Made-up snapshot files; the one under the 20th has a name of the 21st, and the 22nd has a folder but no file.
+    _snapshot_file(f"{root}/tech_year=2024/tech_month=2024-10/tech_day=2024-10-20", "flights_20241021_100000.csv", "id", "1")
+    _snapshot_file(f"{root}/tech_year=2024/tech_month=2024-10/tech_day=2024-10-21", "flights_20241021_080000.csv", "id", "2")
+    os.makedirs(f"{root}/tech_year=2024/tech_month=2024-10/tech_day=2024-10-22")
+    for day in (None, dt.date(2024, 10, 21)):
+        assert [r.id for r in rawzone.latest_snapshot_file(spark, root, day).collect()] == ["2"]
+    for day in (dt.date(2024, 10, 20), dt.date(2024, 10, 22), dt.date(2024, 10, 23)):
+        with pytest.raises(LookupError):
+            rawzone.latest_snapshot_file(spark, root, day)
+
+
 def test_feed_landings_are_stored_once_each(spark):
     feed, zone = _scratch(), f"{_scratch()}/zone"
 
