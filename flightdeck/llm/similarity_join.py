@@ -32,7 +32,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flightdeck.llm.common import broadcast_if_small, read_table, settled
@@ -427,21 +427,28 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80, words: int = 5) ->
 def _unsettled_pairs(met: DataFrame, facts: DataFrame, components: DataFrame, percent: int) -> DataFrame:
     """Pairs of sets that share an index entry, lie in different components and may be similar.
 
-    In every entry the sets outside the component of one of its sets are paired with all others.
+    In every entry the sets outside the component of one of its sets are paired with all others. Sets
+    that have much in common share many entries: of the entries that hold the same sets, one is
+    enough, and of those left each pair comes from the one with the smallest key alone.
     """
     named = met.join(components.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
         "component", F.coalesce("component", "set_id"))
     rows = named.select("key", "set_id", "component")
     main = rows.groupBy("key").agg(F.min("component").alias("main"), F.max("component").alias("last")).where("main < last")
     # Most entries lie within one component; only the others need what is known of their sets.
-    mixed_entries = settled(rows.join(main.select("key", "main"), "key").join(facts, "set_id"), "similarity")
+    several = settled(rows.join(main.select("key", "main"), "key").distinct(), "similarity")
+    held = [F.bit_xor(F.xxhash64(F.lit(seed), "set_id")).alias(f"held{seed}") for seed in (1, 2)]
+    contents = several.groupBy("key").agg(F.count(F.lit(1)).alias("n_sets"), *held)
+    chosen = contents.groupBy("n_sets", "held1", "held2").agg(F.min("key").alias("key")).select("key")
+    smaller = Window.partitionBy("set_id").orderBy("key").rowsBetween(Window.unboundedPreceding, -1)
+    entries = several.join(chosen, "key").withColumn("smaller", F.collect_list("key").over(smaller))
+    mixed_entries = settled(entries.join(facts, "set_id"), "similarity")
     x, y = mixed_entries.where("component <> main").alias("x"), mixed_entries.alias("y")
     apart = (F.col("x.key") == F.col("y.key")) & (F.col("x.component") != F.col("y.component"))
-    return (
-        x.join(y, apart & _may_be_similar("x", "y", percent))
-        .select(F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b"))
-        .distinct()
-    )
+    once = (F.col("y.component") == F.col("y.main")) | (F.col("x.set_id") < F.col("y.set_id"))
+    first = ~F.arrays_overlap("x.smaller", "y.smaller")
+    pairs = x.join(y, apart & once & _may_be_similar("x", "y", percent) & first)
+    return pairs.select(F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b"))
 
 
 def run_near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
