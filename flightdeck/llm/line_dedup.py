@@ -7,7 +7,8 @@ put together from windows: passages that two shorter ones do not cover.
 Lines are hashed, and winnowing picks the one with the smallest hash from every window. Equal
 windows pick the same line, so only windows whose picked line is picked elsewhere too can repeat.
 Of these, the hash of all lines together is compared, and every place of a window but the earliest
-is removed.
+is removed. Lines that a later place shares with the earliest one, where a passage overlaps itself,
+stay.
 """
 
 from __future__ import annotations
@@ -72,7 +73,8 @@ def _blank_windows(hashed: DataFrame, window_lines: int) -> DataFrame:
 def repeated_runs(docs: DataFrame, window_lines: int = 3, window_chars: int = 100) -> DataFrame:
     """(doc_id, text_hash, first_line, last_line) of every window that an earlier place holds too.
 
-    Places are ordered by doc_id, then line number. Windows of one document can overlap.
+    Places are ordered by doc_id, then line number. Windows of one document can overlap; one that
+    overlaps its own earliest place starts after that.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     hashed = docs.select(
@@ -88,7 +90,10 @@ def repeated_runs(docs: DataFrame, window_lines: int = 3, window_chars: int = 10
     shared = settled(windows.join(picked.where("one <> other"), "line", "left_semi").drop("line"), "line_dedup/shared")
     earliest = shared.groupBy("hash").agg(F.min(F.struct(*DOCUMENT, "first_line")).alias("source"), F.count(F.lit(1)).alias("places"))
     later = shared.join(earliest.where("places > 1"), "hash").where(F.struct(*DOCUMENT, "first_line") != F.col("source"))
-    return later.select(*DOCUMENT, "first_line", "last_line")
+    same = (F.col("source.doc_id") == F.col("doc_id")) & (F.col("source.text_hash") == F.col("text_hash"))
+    after_source = F.col("source.first_line") + F.col("last_line") - F.col("first_line") + 1
+    start = F.when(same, F.greatest("first_line", after_source)).otherwise(F.col("first_line"))
+    return later.select(*DOCUMENT, start.alias("first_line"), "last_line")
 
 
 def drop_repeated_lines(docs: DataFrame, window_lines: int = 3, window_chars: int = 100) -> DataFrame:

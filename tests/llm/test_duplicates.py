@@ -104,15 +104,16 @@ def test_repeated_passages_leave_the_later_document(spark):
 
 def without_repeats(texts: list[str]) -> list[tuple[str, int]]:
     """What drop_repeated_lines leaves, from comparing every stretch of lines with all earlier ones."""
-    seen, left = set(), []
-    for text in texts:
+    seen, left = {}, []
+    for number, text in enumerate(texts):
         lines, gone = text.split("\n"), set()
         for first in range(len(lines)):
             for end in range(first + 1, len(lines) + 1):
                 part = tuple(lines[first:end])
                 if any(part) and (len(part) >= 3 or sum(map(len, part)) >= 100):
-                    gone |= set(range(first, end)) if part in seen else set()
-                    seen.add(part)
+                    source, start = seen.setdefault(part, (number, first))
+                    if (source, start) != (number, first):  # lines of the first copy itself stay
+                        gone |= set(range(max(first, start + len(part)) if source == number else first, end))
         left.append(("\n".join(line for i, line in enumerate(lines) if i not in gone), len(gone)))
     return left
 
@@ -121,7 +122,8 @@ def test_repeats_around_a_frequent_line_equal_all_stretches(spark):
     r = random.Random(5)
     frequent, lines = "licensed to all", [f"line {i} " + "x" * r.choice([3, 50, 95, 120]) for i in range(40)]
     passages = [[r.choice(lines), frequent, r.choice(lines)] for _ in range(12)] + [[r.choice(lines), *[""] * r.randint(1, 6)] for _ in range(6)]
-    texts = [frequent, *["\n".join(["k", frequent, "m"])] * 2]
+    texts = [frequent, *["\n".join(["k", frequent, "m"])] * 2, *["\n".join(["same"] * n) for n in (6, 3)]]
+    assert without_repeats(texts)[3:] == [("same\nsame\nsame", 3), ("", 3)]
     for _ in range(80):
         texts.append("\n".join(sum((r.choice([r.choice(passages), [r.choice(lines)], [f"new {r.random()}"], [frequent], [""]]) for _ in range(7)), [])))
     found = sorted((x.doc_id, x.text, x.n_removed) for x in drop_repeated_lines(documents(spark, texts)).collect())
