@@ -100,20 +100,15 @@ def _mixed(a: Column, b: Column) -> Column:
 def _with_repeated_words(rows: DataFrame) -> DataFrame:
     """``rows`` with n_repeat_words: the words inside those of their ``windows`` that occur twice or more.
 
-    A window's hash and its place share one long, so that sorting brings equal windows together.
+    Windows are sorted by hash, each with its place, so that equal ones come together.
     """
-    sized = rows.withColumn("place_bits", F.length(F.bin(F.size("windows"))))
-    packed = sized.withColumn(
-        "packed", F.expr("sort_array(transform(windows, (w, i) -> shiftleft(w, place_bits) | i))")
-    )
-    places = packed.withColumn(
+    placed = rows.withColumn("placed", F.expr("sort_array(transform(windows, (w, i) -> struct(w as hash, i as place)))"))
+    places = placed.withColumn(
         "places",
         F.expr("""
             sort_array(transform(
-                filter(packed, (w, i) ->
-                    shiftright(w, place_bits) = shiftright(get(packed, i + 1), place_bits)
-                    or shiftright(w, place_bits) = shiftright(get(packed, i - 1), place_bits)),
-                w -> w & (shiftleft(1L, place_bits) - 1)))"""),
+                filter(placed, (w, i) -> w.hash = get(placed, i + 1).hash or w.hash = get(placed, i - 1).hash),
+                w -> cast(w.place as bigint)))"""),
     )
     return places.withColumn(
         "n_repeat_words",
