@@ -3,13 +3,15 @@
 Patterns find the well-formed cases. Every other string of six or more characters is a candidate for
 a small convolutional network, which reads the string and what stands around it and says which kind
 of secret it is, if any. Long strings are read in overlapping windows, of which the strongest answer
-counts. The network is trained on what the patterns label in a sample of the same documents. A part
-of the sample is held back to calibrate its probabilities and to set one threshold per kind, the
-highest that finds nearly all of the held-back secrets of that kind. A string can be of several kinds.
+counts. The network is trained on what the patterns label in the same documents: it takes its first
+shape from some of them, then learns from all but a quarter. All documents of that quarter serve to
+calibrate its probabilities and to set one threshold per kind, the highest that finds nearly all of
+their secrets of that kind. A string can be of several kinds.
 """
 
 from __future__ import annotations
 
+import copy
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -17,15 +19,28 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from flightdeck.llm.common import read_table
-from flightdeck.llm.spans import N_CLASSES, Span, character_classes, digest, overlaps, snippets, written
+from flightdeck.llm.common import fold, read_table
+from flightdeck.llm.spans import CLASSES, N_CLASSES, Span, character_classes, digest, overlaps, snippets, written
 
 KINDS = ["assign", "access", "hex"]
 
-#: Documents per sample that the network is trained on, at most.
+#: Documents with and without secrets that give the network its first shape, at most.
 SAMPLE_DOCS = 300
 
+#: Every so many-th document is held back from training.
+FOLDS = 4
+
+#: Texts that the network learns from in one step, and how far a step goes.
+STEP_TEXTS, STEP_RATE = 200, 0.05
+
+#: Softmax temperatures to choose from.
+HEATS = (1.0, 1.5, 2.0, 3.0, 5.0)
+
+#: Steps of the log odds, per unit, in which thresholds are told apart.
+GRID = 100
+
 #: Characters of a window before and from its start on. The first window starts with the candidate.
 BEFORE, AFTER = 20, 44
 
@@ -48,9 +63,15 @@ _ASSIGN = re.compile(
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
 _HEX_BYTES = bytes(int(chr(b) in "0123456789abcdef") for b in range(256))
+_ANY_SECRET = r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=]|AKIA[A-Z0-9]{16}|[0-9a-f]{24}"""
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{6,}")
 
 
+#: The class of each class's letters in upper case.
+_UPPER = np.arange(N_CLASSES)
+_UPPER[CLASSES[ord("a") : ord("z") + 1]] = CLASSES[ord("A") : ord("Z") + 1]
+
+
 def pattern_spans(text: str) -> list[Span]:
     """Well-formed secrets by place, then kind; leftmost matches of a kind do not overlap."""
     data, spans = text.encode("utf-8", "surrogatepass"), []
@@ -121,24 +142,28 @@ class Network:
         return places, strongest, strongest @ self.w["out"] + self.w["bias"]
 
     def _outputs(self, x: np.ndarray) -> np.ndarray:
-        return np.concatenate([self._forward(block)[2] for block in np.array_split(x, -(-len(x) // 2048))])
+        return np.concatenate([self._forward(block)[2] for block in np.array_split(x, max(1, -(-len(x) // 2048)))])
 
     def probabilities(self, x: np.ndarray) -> np.ndarray:
         return _softmax(self._outputs(x) / self.heat)
 
     def scan(self, classes: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """``probabilities`` of the windows at ascending ``starts`` of one row of classes; windows share their filter answers."""
-        found = [np.zeros((0, len(KINDS) + 1))]
+        """``probabilities`` of the windows at ascending ``starts`` of one row of classes."""
+        return _softmax(self.scan_outputs(classes, starts) / self.heat)
+
+    def scan_outputs(self, classes: np.ndarray, starts: np.ndarray, precision: type = np.float64) -> np.ndarray:
+        """Outputs of the windows at ascending ``starts`` of one row of classes; windows share their filter answers."""
+        found, w = [np.zeros((0, len(KINDS) + 1), precision)], {k: v.astype(precision) for k, v in self.w.items()}
         edges = np.searchsorted(starts, np.arange(BEFORE, len(classes) + BLOCK, BLOCK))
         for block, (first, last) in enumerate(zip(edges[:-1], edges[1:])):
             if first == last:
                 continue
             part = classes[block * BLOCK : (block + 1) * BLOCK + BEFORE + AFTER]
             steps = len(part) - self.WIDTH + 1
-            answers = self.w["shift"] + sum(self.w["filters"][k].take(part[k : k + steps], axis=0) for k in range(self.WIDTH))
+            answers = w["shift"] + sum(w["filters"][k].take(part[k : k + steps], axis=0) for k in range(self.WIDTH))
             at = starts[first:last] - block * BLOCK
             strongest = np.concatenate((_highest(answers, BEFORE)[at - BEFORE], _highest(answers, AFTER - self.WIDTH + 1)[at]), axis=1)
-            found.append(_softmax((np.maximum(strongest, 0) @ self.w["out"] + self.w["bias"]) / self.heat))
+            found.append(np.maximum(strongest, 0) @ w["out"] + w["bias"])
         return np.concatenate(found)
 
     def train(self, x: np.ndarray, kinds: np.ndarray, steps: int = 400, batch: int = 64, rate: float = 0.02) -> None:
@@ -147,23 +172,40 @@ class Network:
         square = {k: np.zeros_like(v) for k, v in self.w.items()}
         for _ in range(steps):
             rows = np.concatenate([rng.choice(g, batch // len(groups)) for g in groups])
-            places, strongest, z = self._forward(x[rows])
-            error = (_softmax(z) - np.eye(len(KINDS) + 1)[kinds[rows]]) / len(rows)
-            down = (error @ self.w["out"].T) * (strongest > 0)
-            grad = {"out": strongest.T @ error, "bias": error.sum(axis=0), "filters": np.zeros_like(self.w["filters"])}
-            grad["shift"] = down.reshape(len(rows), 2, -1).sum(axis=(0, 1))
-            filters = np.tile(np.arange(self.FILTERS), 2)
-            for k in range(self.WIDTH):
-                np.add.at(grad["filters"][k], (np.take_along_axis(x[rows], places + k, axis=1), filters), down)
-            for k, g in grad.items():
+            for k, g in self._gradient(x[rows], kinds[rows], np.full(len(rows), 1 / len(rows))).items():
                 square[k] = 0.95 * square[k] + 0.05 * g**2
                 self.w[k] -= rate * g / (np.sqrt(square[k]) + 1e-4)
 
+    def _gradient(self, x: np.ndarray, kinds: np.ndarray, shares: np.ndarray) -> dict[str, np.ndarray]:
+        """Gradient of the loss over rows that count by their ``shares``."""
+        places, strongest, z = self._forward(x)
+        error = (_softmax(z) - np.eye(len(KINDS) + 1)[kinds]) * shares[:, None]
+        down = (error @ self.w["out"].T) * (strongest > 0)
+        grad = {"out": strongest.T @ error, "bias": error.sum(axis=0), "filters": np.zeros_like(self.w["filters"])}
+        grad["shift"] = down.reshape(len(x), 2, -1).sum(axis=(0, 1))
+        filters = np.tile(np.arange(self.FILTERS), 2)
+        for k in range(self.WIDTH):
+            np.add.at(grad["filters"][k], (np.take_along_axis(x, places + k, axis=1), filters), down)
+        return grad
+
+    def learn(self, texts: list[str]) -> None:
+        """One step towards what the patterns say of ``texts``, in which every kind counts equally.
+
+        Windows that the network already tells for certain have no gradient to speak of and are passed over.
+        """
+        parts = [labelled_outputs(t, self, np.float32) for t in texts]
+        x, kinds, z = (np.concatenate([p[i] for p in parts]) for i in range(3))
+        open_rows = _softmax(z)[np.arange(len(kinds)), kinds] < 0.999
+        if open_rows.any():
+            shares = 1 / np.bincount(kinds)[kinds[open_rows]] / len(np.unique(kinds))
+            for k, g in self._gradient(x[open_rows], kinds[open_rows], shares).items():
+                self.w[k] -= STEP_RATE * g
+
     def calibrate(self, x: np.ndarray, kinds: np.ndarray) -> None:
         """Set the softmax temperature that fits held-back rows best, then a threshold per kind."""
         z = self._outputs(x)
         loss = lambda heat: -np.log(_softmax(z / heat)[np.arange(len(kinds)), kinds] + 1e-9).mean()
-        self.heat = min((1.0, 1.5, 2.0, 3.0, 5.0), key=loss)
+        self.heat = min(HEATS, key=loss)
         p = self.probabilities(x)
         for k in range(len(KINDS)):
             own = np.sort(p[kinds == k + 1, k + 1])
@@ -208,6 +250,77 @@ def labelled_candidates(texts: list[str]) -> Labelled:
     return Labelled(np.array(x).reshape(len(x), BEFORE + AFTER).astype(np.int64), np.array(kinds, np.int64))
 
 
+def labelled_outputs(text: str, network: Network, precision: type = np.float64) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(windows, kinds, outputs of ``network``) of the labelled candidates of a text."""
+    if pattern_spans(text):
+        rows = labelled_candidates([text])
+        return rows.x, rows.kinds, network._outputs(rows.x)
+    # Without a secret every window is of kind 0, so the text is read in one go.
+    starts = np.array([w for c in candidates(text) for w in window_starts(*c)], np.int64)
+    classes = np.pad(character_classes(text), (BEFORE, AFTER + BEYOND))
+    versions = (classes, _UPPER[classes])
+    x = np.concatenate([np.lib.stride_tricks.sliding_window_view(v, BEFORE + AFTER)[starts] for v in versions])
+    return x, np.zeros(len(x), np.int64), np.concatenate([network.scan_outputs(v, BEFORE + starts, precision) for v in versions])
+
+
+def learn_from_all(docs: DataFrame, network: Network) -> Network:
+    """``network`` after a pass over ``docs``: every task learns from its documents, and their mean counts."""
+    shared = docs.sparkSession.sparkContext.broadcast(network)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        own, n = copy.deepcopy(shared.value), 0
+        for batch in batches:
+            texts = batch["text"].tolist()
+            for first in range(0, len(texts), STEP_TEXTS):
+                own.learn(texts[first : first + STEP_TEXTS])
+            n += len(texts)
+        if n:
+            weights = np.concatenate([w.ravel() for w in own.w.values()])
+            yield pd.DataFrame({"place": np.arange(len(weights)), "total": n * weights, "n": n})
+
+    sums = docs.select("text").mapInPandas(run, "place long, total double, n long").groupBy("place").agg(F.sum("total") / F.sum("n"))
+    means = np.array([r[1] for r in sorted(sums.collect())])  # a row per weight of the network
+    learned = copy.deepcopy(network)
+    if len(means):
+        ends = np.cumsum([w.size for w in network.w.values()])
+        learned.w = {k: part.reshape(w.shape) for (k, w), part in zip(network.w.items(), np.split(means, ends[:-1]))}
+    return learned
+
+
+def calibrate_on_all(docs: DataFrame, network: Network) -> Network:
+    """``network`` with the temperature and thresholds that ``Network.calibrate`` would set from all ``docs``.
+
+    Thresholds lie on a grid of log odds, at most one step below.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(network)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows, losses = [], np.zeros(len(HEATS))
+            for text in batch["text"]:
+                _, kinds, z = labelled_outputs(text, shared.value)
+                secret = np.flatnonzero(kinds)
+                for i, heat in enumerate(HEATS):
+                    p = _softmax(z / heat)[np.arange(len(kinds)), kinds]
+                    losses[i] -= np.log(p + 1e-9).sum()
+                    own = np.clip(p[secret], 1e-12, 1 - 1e-12)
+                    steps = np.floor(GRID * np.log(own / (1 - own))).astype(int)
+                    rows += [(heat, k, step, 1, 0.0) for k, step in zip(kinds[secret], steps)]
+            rows += [(heat, 0, 0, 0, loss) for heat, loss in zip(HEATS, losses)]
+            yield pd.DataFrame(rows, columns=["heat", "kind", "step", "n", "loss"])
+
+    found = docs.select("text").mapInPandas(run, "heat double, kind int, step int, n long, loss double")
+    counts = found.groupBy("heat", "kind", "step").agg(F.sum("n").alias("n"), F.sum("loss").alias("loss")).toPandas()
+    calibrated = copy.deepcopy(network)
+    calibrated.thresholds = np.full(len(KINDS), 1.1)  # a kind never seen is never added
+    if len(counts):
+        calibrated.heat = float(counts[counts["kind"] == 0].sort_values(["loss", "heat"])["heat"].iloc[0])
+        for k, own in counts[(counts["heat"] == calibrated.heat) & (counts["kind"] > 0)].sort_values("step").groupby("kind"):
+            lowest = own["step"][own["n"].cumsum() > int((1 - RECALL) * own["n"].sum())].iloc[0]
+            calibrated.thresholds[k - 1] = (1 - 1e-9) / (1 + np.exp(-lowest / GRID))
+    return calibrated
+
+
 def train_network(texts: list[str]) -> Network | None:
     """A calibrated network trained on ``texts``; None if they hold no secret or nothing else."""
     fit, held = labelled_candidates([t for i, t in enumerate(texts) if i % 4]), labelled_candidates(texts[::4])
@@ -219,6 +332,15 @@ def train_network(texts: list[str]) -> Network | None:
     return network
 
 
+def learn_network(docs: DataFrame) -> Network | None:
+    """A network that learned from all of ``docs``; None if they hold no secret or nothing else."""
+    first = train_network(snippets(docs, _ANY_SECRET, SAMPLE_DOCS) + snippets(docs, "[0-9]", SAMPLE_DOCS))
+    if first is None:
+        return None
+    texts, held = docs.where("text is not null"), fold(F.col("doc_id"), FOLDS) == 0
+    return calibrate_on_all(texts.where(held), learn_from_all(texts.where(~held), first))
+
+
 def score_candidates(text: str, found: list[tuple[int, int]], network: Network) -> np.ndarray:
     """The highest probability of every kind (0: none) over the windows of each candidate."""
     windows = [window_starts(*c) for c in found]
@@ -261,5 +383,4 @@ def scan_secrets(docs: DataFrame, network: Network | None) -> DataFrame:
 def run_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets in every document: counts by kind, a digest of the pattern matches, and all spans."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    keys = snippets(docs, "[0-9][A-Za-z]{1,6}[0-9]", SAMPLE_DOCS)
-    return scan_secrets(docs, train_network(keys + snippets(docs, "[0-9]", SAMPLE_DOCS)))
+    return scan_secrets(docs, learn_network(docs))
