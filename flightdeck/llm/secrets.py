@@ -50,8 +50,8 @@ STEP = AFTER - 24
 #: Characters behind the end of a candidate that its last window reaches, at least.
 BEYOND = 4
 
-#: Characters whose filter answers are held at a time.
-BLOCK = 16_384
+#: Characters whose filter answers are held at a time, and windows that a gradient takes at a time.
+BLOCK, BLOCK_WINDOWS = 4096, 512
 
 #: Share of the held-back secrets of a kind that its threshold must let pass.
 RECALL = 0.98
@@ -64,7 +64,7 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
 _HEX_BYTES = bytes(int(chr(b) in "0123456789abcdef") for b in range(256))
 _ANY_SECRET = r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=]|AKIA[A-Z0-9]{16}|[0-9a-f]{24}"""
-_CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{6,}")
+_KEY_BYTES = bytes(int(chr(b).isascii() and (chr(b).isalnum() or chr(b) in "+/_=-")) for b in range(256))
 
 
 #: The class of each class's letters in upper case.
@@ -85,9 +85,11 @@ def pattern_spans(text: str) -> list[Span]:
     return sorted(spans, key=lambda s: (s.start, KINDS.index(s.kind)))
 
 
-def candidates(text: str) -> list[tuple[int, int]]:
-    """Every string of 6 or more characters that keys are written with."""
-    return [m.span() for m in _CANDIDATE.finditer(text)]
+def candidates(text: str) -> np.ndarray:
+    """(start, end) of every string of 6 or more characters that keys are written with."""
+    inside = np.frombuffer(b"\0" + text.encode("latin-1", "replace").translate(_KEY_BYTES) + b"\0", np.int8)
+    spans = np.flatnonzero(inside[1:] != inside[:-1]).reshape(-1, 2)
+    return spans[spans[:, 1] - spans[:, 0] >= 6]
 
 
 def window_starts(start: int, end: int) -> range:
@@ -95,6 +97,18 @@ def window_starts(start: int, end: int) -> range:
     return range(start, max(start + 1, end + BEYOND - AFTER + STEP), STEP)
 
 
+def all_windows(found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``window_starts`` of all candidates in a row, and where in it those of each candidate begin."""
+    counts = np.maximum(1, -((AFTER - BEYOND - STEP - found[:, 1] + found[:, 0]) // STEP))
+    firsts = np.cumsum(counts) - counts
+    return np.repeat(found[:, 0] - STEP * firsts, counts) + STEP * np.arange(counts.sum()), firsts
+
+
+def padded_classes(text: str) -> np.ndarray:
+    """Character classes of ``text`` between so much padding that every window lies within."""
+    return np.pad(character_classes(text), (BEFORE, AFTER + BEYOND))
+
+
 def surroundings(text: str, start: int) -> np.ndarray:
     """Character classes from BEFORE characters before ``start`` to AFTER characters behind it."""
     first = max(0, start - BEFORE)
@@ -103,17 +117,18 @@ def surroundings(text: str, start: int) -> np.ndarray:
     return np.pad(classes, (left, BEFORE + AFTER - left - len(classes)))
 
 
-def _highest(answers: np.ndarray, width: int) -> np.ndarray:
-    """The highest of ``width`` rows from every row on, by column."""
-    reach = 1
-    while 2 * reach <= width:
-        answers, reach = np.maximum(answers[:-reach], answers[reach:]), 2 * reach
-    return np.maximum(answers[: len(answers) - (width - reach)], answers[width - reach :])
+def _highest(answers: np.ndarray, width: int, at: np.ndarray) -> np.ndarray:
+    """The highest of 16 rows from every row of ``answers`` on, looked up for the ``width`` rows from each of ``at`` on."""
+    found = answers[at]
+    for first in (*range(16, width - 16, 16), width - 16):
+        np.maximum(found, answers[at + first], out=found)
+    return found
 
 
 def _softmax(z: np.ndarray) -> np.ndarray:
-    e = np.exp(z - z.max(axis=1, keepdims=True))
-    return e / e.sum(axis=1, keepdims=True)
+    e = np.ascontiguousarray(z.T)  # few kinds, many rows
+    e = np.exp(e - e.max(axis=0))
+    return (e / e.sum(axis=0)).T
 
 
 class Network:
@@ -132,13 +147,20 @@ class Network:
         }
         self.heat, self.thresholds = 1.0, np.full(len(KINDS), 0.5)
 
-    def _forward(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def _answers(self, x: np.ndarray, precision: type = np.float64) -> np.ndarray:
+        """What every filter answers at each place of rows of character classes; two characters are looked up at once."""
+        steps, f = x.shape[-1] - self.WIDTH + 1, self.w["filters"].astype(precision)
+        pairs = x[..., :-1] * N_CLASSES + x[..., 1:]
+        answers = (f[-1] + self.w["shift"].astype(precision)).take(x[..., self.WIDTH - 1 :], axis=0)
+        for k in range(0, self.WIDTH - 1, 2):
+            answers += (f[k][:, None] + f[k + 1]).reshape(-1, self.FILTERS).take(pairs[..., k : k + steps], axis=0)
+        return answers
+
+    def _forward(self, x: np.ndarray, precision: type = np.float64) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """(place of the strongest answer, that answer, outputs) for rows of character classes."""
-        steps = x.shape[1] - self.WIDTH + 1
-        answers = self.w["shift"] + sum(self.w["filters"][k][x[:, k : k + steps]] for k in range(self.WIDTH))
-        parts = (answers[:, :BEFORE], answers[:, BEFORE:])
-        places = np.concatenate((parts[0].argmax(axis=1), BEFORE + parts[1].argmax(axis=1)), axis=1)
-        strongest = np.maximum(np.concatenate([p.max(axis=1) for p in parts], axis=1), 0)
+        answers = self._answers(x, precision)
+        places = np.concatenate((answers[:, :BEFORE].argmax(axis=1), BEFORE + answers[:, BEFORE:].argmax(axis=1)), axis=1)
+        strongest = np.maximum(answers[np.arange(len(x))[:, None], places, np.tile(np.arange(self.FILTERS), 2)], 0)
         return places, strongest, strongest @ self.w["out"] + self.w["bias"]
 
     def _outputs(self, x: np.ndarray) -> np.ndarray:
@@ -153,17 +175,18 @@ class Network:
 
     def scan_outputs(self, classes: np.ndarray, starts: np.ndarray, precision: type = np.float64) -> np.ndarray:
         """Outputs of the windows at ascending ``starts`` of one row of classes; windows share their filter answers."""
-        found, w = [np.zeros((0, len(KINDS) + 1), precision)], {k: v.astype(precision) for k, v in self.w.items()}
+        found, out, bias = [np.zeros((0, len(KINDS) + 1), precision)], self.w["out"].astype(precision), self.w["bias"].astype(precision)
         edges = np.searchsorted(starts, np.arange(BEFORE, len(classes) + BLOCK, BLOCK))
         for block, (first, last) in enumerate(zip(edges[:-1], edges[1:])):
             if first == last:
                 continue
             part = classes[block * BLOCK : (block + 1) * BLOCK + BEFORE + AFTER]
-            steps = len(part) - self.WIDTH + 1
-            answers = w["shift"] + sum(w["filters"][k].take(part[k : k + steps], axis=0) for k in range(self.WIDTH))
+            answers = self._answers(part, precision)
+            for reach in (1, 2, 4, 8):
+                answers = np.maximum(answers[:-reach], answers[reach:])
             at = starts[first:last] - block * BLOCK
-            strongest = np.concatenate((_highest(answers, BEFORE)[at - BEFORE], _highest(answers, AFTER - self.WIDTH + 1)[at]), axis=1)
-            found.append(np.maximum(strongest, 0) @ w["out"] + w["bias"])
+            strongest = np.concatenate((_highest(answers, BEFORE, at - BEFORE), _highest(answers, AFTER - self.WIDTH + 1, at)), axis=1)
+            found.append(np.maximum(strongest, 0) @ out + bias)
         return np.concatenate(found)
 
     def train(self, x: np.ndarray, kinds: np.ndarray, steps: int = 400, batch: int = 64, rate: float = 0.02) -> None:
@@ -176,16 +199,17 @@ class Network:
                 square[k] = 0.95 * square[k] + 0.05 * g**2
                 self.w[k] -= rate * g / (np.sqrt(square[k]) + 1e-4)
 
-    def _gradient(self, x: np.ndarray, kinds: np.ndarray, shares: np.ndarray) -> dict[str, np.ndarray]:
+    def _gradient(self, x: np.ndarray, kinds: np.ndarray, shares: np.ndarray, precision: type = np.float64) -> dict[str, np.ndarray]:
         """Gradient of the loss over rows that count by their ``shares``."""
-        places, strongest, z = self._forward(x)
+        places, strongest, z = self._forward(x, precision)
         error = (_softmax(z) - np.eye(len(KINDS) + 1)[kinds]) * shares[:, None]
         down = (error @ self.w["out"].T) * (strongest > 0)
         grad = {"out": strongest.T @ error, "bias": error.sum(axis=0), "filters": np.zeros_like(self.w["filters"])}
         grad["shift"] = down.reshape(len(x), 2, -1).sum(axis=(0, 1))
         filters = np.tile(np.arange(self.FILTERS), 2)
         for k in range(self.WIDTH):
-            np.add.at(grad["filters"][k], (np.take_along_axis(x, places + k, axis=1), filters), down)
+            cells = np.take_along_axis(x, places + k, axis=1) * self.FILTERS + filters
+            grad["filters"][k] = np.bincount(cells.ravel(), down.ravel(), N_CLASSES * self.FILTERS).reshape(N_CLASSES, self.FILTERS)
         return grad
 
     def learn(self, texts: list[str]) -> None:
@@ -193,13 +217,20 @@ class Network:
 
         Windows that the network already tells for certain have no gradient to speak of and are passed over.
         """
-        parts = [labelled_outputs(t, self, np.float32) for t in texts]
-        x, kinds, z = (np.concatenate([p[i] for p in parts]) for i in range(3))
+        row, starts, kinds = labelled_row(texts)
+        z = self.scan_outputs(row, starts, np.float32)
         open_rows = _softmax(z)[np.arange(len(kinds)), kinds] < 0.999
-        if open_rows.any():
-            shares = 1 / np.bincount(kinds)[kinds[open_rows]] / len(np.unique(kinds))
-            for k, g in self._gradient(x[open_rows], kinds[open_rows], shares).items():
-                self.w[k] -= STEP_RATE * g
+        if not open_rows.any():
+            return
+        starts, kinds = starts[open_rows], kinds[open_rows]
+        shares = 1 / np.bincount(kinds)[kinds] / len(np.unique(kinds))
+        windows, total = np.lib.stride_tricks.sliding_window_view(row, BEFORE + AFTER), {k: np.zeros_like(v) for k, v in self.w.items()}
+        for first in range(0, len(starts), BLOCK_WINDOWS):
+            some = slice(first, first + BLOCK_WINDOWS)
+            for k, g in self._gradient(windows[starts[some] - BEFORE], kinds[some], shares[some], np.float32).items():
+                total[k] += g
+        for k, g in total.items():
+            self.w[k] -= STEP_RATE * g
 
     def calibrate(self, x: np.ndarray, kinds: np.ndarray) -> None:
         """Set the softmax temperature that fits held-back rows best, then a threshold per kind."""
@@ -223,44 +254,69 @@ class Labelled:
     kinds: np.ndarray
 
 
-def labelled_candidates(texts: list[str]) -> Labelled:
-    """Windows of candidates with the kind that the patterns give them (0: none), also of the texts in upper case.
+def labelled_windows(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where windows of candidates start, the kind that the patterns give them (0: none), and which hold a hexadecimal secret behind a keyword.
 
     The window that holds most of a secret has its kind; others that hold a part of it are left out.
-    A keyword is no secret. In upper case a hexadecimal secret without a keyword keeps the kind of the original.
+    A keyword is no secret.
     """
-    x, kinds = [], []
-    for text in texts:
-        secrets = [(s.kind, _ASSIGN.match(text, s.start).start(1) if s.kind == "assign" else s.start, s.end) for s in pattern_spans(text)]
-        upper = "".join(c.upper() if c.isascii() else c for c in text)
-        for start, end in candidates(text):
-            windows = window_starts(start, end)
+    found = candidates(text)
+    starts, firsts = all_windows(found)
+    kinds, behind = np.zeros(len(starts), np.int64), np.zeros(len(starts), bool)
+    secrets = [(s.kind, _ASSIGN.match(text, s.start).start(1) if s.kind == "assign" else s.start, s.end) for s in pattern_spans(text)]
+    if secrets:
+        ends = np.append(firsts[1:], len(starts))
+        touched = np.unique(np.concatenate([np.flatnonzero((first < found[:, 1]) & (found[:, 0] < last)) for _, first, last in secrets]))
+        for c in touched:
+            start, end = found[c].tolist()
+            windows = starts[firsts[c] : ends[c]].tolist()
             held = {k: [min(w + AFTER, end, last) - max(w, first) for w in windows] for k, first, last in secrets if first < end and start < last}
-            for i, window in enumerate(windows):
+            for i in range(len(windows)):
                 hits = [k for k, shares in held.items() if shares[i] == max(shares)]
-                if not hits and any(shares[i] > 0 for shares in held.values()):
-                    continue
-                kind = 1 + min(map(KINDS.index, hits)) if hits else 0
-                for version in (text, upper):
-                    x.append(surroundings(version, window))
-                    kinds.append(kind)
-                if kind == 1 and "hex" in hits:  # the same strings without their keyword
-                    x += [np.where(np.arange(BEFORE + AFTER) < BEFORE, character_classes(" ")[0], row) for row in x[-2:]]
-                    kinds += 2 * [1 + KINDS.index("hex")]
-    return Labelled(np.array(x).reshape(len(x), BEFORE + AFTER).astype(np.int64), np.array(kinds, np.int64))
-
-
-def labelled_outputs(text: str, network: Network, precision: type = np.float64) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(windows, kinds, outputs of ``network``) of the labelled candidates of a text."""
-    if pattern_spans(text):
-        rows = labelled_candidates([text])
-        return rows.x, rows.kinds, network._outputs(rows.x)
-    # Without a secret every window is of kind 0, so the text is read in one go.
-    starts = np.array([w for c in candidates(text) for w in window_starts(*c)], np.int64)
-    classes = np.pad(character_classes(text), (BEFORE, AFTER + BEYOND))
-    versions = (classes, _UPPER[classes])
-    x = np.concatenate([np.lib.stride_tricks.sliding_window_view(v, BEFORE + AFTER)[starts] for v in versions])
-    return x, np.zeros(len(x), np.int64), np.concatenate([network.scan_outputs(v, BEFORE + starts, precision) for v in versions])
+                if hits:
+                    kinds[firsts[c] + i] = 1 + min(map(KINDS.index, hits))
+                    behind[firsts[c] + i] = "assign" in hits and "hex" in hits
+                elif any(shares[i] > 0 for shares in held.values()):
+                    kinds[firsts[c] + i] = -1
+    kept = kinds >= 0
+    return starts[kept], kinds[kept], behind[kept]
+
+
+def without_keyword(windows: np.ndarray) -> np.ndarray:
+    """``windows`` with spaces before the candidate."""
+    return np.where(np.arange(BEFORE + AFTER) < BEFORE, character_classes(" ")[0], windows)
+
+
+def labelled_candidates(texts: list[str]) -> Labelled:
+    """The windows and kinds of ``labelled_windows``, also of the texts in upper case.
+
+    In upper case a hexadecimal secret without a keyword keeps the kind of the original. One behind a
+    keyword also comes without it.
+    """
+    x, kinds = [np.zeros((0, BEFORE + AFTER), np.int64)], [np.zeros(0, np.int64)]
+    for text in texts:
+        starts, kind, behind = labelled_windows(text)
+        rows = np.lib.stride_tricks.sliding_window_view(padded_classes(text), BEFORE + AFTER)[starts]
+        versions = np.stack((rows, _UPPER[rows], without_keyword(rows), without_keyword(_UPPER[rows])), axis=1)
+        present = np.stack((behind | True, behind | True, behind, behind), axis=1)
+        x.append(versions[present])
+        kinds.append(np.stack((kind, kind, *2 * [np.full(len(kind), 1 + KINDS.index("hex"))]), axis=1)[present])
+    return Labelled(np.concatenate(x), np.concatenate(kinds))
+
+
+def labelled_row(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """What ``labelled_candidates`` returns as one row of character classes, the places in it where candidates' windows start, and their kinds."""
+    parts, places, kinds, length = [np.zeros(BEFORE + AFTER, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], BEFORE + AFTER
+    for text in texts:
+        starts, kind, behind = labelled_windows(text)
+        classes = padded_classes(text)
+        bare = without_keyword(np.lib.stride_tricks.sliding_window_view(classes, BEFORE + AFTER)[starts[behind]])
+        parts += [classes, bare.ravel()]
+        places += [length + BEFORE + starts, length + len(classes) + BEFORE + (BEFORE + AFTER) * np.arange(len(bare))]
+        kinds += [kind, np.full(len(bare), 1 + KINDS.index("hex"))]
+        length += len(classes) + bare.size
+    row, starts = np.concatenate(parts), np.concatenate(places)
+    return np.concatenate((row, _UPPER[row])), np.concatenate((starts, length + starts)), np.tile(np.concatenate(kinds), 2)
 
 
 def learn_from_all(docs: DataFrame, network: Network) -> Network:
@@ -296,10 +352,10 @@ def calibrate_on_all(docs: DataFrame, network: Network) -> Network:
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows, losses = [], np.zeros(len(HEATS))
-            for text in batch["text"]:
-                _, kinds, z = labelled_outputs(text, shared.value)
-                secret = np.flatnonzero(kinds)
+            rows, losses, texts = [], np.zeros(len(HEATS)), batch["text"].tolist()
+            for first in range(0, len(texts), STEP_TEXTS):
+                row, starts, kinds = labelled_row(texts[first : first + STEP_TEXTS])
+                z, secret = shared.value.scan_outputs(row, starts), np.flatnonzero(kinds)
                 for i, heat in enumerate(HEATS):
                     p = _softmax(z / heat)[np.arange(len(kinds)), kinds]
                     losses[i] -= np.log(p + 1e-9).sum()
@@ -341,12 +397,10 @@ def learn_network(docs: DataFrame) -> Network | None:
     return calibrate_on_all(texts.where(held), learn_from_all(texts.where(~held), first))
 
 
-def score_candidates(text: str, found: list[tuple[int, int]], network: Network) -> np.ndarray:
+def score_candidates(text: str, found: np.ndarray, network: Network) -> np.ndarray:
     """The highest probability of every kind (0: none) over the windows of each candidate."""
-    windows = [window_starts(*c) for c in found]
-    firsts = np.cumsum([0, *map(len, windows[:-1])])
-    classes = np.pad(character_classes(text), (BEFORE, AFTER + BEYOND))
-    return np.maximum.reduceat(network.scan(classes, BEFORE + np.array([w for ws in windows for w in ws])), firsts)
+    starts, firsts = all_windows(found)
+    return np.maximum.reduceat(network.scan(padded_classes(text), BEFORE + starts), firsts)
 
 
 def find_secrets(texts: list[str | None], network: Network | None) -> list[tuple[list[Span], list[Span]]]:
@@ -354,13 +408,13 @@ def find_secrets(texts: list[str | None], network: Network | None) -> list[tuple
     results = []
     for text in texts:
         base = pattern_spans(text or "")
-        found = candidates(text or "") if network else []
+        found = candidates(text or "" if network else "")
         if base:
-            found = [c for c in found if not overlaps(Span("", *c), base)]
+            found = found[[not overlaps(Span("", *c), base) for c in found.tolist()]]
         extra: list[Span] = []
-        if found:
+        if len(found):
             p = score_candidates(text, found, network)
-            extra = [Span(KINDS[k], *found[i]) for i, k in np.argwhere(network.passed(p))]
+            extra = [Span(KINDS[k], *found[i].tolist()) for i, k in np.argwhere(network.passed(p))]
         results.append((base, sorted(base + extra, key=lambda s: (s.start, KINDS.index(s.kind)))))
     return results
 
