@@ -32,7 +32,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightdeck.llm.common import broadcast_if_small, read_table, settled
@@ -168,8 +168,8 @@ def parities(shingles: np.ndarray, bits: int) -> np.ndarray:
 
 
 def fine_sketch(shingles: np.ndarray) -> bytes:
-    """Parities with a bit for every one or two shingles, so that they tell sets of any size apart."""
-    return parities(shingles, 1 << max(8, (len(shingles) // 2).bit_length())).tobytes()
+    """Parities with two to four bits for every shingle, so that they tell sets of any size apart."""
+    return parities(shingles, 1 << max(8, (2 * len(shingles)).bit_length())).tobytes()
 
 
 def least_differences(a: bytes, b: bytes) -> int:
@@ -411,7 +411,8 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80, words: int = 5) ->
         "similarity",
     )
     links = _verified(likely, docs, sets, words, percent)
-    apart = _unsettled_pairs(met, facts, connected_components(links), percent).join(likely, ["a", "b"], "left_anti")
+    # Written first, as the anti-join would else see every repetition of a pair.
+    apart = settled(_unsettled_pairs(met, facts, connected_components(links), percent), "similarity").join(likely, ["a", "b"], "left_anti")
     rest = _verified(_close(apart, sets, percent), docs, sets, words, percent)
     components = connected_components(links.union(rest))
     named = sets.join(components.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
@@ -429,7 +430,7 @@ def _unsettled_pairs(met: DataFrame, facts: DataFrame, components: DataFrame, pe
 
     In every entry the sets outside the component of one of its sets are paired with all others. Sets
     that have much in common share many entries: of the entries that hold the same sets, one is
-    enough, and of those left each pair comes from the one with the smallest key alone.
+    enough, and pairs that several of those left hold are united before they cross the network.
     """
     named = met.join(components.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
         "component", F.coalesce("component", "set_id"))
@@ -440,15 +441,12 @@ def _unsettled_pairs(met: DataFrame, facts: DataFrame, components: DataFrame, pe
     held = [F.bit_xor(F.xxhash64(F.lit(seed), "set_id")).alias(f"held{seed}") for seed in (1, 2)]
     contents = several.groupBy("key").agg(F.count(F.lit(1)).alias("n_sets"), *held)
     chosen = contents.groupBy("n_sets", "held1", "held2").agg(F.min("key").alias("key")).select("key")
-    smaller = Window.partitionBy("set_id").orderBy("key").rowsBetween(Window.unboundedPreceding, -1)
-    entries = several.join(chosen, "key").withColumn("smaller", F.collect_list("key").over(smaller))
-    mixed_entries = settled(entries.join(facts, "set_id"), "similarity")
+    mixed_entries = settled(several.join(chosen, "key").join(facts, "set_id"), "similarity")
     x, y = mixed_entries.where("component <> main").alias("x"), mixed_entries.alias("y")
     apart = (F.col("x.key") == F.col("y.key")) & (F.col("x.component") != F.col("y.component"))
     once = (F.col("y.component") == F.col("y.main")) | (F.col("x.set_id") < F.col("y.set_id"))
-    first = ~F.arrays_overlap("x.smaller", "y.smaller")
-    pairs = x.join(y, apart & once & _may_be_similar("x", "y", percent) & first)
-    return pairs.select(F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b"))
+    pairs = x.join(y, apart & once & _may_be_similar("x", "y", percent))
+    return pairs.select(F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b")).distinct()
 
 
 def run_near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,8 @@ import random
 import numpy as np
 import pytest
 
+from flightdeck.llm import similarity_join
+from flightdeck.llm.common import settled
 from flightdeck.llm.components import connected_components
 from flightdeck.llm.decontamination import covered_words, find_leaks, without_leaks
 from flightdeck.llm.line_dedup import drop_repeated_lines
@@ -180,6 +182,21 @@ def test_a_passage_that_half_of_all_documents_share_links_nothing_else(spark):
     assert found == groups(texts, 80, 5)
 
 
+def test_pairs_left_to_compare_come_once_from_rows_of_fixed_width(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(similarity_join, "settled", lambda df, job: written.append(settled(df, job)) or written[-1])
+    met = spark.createDataFrame([(key, 10 * (key % 3 > 0) + s) for key in range(300) for s in (1, 2, 3 + key % 7)], "key long, set_id long")
+    facts = spark.createDataFrame([(s, 100, 0, 0, 0, 0) for s in range(30)], ["set_id", "n_shingles", *similarity_join.SKETCH])
+    components = spark.createDataFrame([(1, 1), (2, 1)], "node long, component long")
+    found = [tuple(r) for r in similarity_join._unsettled_pairs(met, facts, components, 80).collect()]
+    held = {}
+    for r in met.collect():
+        held.setdefault(r.key, set()).add(r.set_id)
+    apart = {(a, b) for sets in held.values() for a in sets for b in sets if a < b and (a, b) != (1, 2)}
+    assert len(found) == len(set(found)) and set(found) == apart
+    assert written and not any(kind.startswith("array") for df in written for _, kind in df.dtypes)
+
+
 def test_sets_that_share_only_common_shingles_do_not_meet():
     r = np.random.default_rng(13)
     common = np.sort(r.integers(0, 2**63, 30).astype(np.uint64))
