@@ -17,10 +17,11 @@ by its subset in every part and, in some parts, also by that subset less any one
   that the band really holds.
 
 Equal sets count as one. Index entries travel as packed arrays, and only those that several sets
-have become rows. Sets that meet are compared exactly, first with two
-partners each; those that then still lie in different components are compared with every set that
-they met outside their own. So no link is lost, while a large group of near copies costs a few
-comparisons per member. Shingles are compared as 64-bit hashes.
+have become rows. Sets that meet are compared exactly, first with the most typical set of their
+entries: the one with the fewest shingles that no other set has. Those that then still lie in
+different components are compared with every set that they met outside their own, except where they
+have too many shingles to themselves to resemble any set of the entry. So no link is lost, while a
+large group of near copies costs a few comparisons per member. Shingles are compared as 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -63,9 +64,15 @@ BROADCAST_KEYS = 1_000_000
 #: Index entries that one task looks through, about. A task keeps 17 bytes for each.
 SLICE_ENTRIES = 1_000_000
 
+#: Index entries that a task packs at once, about.
+PACKED_ENTRIES = 500_000
+
 #: Entries that a task gathers at least before it looks for shared keys among them.
 MERGE_ENTRIES = 250_000
 
+#: Sets of an index entry up to which all are paired without a look at the shingles that each has to itself.
+FEW_SETS = 16
+
 SKETCH = [f"sketch{k}" for k in range(4)]
 
 
@@ -205,11 +212,12 @@ def _frequent(words: int):
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            shingles = np.sort(np.concatenate([shingle_set(t, words) for t in batch["text"]]))
-            starts = np.flatnonzero(np.concatenate((np.ones(min(1, len(shingles)), bool), shingles[1:] != shingles[:-1])))
-            texts = np.diff(np.append(starts, len(shingles)))
-            often = texts >= max(COMMON_TEXTS, COMMON_SHARE * len(batch))
-            yield pd.DataFrame({"shingle": shingles[starts[often]].view(np.int64), "texts": texts[often]})
+            shingles = np.concatenate([np.empty(0, np.uint64), *(shingle_set(t, words) for t in batch["text"])])
+            shingles.sort()
+            further = math.ceil(max(COMMON_TEXTS, COMMON_SHARE * len(batch))) - 1
+            often = np.unique(shingles[further:][shingles[further:] == shingles[: max(0, len(shingles) - further)]])
+            texts = np.searchsorted(shingles, often, "right") - np.searchsorted(shingles, often)
+            yield pd.DataFrame({"shingle": often.view(np.int64), "texts": texts})
 
     return run
 
@@ -221,12 +229,21 @@ def common_shingles(docs: DataFrame, words: int) -> np.ndarray:
     return np.sort(found["shingle"].to_numpy(np.int64).view(np.uint64))
 
 
+def _packed(keys: np.ndarray, ids: np.ndarray, slices: int) -> pd.DataFrame:
+    """``keys`` (unsigned) and the set ids beside them as two arrays for each slice of the key space."""
+    part = ((keys >> np.uint64(32)) * np.uint64(slices) >> np.uint64(32)).astype(np.int32)
+    order = np.argsort(part, kind="stable")
+    present, starts = np.unique(part[order], return_index=True)
+    pack = lambda values: [v.tobytes() for v in np.split(values[order], starts[1:])]
+    return pd.DataFrame({"slice": present, "keys": pack(keys.view(np.int64)), "ids": pack(ids)})
+
+
 def _packed_entries(words: int, percent: int, bands: list[Band], slices: int, common: Broadcast):
     """Index entries as two arrays (keys, set ids) for each slice of the key space and batch of texts."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            keys, ids, done = [], [], set()
+            keys, ids, done, waiting = [], [], set(), 0
             for text in batch["text"]:
                 s = shingle_set(text, words)
                 name = set_name(s)
@@ -234,13 +251,12 @@ def _packed_entries(words: int, percent: int, bands: list[Band], slices: int, co
                     done.add(name)
                     keys.append(index_entries(s, bands, percent, common.value))
                     ids.append(np.full(len(keys[-1]), name, np.int64))
-            if sum(map(len, keys)):
-                key, owner = np.concatenate(keys), np.concatenate(ids)
-                part = ((key >> np.uint64(32)) * np.uint64(slices) >> np.uint64(32)).astype(np.int32)
-                order = np.argsort(part, kind="stable")
-                present, starts = np.unique(part[order], return_index=True)
-                pack = lambda values: [v.tobytes() for v in np.split(values[order], starts[1:])]
-                yield pd.DataFrame({"slice": present, "keys": pack(key.view(np.int64)), "ids": pack(owner)})
+                    waiting += len(keys[-1])
+                if waiting > PACKED_ENTRIES:
+                    yield _packed(np.concatenate(keys), np.concatenate(ids), slices)
+                    keys, ids, waiting = [], [], 0
+            if waiting:
+                yield _packed(np.concatenate(keys), np.concatenate(ids), slices)
 
     return run
 
@@ -304,6 +320,32 @@ def _contents(words: int):
     return run
 
 
+def _packed_shingles(slices: int):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            sets = [np.frombuffer(s, np.uint64) for s in batch["shingles"]]
+            if sets:
+                yield _packed(np.concatenate(sets), np.repeat(batch["set_id"].to_numpy(np.int64), [len(s) for s in sets]), slices)
+
+    return run
+
+
+def own_shingles(shingles: np.ndarray, ids: np.ndarray) -> pd.DataFrame:
+    """(set_id, own): how many of ``shingles`` a set has that no other has; ``ids`` are their sets."""
+    order = np.lexsort((ids, shingles))
+    shingles, ids = shingles[order], ids[order]
+    edges = np.flatnonzero(np.concatenate(([True], shingles[1:] != shingles[:-1], [True])))
+    first, last = ids[edges[:-1]], ids[edges[1:] - 1]
+    owners, own = np.unique(first[first == last], return_counts=True)
+    return pd.DataFrame({"set_id": owners, "own": own})
+
+
+def _own_shingles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    parts = [(np.frombuffer(k, np.int64), np.frombuffer(i, np.int64)) for batch in batches for k, i in zip(batch["keys"], batch["ids"])]
+    if parts:
+        yield own_shingles(*map(np.concatenate, zip(*parts)))
+
+
 def _similar(percent: int):
     @F.pandas_udf("boolean")
     def similar(a: pd.Series, b: pd.Series) -> pd.Series:
@@ -344,11 +386,9 @@ def _close(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return known.where(enough).select("a", "b")
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, sets: DataFrame, words: int, percent: int) -> DataFrame:
-    """Those of ``pairs`` (a, b: set ids) whose sets are similar enough."""
-    pairs = settled(pairs, "similarity")
-    ends = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct()
-    keys = settled(sets.select("set_id", F.col("first_doc").alias("doc_id")).join(ends, "set_id"), "similarity")
+def _shingles_of(wanted: DataFrame, docs: DataFrame, sets: DataFrame, words: int) -> DataFrame:
+    """(set_id, shingles) of the ``wanted`` sets (set_id); repeated where rows of ``docs`` are."""
+    keys = settled(sets.select("set_id", F.col("first_doc").alias("doc_id")).join(wanted, "set_id"), "similarity")
     schema = "set_id long, shingles binary"
     texts = docs.select("doc_id", "text").join(broadcast_if_small(keys, BROADCAST_KEYS), "doc_id")
     contents = texts.select(F.col("set_id").alias("wanted"), "text").mapInPandas(_contents(words), schema)
@@ -356,7 +396,29 @@ def _verified(pairs: DataFrame, docs: DataFrame, sets: DataFrame, words: int, pe
     if not unnamed.isEmpty():  # only rows without an id hold these sets
         others = docs.where("doc_id is null").select("text").mapInPandas(_contents(words), schema)
         contents = contents.union(others.join(unnamed, "set_id", "left_semi"))
-    contents = settled(contents, "similarity").dropDuplicates(["set_id"])
+    return contents
+
+
+def _typicality(entries: DataFrame, docs: DataFrame, sets: DataFrame, words: int) -> DataFrame:
+    """(set_id, n_shingles, own) of the sets in entries of more than FEW_SETS.
+
+    ``own`` counts the shingles that no other of these sets has.
+    """
+    crowded = entries.groupBy("key").count().where(F.col("count") > FEW_SETS).select("key")
+    members = settled(sets.join(entries.join(crowded, "key").select("set_id").distinct(), "set_id").select("set_id", "n_shingles"), "similarity")
+    slices = max(8, math.ceil((members.agg(F.sum("n_shingles")).first()[0] or 0) / SLICE_ENTRIES))
+    packed = _shingles_of(members.select("set_id"), docs, sets, words).mapInPandas(
+        _packed_shingles(slices), "slice int, keys binary, ids binary")
+    own = packed.repartitionById(slices, F.col("slice")).mapInPandas(_own_shingles, "set_id long, own long")
+    counted = members.join(own.groupBy("set_id").agg(F.sum("own").alias("own")), "set_id", "left")
+    return settled(counted.select("set_id", "n_shingles", F.coalesce("own", F.lit(0)).alias("own")), "similarity")
+
+
+def _verified(pairs: DataFrame, docs: DataFrame, sets: DataFrame, words: int, percent: int) -> DataFrame:
+    """Those of ``pairs`` (a, b: set ids) whose sets are similar enough."""
+    pairs = settled(pairs, "similarity")
+    ends = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct()
+    contents = settled(_shingles_of(ends, docs, sets, words), "similarity").dropDuplicates(["set_id"])
     side = lambda end: contents.select(F.col("set_id").alias(end), F.col("shingles").alias(f"shingles_{end}"))
     compared = pairs.join(side("a"), "a").join(side("b"), "b")
     return settled(compared.where(_similar(percent)("shingles_a", "shingles_b")).select("a", "b"), "similarity")
@@ -391,12 +453,8 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80, words: int = 5) ->
     entries = settled(
         packed.repartitionById(slices, F.col("slice")).mapInPandas(_shared_entries, "key long, set_id long"), "similarity"
     )
-    # Two sets of every entry, picked by a different order in each: the smallest and largest id XOR key.
-    ordered = F.col("set_id").bitwiseXOR(F.col("key"))
-    shared = entries.groupBy("key").agg(F.min(ordered).alias("one"), F.max(ordered).alias("two"))
-    met = settled(entries.join(shared, "key"), "similarity")
-    partner = F.explode(F.array(F.col("one").bitwiseXOR(F.col("key")), F.col("two").bitwiseXOR(F.col("key"))))
-    offers = met.select(F.col("set_id").alias("a"), partner.alias("b")).where("a <> b").distinct()
+    met = settled(_with_hubs(entries, _typicality(entries, docs, sets, words), percent), "similarity")
+    offers = met.select(F.col("set_id").alias("a"), F.col("hub").alias("b")).where("a <> b").distinct()
     facts = sets.select("set_id", "n_shingles", *SKETCH)
     possible = (
         offers.join(facts.alias("x"), F.col("a") == F.col("x.set_id"))
@@ -404,15 +462,11 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80, words: int = 5) ->
         .where(_may_be_similar("x", "y", percent)).select("a", "b")
     )
     likely = settled(
-        _close(possible, sets, percent)
-        .groupBy("a").agg(F.min("b").alias("one"), F.max("b").alias("two"))
-        .select("a", F.explode(F.array_distinct(F.array("one", "two"))).alias("b"))
-        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(),
-        "similarity",
+        _close(possible, sets, percent).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "similarity"
     )
     links = _verified(likely, docs, sets, words, percent)
     # Written first, as the anti-join would else see every repetition of a pair.
-    apart = settled(_unsettled_pairs(met, facts, connected_components(links), percent), "similarity").join(likely, ["a", "b"], "left_anti")
+    apart = settled(_unsettled_pairs(met.where("open"), facts, connected_components(links), percent), "similarity").join(likely, ["a", "b"], "left_anti")
     rest = _verified(_close(apart, sets, percent), docs, sets, words, percent)
     components = connected_components(links.union(rest))
     named = sets.join(components.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
@@ -425,6 +479,21 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80, words: int = 5) ->
     )
 
 
+def _with_hubs(entries: DataFrame, typical: DataFrame, percent: int) -> DataFrame:
+    """``entries`` (key, set_id) with the most typical set of each, ``hub``, and whether the row is ``open``.
+
+    A set can share no more than the shingles that it does not have to itself. Where these are too few
+    for even the smallest set of a crowded entry, the set resembles none there, and the row is not open.
+    """
+    known = entries.join(broadcast_if_small(typical, BROADCAST_KEYS), "set_id", "left")
+    by_key = known.groupBy("key").agg(
+        F.min(F.struct(F.coalesce("own", F.lit(0)).alias("own"), "set_id"))["set_id"].alias("hub"),
+        F.min("n_shingles").alias("least"), F.count(F.lit(1)).alias("n_sets"),
+    )
+    enough = (100 + percent) * (F.col("n_shingles") - F.col("own")) >= percent * (F.col("n_shingles") + F.col("least"))
+    return known.join(by_key, "key").select("key", "set_id", "hub", ((F.col("n_sets") <= FEW_SETS) | enough).alias("open"))
+
+
 def _unsettled_pairs(met: DataFrame, facts: DataFrame, components: DataFrame, percent: int) -> DataFrame:
     """Pairs of sets that share an index entry, lie in different components and may be similar.
 

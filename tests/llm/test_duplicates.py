@@ -197,6 +197,22 @@ def test_pairs_left_to_compare_come_once_from_rows_of_fixed_width(spark, monkeyp
     assert written and not any(kind.startswith("array") for df in written for _, kind in df.dtypes)
 
 
+def test_versions_that_differ_too_much_are_not_all_paired(spark, monkeypatch):
+    written, text, texts = [], sentences(14, 1, 1000)[0].split(), []
+    monkeypatch.setattr(similarity_join, "settled", lambda df, job: written.append(settled(df, job)) or written[-1])
+    for i in range(120):  # each has 24 words of its own, so that no two are similar enough
+        own = {40 * k + (7 * i + 11 * k) % 35: f"new{i}x{k}" for k in range(24)}
+        texts.append(" ".join(own.get(place, word) for place, word in enumerate(text)))
+    found = near_duplicate_groups(documents(spark, texts), 80, 5).collect()
+    assert all(r.component_id == r.doc_id for r in found) and len(found) == 120
+    assert max(df.count() for df in written if df.columns == ["a", "b"]) < similarity_join.FEW_SETS * len(texts)  # of 7,140 pairs
+
+
+def test_own_shingles_are_those_of_one_set_alone():
+    shingles, ids = np.array([5, 3, 5, 9, 9, -2, 7]), np.array([1, 1, 2, 3, 3, 3, 2])
+    assert similarity_join.own_shingles(shingles, ids).to_numpy().tolist() == [[1, 1], [2, 1], [3, 2]]
+
+
 def test_sets_that_share_only_common_shingles_do_not_meet():
     r = np.random.default_rng(13)
     common = np.sort(r.integers(0, 2**63, 30).astype(np.uint64))
